@@ -18,6 +18,8 @@ TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 # character (underscore, hyphen, apostrophe, accented letter, ...) makes it
 # special.
 SPECIAL_CHAR_PATTERN = r"[^a-zA-Z0-9]"
+# A whole token of plain characters: bounded by delimiters or the text ends.
+PLAIN_TOKEN_PATTERN = r"(?<![^ \t\n\r\f])[a-zA-Z0-9]+(?![^ \t\n\r\f])"
 
 
 def tokenize(text: Column) -> Column:
@@ -27,8 +29,24 @@ def tokenize(text: Column) -> Column:
 
 
 def lower_tokens(text: Column) -> Column:
-    """Array of the lower-cased tokens of ``text``."""
-    return F.transform(tokenize(text), F.lower)
+    """Array of the lower-cased tokens of ``text``.
+
+    The line is lower-cased once before splitting. That gives the same
+    tokens as lowering each token: no delimiter changes under lower-casing,
+    and no delimiter is case-ignorable, so context rules such as the final
+    sigma never look across a delimiter.
+    """
+    return tokenize(F.lower(text))
+
+
+def count_tokens(text: Column) -> Column:
+    """Number of tokens in ``text`` (0 for blank or NULL text)."""
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN_PATTERN)), F.lit(0))
+
+
+def count_plain_tokens(text: Column) -> Column:
+    """Number of tokens made only of ASCII letters and digits once lower-cased."""
+    return F.coalesce(F.regexp_count(F.lower(text), F.lit(PLAIN_TOKEN_PATTERN)), F.lit(0))
 
 
 def has_special_char(word: Column) -> Column:

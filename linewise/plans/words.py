@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.functions.text import SPECIAL_CHAR_PATTERN, has_special_char, lower_tokens
+from linewise.functions.text import (count_plain_tokens, count_tokens, has_special_char,
+                                     lower_tokens)
 from linewise.operators.ranking import sort_by_count, top_k_per_group, top_k_rows
 
 TOP_WORDS = 100
@@ -37,16 +38,16 @@ def word_counts(corpus_lines: DataFrame) -> DataFrame:
     return words(corpus_lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _class_sums(corpus_lines: DataFrame) -> tuple:
-    toks = lower_tokens(F.col("line"))
-    special = F.size(F.filter(toks, lambda w: w.rlike(SPECIAL_CHAR_PATTERN)))
-    return toks, special
+def _class_counts(corpus_lines: DataFrame, *keep: str) -> DataFrame:
+    """Per line: special (``s``) and plain (``p``) token counts, no arrays built."""
+    total = count_tokens(F.col("line"))
+    plain = count_plain_tokens(F.col("line"))
+    return corpus_lines.select(*keep, (total - plain).alias("s"), plain.alias("p"))
 
 
 def token_class_counts(corpus_lines: DataFrame) -> DataFrame:
     """One row: token occurrences with and without a special character."""
-    toks, special = _class_sums(corpus_lines)
-    per_line = corpus_lines.select(special.alias("s"), (F.size(toks) - special).alias("p"))
+    per_line = _class_counts(corpus_lines)
     return per_line.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("bigint")
                         .alias("with_special_character"),
                         F.coalesce(F.sum("p"), F.lit(0)).cast("bigint")
@@ -55,9 +56,7 @@ def token_class_counts(corpus_lines: DataFrame) -> DataFrame:
 
 def token_class_counts_by_file(corpus_lines: DataFrame) -> DataFrame:
     """Per file with tokens: occurrences with and without a special character."""
-    toks, special = _class_sums(corpus_lines)
-    per_line = corpus_lines.select("file_name", special.alias("s"),
-                                   (F.size(toks) - special).alias("p"))
+    per_line = _class_counts(corpus_lines, "file_name")
     return (per_line.groupBy("file_name")
             .agg(F.sum("s").cast("bigint").alias("with_special_character"),
                  F.sum("p").cast("bigint").alias("without_special_character"))
@@ -100,7 +99,7 @@ def vocabulary_size(corpus_lines: DataFrame) -> DataFrame:
     Line totals come from one row per line and the distinct count from one
     row per distinct word; both feed a single aggregate through a union.
     """
-    n = F.size(lower_tokens(F.col("line")))
+    n = count_tokens(F.col("line"))
     per_line = corpus_lines.select(
         F.lit(1).alias("lines"), F.when(n == 0, 1).otherwise(0).alias("blank_lines"),
         n.cast("bigint").alias("tokens"), F.lit(0).alias("distinct_words"))

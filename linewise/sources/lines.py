@@ -22,7 +22,11 @@ LINE_TABLES = ("corpus_lines", "count_lines", "employee_lines", "department_line
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table, keeping only the three line columns."""
+    """Read a Parquet line table, keeping only the three line columns.
+
+    Splits follow ``spark.sql.files.maxPartitionBytes``; only the columns a
+    query uses are read.
+    """
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 

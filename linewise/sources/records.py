@@ -73,6 +73,42 @@ def current_departments(lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ ratings
 
+# Whole-line shapes, checked with one pattern per line before any field is
+# split out: a valid rating (integer, integer, decimal, integer, then any
+# further fields) and a line the average jobs can score (decimal third field).
+_BLANK_INT = r" *[+-]?[0-9]+ *"
+_BLANK_DEC = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+VALID_RATING_LINE = ("^" + _BLANK_INT + "," + _BLANK_INT + "," + _BLANK_DEC + ","
+                     + _BLANK_INT + "(,.*)?$")
+SCORED_RATING_LINE = "^[^,]*,[^,]*," + _BLANK_DEC + "(,.*)?$"
+
+
+def _rating_header(line: Column) -> Column:
+    return fx.first_field(line) == RATING_HEADER
+
+
+def _rating_fields(f: Column) -> list[Column]:
+    return [fx.field(f, 1).alias("user_id"), fx.field(f, 2).alias("movie_id"),
+            fx.to_double(fx.field(f, 3)).alias("rating"),
+            fx.epoch_seconds_to_timestamp(fx.field(f, 4)).alias("rated_at")]
+
+
+def _is_valid_rating(line: Column) -> Column:
+    """Valid shape, and ids and time within the 64-bit range."""
+    f = fx.split_fields(line)
+    return (line.rlike(VALID_RATING_LINE) & fx.to_long(fx.field(f, 1)).isNotNull()
+            & fx.to_long(fx.field(f, 2)).isNotNull() & fx.to_long(fx.field(f, 4)).isNotNull())
+
+
+def _rejection_reason(f: Column) -> Column:
+    """First failing check of a rejected line, in the documented order."""
+    f1, f2, f3, f4 = (fx.field(f, i) for i in (1, 2, 3, 4))
+    return (F.when(F.size(f) < 4, "too_few_fields")
+            .when(~fx.is_decimal(f3), "bad_rating")
+            .when(~fx.is_integer(f1) | ~fx.is_integer(f2), "bad_id")
+            .otherwise("bad_timestamp"))
+
+
 def rating_records(lines: DataFrame) -> DataFrame:
     """Every rating line classified as ``header``, ``valid`` or ``rejected``.
 
@@ -81,30 +117,26 @@ def rating_records(lines: DataFrame) -> DataFrame:
     ``movie_id`` (exact text), ``rating`` (double), ``rated_at`` (UTC
     timestamp), and ``scored``: the looser rule of the average jobs (at
     least 3 fields and a numeric rating), which ignores ids and time.
+    The detailed checks run only for lines that fail the whole-line shape.
     """
+    line = F.col("line")
+    header = _rating_header(line)
+    kind = F.when(header, "header").when(_is_valid_rating(line), "valid").otherwise("rejected")
     f = F.col("_f")
-    n = F.size(f)
-    f1, f2, f3, f4 = (fx.field(f, i) for i in (1, 2, 3, 4))
-    header = fx.first_field(F.col("line")) == RATING_HEADER
-    reason = (F.when(n < 4, "too_few_fields")
-              .when(~fx.is_decimal(f3), "bad_rating")
-              .when(~fx.is_integer(f1) | ~fx.is_integer(f2), "bad_id")
-              .when(~fx.is_integer(f4), "bad_timestamp"))
-    return (lines.withColumn("_f", fx.split_fields(F.col("line")))
-            .select(*POSITION, "line",
-                    F.when(header, "header").when(reason.isNull(), "valid")
-                    .otherwise("rejected").alias("kind"),
-                    F.when(~header, reason).alias("reason"),
-                    f1.alias("user_id"), f2.alias("movie_id"),
-                    fx.to_double(f3).alias("rating"),
-                    fx.epoch_seconds_to_timestamp(f4).alias("rated_at"),
-                    (~header & (n >= 3) & fx.is_decimal(f3)).alias("scored")))
+    return (lines.select(*POSITION, "line", kind.alias("kind"),
+                         fx.split_fields(line).alias("_f"))
+            .select(*POSITION, "line", "kind",
+                    F.when(F.col("kind") == "rejected", _rejection_reason(f)).alias("reason"),
+                    *_rating_fields(f),
+                    (~header & line.rlike(SCORED_RATING_LINE)).alias("scored")))
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
     """Valid rating lines as typed rows (at least 4 fields, ids and time integers)."""
-    return (rating_records(lines).where(F.col("kind") == "valid")
-            .select(*POSITION, "user_id", "movie_id", "rating", "rated_at"))
+    line = F.col("line")
+    return (lines.where(~_rating_header(line) & _is_valid_rating(line))
+            .select(*POSITION, fx.split_fields(line).alias("_f"))
+            .select(*POSITION, *_rating_fields(F.col("_f"))))
 
 
 def rating_rejects(lines: DataFrame) -> DataFrame:
@@ -119,8 +151,12 @@ def scored_ratings(lines: DataFrame) -> DataFrame:
     A line counts when it is not a header, has at least 3 fields and its
     third field is numeric; ids and time are not checked.
     """
-    return (rating_records(lines).where("scored")
-            .select(*POSITION, "user_id", "movie_id", "rating"))
+    line = F.col("line")
+    return (lines.where(~_rating_header(line) & line.rlike(SCORED_RATING_LINE))
+            .select(*POSITION, fx.split_fields(line).alias("_f"))
+            .select(*POSITION, fx.field(F.col("_f"), 1).alias("user_id"),
+                    fx.field(F.col("_f"), 2).alias("movie_id"),
+                    fx.to_double(fx.field(F.col("_f"), 3)).alias("rating")))
 
 
 # ------------------------------------------------------------------- movies
