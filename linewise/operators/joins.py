@@ -1,10 +1,15 @@
-"""Joins against lookup tables, with a checked broadcast and hot-key salting.
+"""Joins against lookup tables, with a checked broadcast and hot-key handling.
 
 The lookup side of a join is broadcast only after a bounded count has shown
-it is small. Beyond that bound the join shuffles, and keys that hold a large
-share of the big side are salted: their rows are spread over several tasks
-and the matching lookup rows are copied to each of them, so no task receives
-a whole hot key.
+it is small. Beyond that bound the join shuffles as a sort-merge join, and a
+key holding a large share of the big side is split at run time: adaptive
+execution reads the shuffle's partition sizes and cuts an oversized partition
+into several tasks, each joined with a copy of the matching lookup rows. No
+extra pass over the big side is needed for that.
+
+Where hot keys are known in advance, or adaptive execution is off, the
+``salted`` strategy does the same split explicitly: the hot keys' rows are
+spread over several tasks by a salt and their lookup rows are copied to each.
 """
 
 from __future__ import annotations
@@ -70,16 +75,28 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
 
 
+def skew_split_enabled(big: DataFrame) -> bool:
+    conf = big.sparkSession.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true") == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
+
+
 def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
                 strategy: str = "auto", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS,
                 hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
     """Join a large table to a lookup table on one key.
 
-    ``strategy``: ``auto`` broadcasts the lookup when a bounded count shows
-    it fits, else shuffles with hot-key salting; ``broadcast`` is the same
-    but names the intent; ``shuffle`` always shuffles (with salting).
+    ``strategy``:
+
+    * ``auto`` / ``broadcast``: ship the lookup to every task when a bounded
+      count shows it fits; otherwise fall back to ``shuffle``.
+    * ``shuffle``: sort-merge join; oversized partitions of hot keys are split
+      by adaptive execution. Without adaptive skew handling it salts instead.
+    * ``salted``: always salt the hot keys explicitly.
     """
     if strategy in ("auto", "broadcast") and fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), key, how)
+    if strategy != "salted" and skew_split_enabled(big):
+        return big.join(small.hint("merge"), key, how)
     return salted_join(big, small, key, how, salt_buckets, hot_fraction)

@@ -3,8 +3,9 @@
 The department lookup is small and fixed, but employee dept_no is skewed (one
 department holds about a third of the lines). Joins therefore go through
 :func:`lookup_join`, which broadcasts a lookup after a bounded size check and
-otherwise salts the hot department keys; ordered reports split hot
-departments across tasks instead of running one task per department.
+otherwise shuffles with hot departments split across tasks; ordered reports
+split hot departments across tasks instead of running one task per
+department.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linewise.plans import dataset, movies, ratings, words
 from linewise.sources.lines import load_table
-from conftest import data_root
+from locations import data_root
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linewise.plans import dataset, jobs, words
 from linewise.sources.lines import table_path
-from conftest import data_root
+from locations import data_root
 
 
 @pytest.fixture()

@@ -39,7 +39,7 @@ def test_lookup_join_broadcasts_only_small_sides(spark):
     plan = lookup_join(big, small, "key", max_broadcast_rows=10)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BroadcastHashJoin" in plan
-    plan = lookup_join(big, small, "key", strategy="shuffle")._jdf.queryExecution() \
+    plan = lookup_join(big, small, "key", strategy="salted")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
 
@@ -65,3 +65,13 @@ def test_top_k_distinct_keeps_one_label_per_score(spark):
                                "label string, score double, id string")
     rows = [tuple(r) for r in top_k_distinct(df, "score", "label", "id", 5).collect()]
     assert rows == [(2.0, "b"), (1.0, "a")]
+
+
+def test_shuffle_strategy_is_a_sort_merge_join(spark):
+    big = _skewed(spark)
+    small = spark.createDataFrame([("hot", "H"), ("k1", "one")], "key string, name string")
+    joined = lookup_join(big, small, "key", how="left", strategy="shuffle")
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan
+    plain = Counter(tuple(r) for r in big.join(small, "key", "left").collect())
+    assert Counter(tuple(r) for r in joined.collect()) == plain
