@@ -95,7 +95,11 @@ def run_quarantine_count_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_merge_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.merge_partial_counts(_t(spark, tables_dir, "count_lines"))
+    """Merge the word-count files, skipping and counting bad lines, and read back."""
+    base = fresh_dir(spark, "merged-counts")
+    _check(jobs.merge_counts_job(spark, table_path(tables_dir, "count_lines"),
+                                 base + "/totals", base + "/rejected"))
+    return jobs.read_merged_counts(spark, base + "/totals")
 
 
 def run_merged_counts_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +131,11 @@ def _dept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parse_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return employees.parse_employee_lines(_emp(spark, tables_dir))
+    """Write parsed employees and the set-aside short lines; return the parsed table."""
+    base = fresh_dir(spark, "employees-parsed")
+    _check(jobs.parse_employees_job(spark, table_path(tables_dir, "employee_lines"),
+                                    base + "/parsed", base + "/rejected"))
+    return spark.read.parquet(base + "/parsed")
 
 
 def run_parse_department_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,10 +298,11 @@ def run_ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current catalogue as a Parquet table and return it."""
-    out = fresh_dir(spark, "movies-current")
-    movies.parse_movie_lines(_movies(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Write the current catalogue and the set-aside lines; return the catalogue."""
+    base = fresh_dir(spark, "movies-current")
+    _check(jobs.parse_movies_job(spark, table_path(tables_dir, "movie_lines"),
+                                 base + "/catalogue", base + "/rejected"))
+    return spark.read.parquet(base + "/catalogue")
 
 
 def run_quarantine_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,18 +319,21 @@ def run_shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratings
 
+def _parsed_ratings(spark: SparkSession, tables_dir: str) -> str:
+    base = fresh_dir(spark, "ratings-parsed")
+    _check(jobs.parse_ratings_job(spark, table_path(tables_dir, "rating_lines"),
+                                  base + "/valid", base + "/quarantine"))
+    return base
+
+
 def run_parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the typed ratings as a Parquet table and return it."""
-    out = fresh_dir(spark, "ratings-typed")
-    ratings.parse_rating_lines(_ratings(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Write typed ratings and the quarantine; return the typed table."""
+    return spark.read.parquet(_parsed_ratings(spark, tables_dir) + "/valid")
 
 
 def run_quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write rejected lines to a quarantine table and return it."""
-    out = fresh_dir(spark, "ratings-quarantine")
-    ratings.quarantine_rating_lines(_ratings(spark, tables_dir)).write.parquet(out)
-    return spark.read.parquet(out)
+    """Write typed ratings and the quarantine; return the quarantine table."""
+    return spark.read.parquet(_parsed_ratings(spark, tables_dir) + "/quarantine")
 
 
 def run_rating_lines_without_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -256,3 +256,90 @@ def read_top_output(spark: SparkSession, path: str) -> DataFrame:
     avg, title = cut_first(F.col("value"), "\t")
     return spark.read.text(path).select(to_double(avg).alias("avg_rating"),
                                         title.alias("title"))
+
+
+# ------------------------------------------------------- parse and set aside
+
+def _observed_kinds(df: DataFrame, name: str, kinds: dict[str, str]) -> tuple:
+    obs = Observation(name)
+    observed = df.observe(obs, *[F.count_if(F.col("kind") == k).alias(alias)
+                                 for alias, k in kinds.items()])
+    return observed, obs
+
+
+def parse_ratings_job(spark: SparkSession, ratings_path: str, valid_path: str,
+                      quarantine_path: str) -> JobResult:
+    """Write typed valid ratings and the quarantined lines as two Parquet tables.
+
+    Lines are classified once; the accepted, header and rejected counts are
+    observed while the typed table is written and returned as counters.
+    """
+    def body():
+        records = rec.rating_records(read_lines(spark, ratings_path))
+        observed, obs = _observed_kinds(records, "rating_kinds", {
+            "accepted": "valid", "headers": "header", "rejected": "rejected"})
+        (observed.where(F.col("kind") == "valid")
+         .select("file_name", "byte_offset", "user_id", "movie_id", "rating", "rated_at")
+         .write.mode("errorifexists").parquet(valid_path))
+        counters = {k: int(v or 0) for k, v in obs.get.items()}
+        rec.rating_rejects(read_lines(spark, ratings_path)).write.mode(
+            "errorifexists").parquet(quarantine_path)
+        return counters
+    return _run(spark, [valid_path, quarantine_path], body)
+
+
+def parse_employees_job(spark: SparkSession, employees_path: str, parsed_path: str,
+                        rejected_path: str) -> JobResult:
+    """Write employee lines by position as a Parquet table; lines with fewer
+    than 7 fields go, with their position, to ``rejected_path``."""
+    def body():
+        lines = read_lines(spark, employees_path)
+        emp_plans.parse_employee_lines(lines).write.mode("errorifexists").parquet(parsed_path)
+        rejects = rec.employee_rejects(lines)
+        rejects.write.mode("errorifexists").parquet(rejected_path)
+    return _run(spark, [parsed_path, rejected_path], body)
+
+
+def parse_movies_job(spark: SparkSession, movies_path: str, catalogue_path: str,
+                     rejected_path: str) -> JobResult:
+    """Write the current catalogue as a Parquet table keyed by movie_id; lines
+    that give no movie go, with their position and reason, to ``rejected_path``."""
+    def body():
+        lines = read_lines(spark, movies_path)
+        (movie_plans.parse_movie_lines(lines).repartition("movie_id")
+         .sortWithinPartitions("movie_id").write.mode("errorifexists").parquet(catalogue_path))
+        rec.movie_rejects(lines).write.mode("errorifexists").parquet(rejected_path)
+    return _run(spark, [catalogue_path, rejected_path], body)
+
+
+def merge_counts_job(spark: SparkSession, counts_path: str, output_path: str,
+                     rejected_path: str | None = None) -> JobResult:
+    """Merge partial word counts into ``word<TAB>total<TAB>lines`` lines.
+
+    Lines without a whole-number count are skipped; their number is observed
+    during the write and returned as the ``skipped`` counter, and the lines
+    themselves go to ``rejected_path``.
+    """
+    def body():
+        lines = read_lines(spark, counts_path)
+        obs = Observation("count_lines")
+        records = rec.count_records(lines).observe(
+            obs, F.count_if(F.col("valid")).alias("merged"),
+            F.count_if(~F.col("valid")).alias("skipped"))
+        merged = (records.where("valid").groupBy("word")
+                  .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("lines")))
+        write_tsv(merged, ["word", "total", "lines"], output_path)
+        counters = {k: int(v or 0) for k, v in obs.get.items()}
+        _write_rejects(rec.count_rejects(lines), rejected_path)
+        return counters
+    return _run(spark, [output_path, rejected_path], body)
+
+
+def read_merged_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``word<TAB>total<TAB>lines`` lines written by :func:`merge_counts_job`."""
+    parts = F.split(F.col("value"), "\t", -1)
+    n = F.size(parts)
+    return spark.read.text(path).select(
+        F.array_join(F.slice(parts, F.lit(1), n - 2), "\t").alias("word"),
+        F.element_at(parts, -2).cast("bigint").alias("total"),
+        F.element_at(parts, -1).cast("bigint").alias("lines"))

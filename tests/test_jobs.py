@@ -86,3 +86,23 @@ def test_delimited_round_trip_keeps_rows(spark, small):
     back = dataset.run_delimited_round_trip(spark, small)
     parsed = dataset.run_parse_employee_lines(spark, small).drop("file_name", "byte_offset")
     assert back.exceptAll(parsed).count() == 0 and parsed.exceptAll(back).count() == 0
+
+
+def test_rating_parse_job_counts_every_line(spark, small, out_dir):
+    result = jobs.parse_ratings_job(spark, table_path(small, "rating_lines"),
+                                    out_dir + "/valid", out_dir + "/quarantine")
+    assert result.status == 0
+    total = spark.read.parquet(table_path(small, "rating_lines")).count()
+    c = result.counters
+    assert c["accepted"] + c["headers"] + c["rejected"] == total
+    assert spark.read.parquet(out_dir + "/valid").count() == c["accepted"]
+    assert spark.read.parquet(out_dir + "/quarantine").count() == c["rejected"]
+
+
+def test_merge_counts_job_counts_skipped_lines(spark, small, out_dir):
+    result = jobs.merge_counts_job(spark, table_path(small, "count_lines"), out_dir + "/totals",
+                                   out_dir + "/rejected")
+    assert result.status == 0
+    total = spark.read.parquet(table_path(small, "count_lines")).count()
+    assert result.counters["merged"] + result.counters["skipped"] == total
+    assert spark.read.text(out_dir + "/rejected").count() == result.counters["skipped"]
