@@ -50,25 +50,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of plain text files with their file name and exact byte offset.
 
-    Each file is read whole so offsets are exact; use it for files of
-    ordinary size (a file is one task). Lines end at LF; the final LF of a
-    file does not start another line.
+    Files are read in splits, in parallel. A line's offset is the sum of the
+    lengths (plus LF) of all earlier lines of its file: a running sum inside
+    its split plus the total of the file's earlier splits, taken from a small
+    table with one row per split. Lines are assumed to end in LF.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("value").alias("content")))
-    body = F.regexp_replace("content", r"\n$", "")
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.when(F.col("content") == "", F.array().cast("array<string>"))
-                     .otherwise(F.split(body, "\n", -1))).alias("pos", "line"))
-    w = (Window.partitionBy("file_name").orderBy("pos")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return lines.select(
-        "file_name",
-        F.coalesce(F.sum(F.octet_length("line") + 1).over(w), F.lit(0)).cast("bigint")
-        .alias("byte_offset"),
-        "line")
+    raw = (spark.read.text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_row"),
+                   F.col("value").alias("line"))
+           .withColumn("_len", F.octet_length("line") + 1))
+    in_split = (Window.partitionBy("file_name", "_split").orderBy("_row")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    local = raw.withColumn("_before", F.coalesce(F.sum("_len").over(in_split), F.lit(0)))
+    splits = raw.groupBy("file_name", "_split").agg(F.sum("_len").alias("_size"))
+    earlier = (Window.partitionBy("file_name").orderBy("_split")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    bases = splits.select("file_name", "_split",
+                          F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_base"))
+    return (local.join(bases, ["file_name", "_split"])
+            .select("file_name", (F.col("_base") + F.col("_before")).cast("bigint")
+                    .alias("byte_offset"), "line"))
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
