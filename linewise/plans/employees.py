@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.fields import DATE_PATTERN, first_field
+from linewise.functions.fields import DATE_PATTERN, first_field, render_pair
 from linewise.operators.aggregates import file_order
 from linewise.operators.joins import lookup_join
 from linewise.operators.sets import union_tagged
@@ -120,7 +120,7 @@ def employees_by_department_order(employee_lines: DataFrame) -> DataFrame:
     """Employee lines sorted by dept_no then emp_no (byte order), then file order."""
     emp = rec.employee_records(employee_lines)
     return (emp.select("dept_no", "emp_no",
-                       F.concat_ws(", ", "dept_no", "emp_no").alias("pair_key"),
+                       render_pair(F.col("dept_no"), F.col("emp_no")).alias("pair_key"),
                        "file_name", "byte_offset")
             .orderBy("dept_no", "emp_no", "file_name", "byte_offset"))
 
