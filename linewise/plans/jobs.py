@@ -222,11 +222,7 @@ def top_rated_movies_job(spark: SparkSession, movies_path: str, ratings_path: st
                   ["avg_rating", "title"], top_path)
         if rejected_path:
             rejects = (rec.movie_rejects(movies).withColumn("input", F.lit("movies"))
-                       .unionByName(rec.rating_records(ratings)
-                                    .where((F.col("kind") != "header") & ~F.col("scored"))
-                                    .select("file_name", "byte_offset", "line",
-                                            F.coalesce("reason", F.lit("bad_rating"))
-                                            .alias("reason"))
+                       .unionByName(rec.scored_rejects(ratings)
                                     .withColumn("input", F.lit("ratings"))))
             write_tsv(rejects, ["input", *REJECT_COLUMNS], rejected_path)
     return _run(spark, [averages_path, top_path, rejected_path], body)

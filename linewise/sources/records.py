@@ -159,6 +159,16 @@ def scored_ratings(lines: DataFrame) -> DataFrame:
                     fx.to_double(fx.field(F.col("_f"), 3)).alias("rating")))
 
 
+def scored_rejects(lines: DataFrame) -> DataFrame:
+    """Non-header lines the average jobs cannot score, with the reason:
+    ``too_few_fields`` (fewer than 3) or ``bad_rating``."""
+    line = F.col("line")
+    return (lines.where(~_rating_header(line) & ~line.rlike(SCORED_RATING_LINE))
+            .select(*POSITION, "line",
+                    F.when(F.size(fx.split_fields(line)) < 3, "too_few_fields")
+                    .otherwise("bad_rating").alias("reason")))
+
+
 # ------------------------------------------------------------------- movies
 
 def movie_records(lines: DataFrame) -> DataFrame:

@@ -53,18 +53,15 @@ def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 def _rating_sums(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    ratings = rec.rating_records(read_landing(spark, landing_dir, files_per_batch))
-    return (ratings.where("scored").groupBy("movie_id")
+    ratings = rec.scored_ratings(read_landing(spark, landing_dir, files_per_batch))
+    return (ratings.groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("total")))
 
 
 def _quarantine(spark: SparkSession, landing_dir: str, state_dir: str, quarantine_dir: str,
                 files_per_batch: int) -> None:
     """Lines that are neither headers nor usable ratings, appended as they arrive."""
-    ratings = rec.rating_records(read_landing(spark, landing_dir, files_per_batch))
-    rejected = (ratings.where((F.col("kind") != "header") & ~F.col("scored"))
-                .select("file_name", "byte_offset", "line",
-                        F.coalesce("reason", F.lit("bad_rating")).alias("reason")))
+    rejected = rec.scored_rejects(read_landing(spark, landing_dir, files_per_batch))
     run_until_caught_up(_start(rejected, state_dir, "quarantine", "append",
                                path=quarantine_dir))
 
@@ -140,8 +137,7 @@ def hourly_ratings_stream(spark: SparkSession, landing_dir: str, state_dir: str,
     hour is final once the watermark passes its end, and lines arriving for
     a closed hour are dropped.
     """
-    valid = (rec.rating_records(read_landing(spark, landing_dir, files_per_batch))
-             .where(F.col("kind") == "valid"))
+    valid = rec.valid_ratings(read_landing(spark, landing_dir, files_per_batch))
     hourly = (valid.withWatermark("rated_at", lateness)
               .groupBy(F.window("rated_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))

@@ -128,3 +128,10 @@ def test_distribution_and_medians(spark):
     assert dist == {4.0: (2, 0.5), 2.0: (1, 0.25), 5.0: (1, 0.25)}
     med = ratings.approx_median_rating_per_movie(r).first()
     assert (med.median_rating, med.ratings) == (4.0, 4)
+
+
+def test_scored_rejects_are_the_lines_averages_skip(spark):
+    lines = ["userId,movieId,rating,timestamp", "1,2,3.5,100", "1,2", "", "1,2,NA,9", "3,4,5"]
+    r = line_table(spark, {"ratings.csv": lines})
+    got = {x.line: x.reason for x in rec.scored_rejects(r).collect()}
+    assert got == {"1,2": "too_few_fields", "": "too_few_fields", "1,2,NA,9": "bad_rating"}
