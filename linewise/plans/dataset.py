@@ -357,7 +357,7 @@ def run_latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> Da
     out = fresh_dir(spark, "ratings-current")
     current = ratings.latest_rating_per_user_movie(_ratings(spark, tables_dir))
     (current.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-     .write.mode("overwrite").parquet(out))
+     .write.parquet(out))
     return spark.read.parquet(out)
 
 

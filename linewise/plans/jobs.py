@@ -23,7 +23,7 @@ from linewise.plans import counts as counts_plans
 from linewise.plans import employees as emp_plans
 from linewise.plans import movies as movie_plans
 from linewise.plans import words as word_plans
-from linewise.session import reliable_checkpoint
+from linewise.session import path_exists, publish_folder, reliable_checkpoint, staging_dir
 from linewise.sources import records as rec
 from linewise.sources.lines import read_lines
 from linewise.sources.sinks import write_clustered, write_tsv
@@ -41,14 +41,6 @@ class JobResult:
     error: str | None = None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _run(spark: SparkSession, outputs: list[str | None],
          body: Callable[[], dict[str, int] | None]) -> JobResult:
     try:
@@ -132,14 +124,20 @@ def incremental_word_count_job(spark: SparkSession, totals_path: str, corpus_pat
     the new totals as ``word<TAB>count`` files into ``output_path``.
 
     The previous totals are only read, never changed, so they stay readable
-    until the new folder is complete. The new folder is written whole: a
-    rerun after a stop replaces a partial folder with the same totals.
+    while the new ones are written. The new totals are written into a fresh
+    staging folder and published as ``output_path`` with one rename, so
+    ``output_path`` is either absent or complete. A rerun after a stop
+    publishes the same totals; a rerun after success finds them published
+    and reports ``published`` 0.
     """
     def body():
+        if path_exists(spark, output_path):
+            return {"published": 0}
         merged = counts_plans.incremental_word_count_merge(
             read_lines(spark, totals_path), read_lines(spark, corpus_path))
-        (merged.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
-         .write.mode("overwrite").text(output_path))
+        staging = staging_dir(output_path)
+        write_tsv(merged, ["word", "count"], staging)
+        return {"published": int(publish_folder(spark, staging, output_path))}
     return _run(spark, [], body)
 
 

@@ -73,3 +73,41 @@ def reliable_checkpoint(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def publish_folder(spark: SparkSession, staging: str, final: str) -> bool:
+    """Move a completely written ``staging`` folder to ``final`` in one rename.
+
+    Readers of ``final`` see nothing or the whole folder. Returns False, and
+    leaves both folders as they are, when ``final`` already exists (an earlier
+    run published it).
+    """
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, final)
+    if fs.exists(dst):
+        return False
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {staging} as {final}")
+    return True
+
+
+def staging_dir(final: str) -> str:
+    """A new sibling folder of ``final`` for this run's attempt at writing it."""
+    base = final.rstrip("/")
+    head, _, name = base.rpartition("/")
+    return f"{head}/_attempts/{name}-{uuid.uuid4().hex[:12]}"

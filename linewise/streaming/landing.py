@@ -7,9 +7,10 @@ which files were consumed, so a restarted stream resumes where it stopped and
 never reads a file twice.
 
 Results that change with every batch are published as snapshots: batch ``n``
-writes ``<output>/version=n`` whole. A batch that runs again after a restart
-rewrites its own version with the same rows, so readers that take the
-greatest version always see one complete result.
+writes its result into a fresh staging folder and renames it to
+``<output>/version=n``. A batch that runs again after a restart finds its
+version already published (with the same rows) and leaves it, so readers that
+take the greatest version always see one complete result.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linewise.session import path_exists, publish_folder, staging_dir
+
 LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
 
 
@@ -35,13 +38,21 @@ def snapshot_writer(output_dir: str,
                     build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function publishing ``build(batch)`` as version ``batch_id``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (build(batch).write.mode("overwrite")
-         .parquet(f"{output_dir.rstrip('/')}/version={batch_id}"))
+        final = f"{output_dir.rstrip('/')}/version={batch_id}"
+        spark = batch.sparkSession
+        if path_exists(spark, final):
+            return
+        staging = staging_dir(final)
+        build(batch).write.parquet(staging)
+        publish_folder(spark, staging, final)
     return write
 
 
 def read_latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The most recent complete snapshot published under ``output_dir``."""
+    """The most recent complete snapshot published under ``output_dir``.
+
+    Staging folders live under ``_attempts``, which Spark's file listing skips.
+    """
     versions = spark.read.parquet(output_dir)
     latest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == latest).drop("version")

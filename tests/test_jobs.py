@@ -106,3 +106,13 @@ def test_merge_counts_job_counts_skipped_lines(spark, small, out_dir):
     total = spark.read.parquet(table_path(small, "count_lines")).count()
     assert result.counters["merged"] + result.counters["skipped"] == total
     assert spark.read.text(out_dir + "/rejected").count() == result.counters["skipped"]
+
+
+def test_incremental_merge_publishes_once(spark, small, out_dir):
+    args = (table_path(small, "count_lines"), table_path(small, "corpus_lines"), out_dir + "/v2")
+    first = jobs.incremental_word_count_job(spark, *args)
+    again = jobs.incremental_word_count_job(spark, *args)
+    assert (first.status, first.counters["published"]) == (0, 1)
+    assert (again.status, again.counters["published"]) == (0, 0)
+    totals = jobs.read_count_output(spark, out_dir + "/v2")
+    assert totals.count() == totals.select("word").distinct().count() > 0
