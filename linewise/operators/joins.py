@@ -14,7 +14,7 @@ spread over several tasks by a salt and their lookup rows are copied to each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup table, in rows, that is shipped whole to every task.
@@ -35,20 +35,23 @@ def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return small.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(big: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
+def hot_keys(big: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION,
+             buckets: int = 64) -> list:
     """Keys whose share of ``big``'s rows is at least ``fraction``.
 
-    A frequent-items sketch is merged across tasks, so at most
-    ``MAX_HOT_KEYS`` key values ever reach the driver.
+    A frequent-items sketch is kept per hash bucket of the key and merged per
+    bucket, so no single task merges every task's sketch. At most
+    ``1 / fraction`` keys qualify, and only those reach the driver.
     """
-    stats = big.agg(F.count(F.lit(1)).alias("n"),
-                    F.expr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}, 10000)").alias("top"))
-    row = stats.first()
-    if not row or not row["n"]:
-        return []
-    limit = row["n"] * fraction
-    return [item[0] for item in (row["top"] or [])
-            if item[0] is not None and item[1] >= limit]
+    per_bucket = (big.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+                  .groupBy("_bucket")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.expr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}, 10000)").alias("top")))
+    items = (per_bucket.withColumn("total", F.sum("n").over(Window.partitionBy()))
+             .select("total", F.explode("top").alias("item")))
+    hot = items.where(F.col("item.item").isNotNull()
+                      & (F.col("item.count") >= F.col("total") * fraction))
+    return [row[0] for row in hot.select("item.item").limit(MAX_HOT_KEYS).collect()]
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",

@@ -8,7 +8,7 @@ to one row per task before the shuffle. Counters that need no grouping
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.text import (count_plain_tokens, count_tokens, has_special_char,
@@ -111,29 +111,49 @@ def vocabulary_size(corpus_lines: DataFrame) -> DataFrame:
                       for c in ("lines", "blank_lines", "tokens", "distinct_words")])
 
 
-def approx_vocabulary_size(corpus_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row: exact token occurrences and a HyperLogLog++ distinct estimate."""
-    return words(corpus_lines).agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_estimate"))
+# Sketches are built per hash bucket of the word. Buckets hold disjoint sets
+# of words, so per-bucket results combine exactly (distinct counts add up,
+# heavy items are unioned), and the merge of partial sketches is spread over
+# as many tasks as there are buckets instead of landing in one.
+SKETCH_BUCKETS = 256
+
+
+def _bucketed(word_rows: DataFrame, buckets: int) -> DataFrame:
+    return word_rows.withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+
+
+def approx_vocabulary_size(corpus_lines: DataFrame, rsd: float = 0.01,
+                           buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """One row: exact token occurrences and a HyperLogLog++ distinct estimate.
+
+    The estimate is the sum of per-bucket estimates; each has relative error
+    about ``rsd``, so the sum does too.
+    """
+    per_bucket = (_bucketed(words(corpus_lines), buckets).groupBy("_bucket")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.approx_count_distinct("word", rsd).alias("d")))
+    return per_bucket.agg(F.sum("n").cast("bigint").alias("tokens"),
+                          F.sum("d").cast("double").alias("distinct_estimate"))
 
 
 def approx_heavy_hitter_words(corpus_lines: DataFrame, share: float = HEAVY_HITTER_SHARE,
-                              tracked: int = 16384) -> DataFrame:
+                              tracked: int = 4096, buckets: int = SKETCH_BUCKETS) -> DataFrame:
     """Tokens making up at least ``share`` of all tokens, with estimated counts.
 
-    A frequent-items sketch is built in every task and merged, so memory is
-    fixed by ``tracked`` whatever the corpus size. Items are kept when their
-    estimate reaches three quarters of the share, which admits every true
-    heavy hitter and no token below half the share while the sketch error
-    stays under a quarter of the share.
+    A frequent-items sketch of fixed size (``tracked``) is kept per word bucket
+    in every task and merged per bucket. A token's estimate is off by at most
+    a small fraction of its bucket's tokens, well under a quarter of
+    ``share`` of all tokens, so keeping estimates of at least three quarters
+    of the share admits every true heavy hitter and no token below half of it.
     """
     k = int(2 / share)
-    sketch = words(corpus_lines).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
-    items = sketch.select("n", F.explode("top").alias("item"))
-    return (items.where(F.col("item.count") >= F.col("n") * (0.75 * share))
+    per_bucket = (_bucketed(words(corpus_lines), buckets).groupBy("_bucket")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")))
+    total = F.sum("n").over(Window.partitionBy())
+    items = (per_bucket.withColumn("total", total)
+             .select("total", F.explode("top").alias("item")))
+    return (items.where(F.col("item.count") >= F.col("total") * (0.75 * share))
             .select(F.col("item.item").alias("word"),
                     F.col("item.count").cast("double").alias("count_estimate")))
 
