@@ -320,20 +320,19 @@ def run_shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ratings
 
 def _parsed_ratings(spark: SparkSession, tables_dir: str) -> str:
-    base = fresh_dir(spark, "ratings-parsed")
-    _check(jobs.parse_ratings_job(spark, table_path(tables_dir, "rating_lines"),
-                                  base + "/valid", base + "/quarantine"))
-    return base
+    out = fresh_dir(spark, "ratings-parsed")
+    _check(jobs.parse_ratings_job(spark, table_path(tables_dir, "rating_lines"), out))
+    return out
 
 
 def run_parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write typed ratings and the quarantine; return the typed table."""
-    return spark.read.parquet(_parsed_ratings(spark, tables_dir) + "/valid")
+    """Write typed ratings and the quarantine in one pass; return the typed rows."""
+    return jobs.read_rating_split(spark, _parsed_ratings(spark, tables_dir), "valid")
 
 
 def run_quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write typed ratings and the quarantine; return the quarantine table."""
-    return spark.read.parquet(_parsed_ratings(spark, tables_dir) + "/quarantine")
+    """Write typed ratings and the quarantine in one pass; return the quarantine."""
+    return jobs.read_rating_split(spark, _parsed_ratings(spark, tables_dir), "rejected")
 
 
 def run_rating_lines_without_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

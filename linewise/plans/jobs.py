@@ -261,25 +261,49 @@ def _observed_kinds(df: DataFrame, name: str, kinds: dict[str, str]) -> tuple:
     return observed, obs
 
 
-def parse_ratings_job(spark: SparkSession, ratings_path: str, valid_path: str,
-                      quarantine_path: str) -> JobResult:
-    """Write typed valid ratings and the quarantined lines as two Parquet tables.
+RATING_TABLE_COLUMNS = ("file_name", "byte_offset", "user_id", "movie_id", "rating",
+                        "rated_at", "line", "reason")
 
-    Lines are classified once; the accepted, header and rejected counts are
-    observed while the typed table is written and returned as counters.
+
+def split_rating_lines(records: DataFrame) -> DataFrame:
+    """Valid and rejected rating lines in one table, with ``kind`` to split on.
+
+    Valid rows carry the typed fields, rejected rows the line and reason;
+    header lines are dropped.
+    """
+    valid = F.col("kind") == "valid"
+    return (records.where(F.col("kind") != "header")
+            .select("file_name", "byte_offset",
+                    *[F.when(valid, F.col(c)).alias(c)
+                      for c in ("user_id", "movie_id", "rating", "rated_at")],
+                    F.when(~valid, F.col("line")).alias("line"), "reason", "kind"))
+
+
+def parse_ratings_job(spark: SparkSession, ratings_path: str, output_path: str) -> JobResult:
+    """Write typed valid ratings and quarantined lines in one pass.
+
+    ``output_path/kind=valid`` holds the typed rows and
+    ``output_path/kind=rejected`` the quarantined lines with their reason.
+    Accepted, header and rejected counts are observed during the write and
+    returned as counters.
     """
     def body():
         records = rec.rating_records(read_lines(spark, ratings_path))
         observed, obs = _observed_kinds(records, "rating_kinds", {
             "accepted": "valid", "headers": "header", "rejected": "rejected"})
-        (observed.where(F.col("kind") == "valid")
-         .select("file_name", "byte_offset", "user_id", "movie_id", "rating", "rated_at")
-         .write.mode("errorifexists").parquet(valid_path))
-        counters = {k: int(v or 0) for k, v in obs.get.items()}
-        rec.rating_rejects(read_lines(spark, ratings_path)).write.mode(
-            "errorifexists").parquet(quarantine_path)
-        return counters
-    return _run(spark, [valid_path, quarantine_path], body)
+        (split_rating_lines(observed).write.mode("errorifexists").partitionBy("kind")
+         .parquet(output_path))
+        return {k: int(v or 0) for k, v in obs.get.items()}
+    return _run(spark, [output_path], body)
+
+
+def read_rating_split(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """One side of a table written by :func:`parse_ratings_job`."""
+    table = spark.read.parquet(path).where(F.col("kind") == kind)
+    if kind == "valid":
+        return table.select("file_name", "byte_offset", "user_id", "movie_id", "rating",
+                            "rated_at")
+    return table.select("file_name", "byte_offset", "line", "reason")
 
 
 def parse_employees_job(spark: SparkSession, employees_path: str, parsed_path: str,

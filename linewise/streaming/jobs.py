@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import lower_tokens
 from linewise.operators.ranking import top_k_distinct
+from linewise.plans.jobs import split_rating_lines
 from linewise.plans.movies import TOP_K
 from linewise.sources import records as rec
 from linewise.streaming.landing import (read_landing, read_latest_snapshot, run_until_caught_up,
@@ -111,21 +112,20 @@ def top_rated_stream(spark: SparkSession, movie_lines: DataFrame, landing_dir: s
 
 
 def rating_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                             valid_dir: str, quarantine_dir: str,
-                             files_per_batch: int = 1) -> None:
+                             output_dir: str, files_per_batch: int = 1) -> None:
     """Split arriving rating lines into typed valid rows and rejected lines.
 
-    Two file sinks, each with its own checkpoint and commit log, so every
-    line lands in exactly one of them exactly once, across restarts.
-    Header lines are dropped silently.
+    One query writes both sides into a file sink partitioned by ``kind``
+    (``kind=valid`` and ``kind=rejected``); the sink's commit log makes every
+    line land exactly once, across restarts. Header lines are dropped.
     """
     records = rec.rating_records(read_landing(spark, landing_dir, files_per_batch))
-    valid = (records.where(F.col("kind") == "valid")
-             .select("file_name", "byte_offset", "user_id", "movie_id", "rating", "rated_at"))
-    rejected = (records.where(F.col("kind") == "rejected")
-                .select("file_name", "byte_offset", "line", "reason"))
-    run_until_caught_up(_start(valid, state_dir, "valid", "append", path=valid_dir))
-    run_until_caught_up(_start(rejected, state_dir, "rejected", "append", path=quarantine_dir))
+    split = split_rating_lines(records)
+    query = (split.writeStream.outputMode("append").format("parquet")
+             .option("path", output_dir).partitionBy("kind")
+             .option("checkpointLocation", f"{state_dir.rstrip('/')}/rating_split")
+             .trigger(availableNow=True).start())
+    run_until_caught_up(query)
 
 
 def hourly_ratings_stream(spark: SparkSession, landing_dir: str, state_dir: str,

@@ -89,14 +89,13 @@ def test_delimited_round_trip_keeps_rows(spark, small):
 
 
 def test_rating_parse_job_counts_every_line(spark, small, out_dir):
-    result = jobs.parse_ratings_job(spark, table_path(small, "rating_lines"),
-                                    out_dir + "/valid", out_dir + "/quarantine")
+    result = jobs.parse_ratings_job(spark, table_path(small, "rating_lines"), out_dir + "/out")
     assert result.status == 0
     total = spark.read.parquet(table_path(small, "rating_lines")).count()
     c = result.counters
     assert c["accepted"] + c["headers"] + c["rejected"] == total
-    assert spark.read.parquet(out_dir + "/valid").count() == c["accepted"]
-    assert spark.read.parquet(out_dir + "/quarantine").count() == c["rejected"]
+    assert jobs.read_rating_split(spark, out_dir + "/out", "valid").count() == c["accepted"]
+    assert jobs.read_rating_split(spark, out_dir + "/out", "rejected").count() == c["rejected"]
 
 
 def test_merge_counts_job_counts_skipped_lines(spark, small, out_dir):

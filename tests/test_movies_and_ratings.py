@@ -16,7 +16,7 @@ RATINGS = ["userId,movieId,rating,timestamp",
            "8,2,4.0,839463806", "18,2,3.0,1455617462"]
 
 
-def test_reference_averages(spark):
+def test_known_averages(spark):
     m = line_table(spark, {"movies.csv": MOVIES})
     r = line_table(spark, {"ratings.csv": RATINGS})
     got = {(x.title, x.avg_rating) for x in movies.movie_average_ratings(m, r).collect()}
