@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
+# Largest lookup table shipped whole to every task: rows and approximate bytes.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Keys holding at least this share of the big side are salted.
 DEFAULT_HOT_FRACTION = 0.02
 # Number of tasks a hot key's rows are spread over.
@@ -27,12 +28,27 @@ DEFAULT_SALT_BUCKETS = 32
 MAX_HOT_KEYS = 64
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows.
+def _approx_row_bytes(df: DataFrame):
+    sizes = []
+    for f in df.schema.fields:
+        if f.dataType.typeName() in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 8)
+        else:
+            sizes.append(F.lit(16))
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
-    The count stops early: each task reads at most ``max_rows + 1`` rows.
+
+def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows and about ``max_bytes``.
+
+    One bounded job: at most ``max_rows + 1`` rows are read, counted and
+    their field sizes summed.
     """
-    return small.limit(max_rows + 1).count() <= max_rows
+    row = (small.limit(max_rows + 1)
+           .agg(F.count(F.lit(1)).alias("n"), F.sum(_approx_row_bytes(small)).alias("b"))
+           .first())
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def hot_keys(big: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION,
@@ -86,6 +102,7 @@ def skew_split_enabled(big: DataFrame) -> bool:
 
 def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
                 strategy: str = "auto", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS,
                 hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
     """Join a large table to a lookup table on one key.
@@ -98,7 +115,8 @@ def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
       by adaptive execution. Without adaptive skew handling it salts instead.
     * ``salted``: always salt the hot keys explicitly.
     """
-    if strategy in ("auto", "broadcast") and fits_broadcast(small, max_broadcast_rows):
+    if strategy in ("auto", "broadcast") and fits_broadcast(small, max_broadcast_rows,
+                                                            max_broadcast_bytes):
         return big.join(F.broadcast(small), key, how)
     if strategy != "salted" and skew_split_enabled(big):
         return big.join(small.hint("merge"), key, how)

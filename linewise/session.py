@@ -24,6 +24,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, partition_bytes: str = "256m") -> dict[str, str]:
+    """Settings for large inputs on ``total_cores`` executor cores.
+
+    Splits and shuffle partitions aim at ``partition_bytes`` each; the
+    initial shuffle partition count is a few waves of the cores, and adaptive
+    execution merges small partitions and splits skewed ones at run time.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": partition_bytes,
+    }
+
+
 def build_session(app_name: str = "linewise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""

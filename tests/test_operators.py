@@ -75,3 +75,9 @@ def test_shuffle_strategy_is_a_sort_merge_join(spark):
     assert "SortMergeJoin" in plan
     plain = Counter(tuple(r) for r in big.join(small, "key", "left").collect())
     assert Counter(tuple(r) for r in joined.collect()) == plain
+
+
+def test_broadcast_check_bounds_bytes_too(spark):
+    wide = spark.createDataFrame([("k", "x" * 5000)] * 10, "key string, name string")
+    assert fits_broadcast(wide, 100, 1_000_000)
+    assert not fits_broadcast(wide, 100, 10_000)
