@@ -26,7 +26,7 @@ from linewise.plans import words as word_plans
 from linewise.session import path_exists, publish_folder, reliable_checkpoint, staging_dir
 from linewise.sources import records as rec
 from linewise.sources.lines import read_lines
-from linewise.sources.sinks import write_clustered, write_tsv
+from linewise.sources.sinks import read_text_output, write_clustered, write_tsv
 
 log = logging.getLogger(__name__)
 
@@ -92,29 +92,28 @@ def sort_word_count_job(spark: SparkSession, input_path: str, output_path: str,
 def word_count_sorted_job(spark: SparkSession, input_path: str, counts_path: str,
                           output_path: str) -> JobResult:
     """Count words into ``counts_path``, then, only if that succeeded, sort
-    those counts ascending into ``output_path``."""
-    first = word_count_job(spark, input_path, counts_path)
-    if first.status != 0:
-        return first
-
+    those counts ascending into ``output_path``. Both folders must be new."""
     def body():
+        first = word_count_job(spark, input_path, counts_path)
+        if first.status != 0:
+            raise RuntimeError(f"counting failed: {first.error}")
         counts = read_count_output(spark, counts_path)
         write_tsv(sort_by_count(counts), ["count", "word"], output_path)
         return first.counters
-    return _run(spark, [output_path], body)
+    return _run(spark, [counts_path, output_path], body)
 
 
 def read_count_output(spark: SparkSession, path: str) -> DataFrame:
     """Read ``word<TAB>count`` lines written by a counting job."""
     word, count = cut_last(F.col("value"), "\t")
-    return spark.read.text(path).select(word.alias("word"),
+    return read_text_output(spark, path).select(word.alias("word"),
                                         count.cast("bigint").alias("count"))
 
 
 def read_sorted_output(spark: SparkSession, path: str) -> DataFrame:
     """Read ``count<TAB>word`` lines written by a sorting job."""
     count, word = cut_first(F.col("value"), "\t")
-    return spark.read.text(path).select(count.cast("bigint").alias("count"),
+    return read_text_output(spark, path).select(count.cast("bigint").alias("count"),
                                         word.alias("word"))
 
 
@@ -229,7 +228,7 @@ def top_rated_movies_job(spark: SparkSession, movies_path: str, ratings_path: st
 def read_saved_averages(spark: SparkSession, path: str) -> DataFrame:
     """Read ``title<TAB>avg`` lines: cut at the last tab, parse the average."""
     title, avg = cut_last(F.col("value"), "\t")
-    return spark.read.text(path).select(title.alias("title"),
+    return read_text_output(spark, path).select(title.alias("title"),
                                         to_double(avg).alias("avg_rating"))
 
 
@@ -248,7 +247,7 @@ def top_rated_from_saved_averages(spark: SparkSession, averages_path: str, top_p
 def read_top_output(spark: SparkSession, path: str) -> DataFrame:
     """Read ``avg<TAB>title`` lines written by a top-K step."""
     avg, title = cut_first(F.col("value"), "\t")
-    return spark.read.text(path).select(to_double(avg).alias("avg_rating"),
+    return read_text_output(spark, path).select(to_double(avg).alias("avg_rating"),
                                         title.alias("title"))
 
 
@@ -357,7 +356,7 @@ def read_merged_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read ``word<TAB>total<TAB>lines`` lines written by :func:`merge_counts_job`."""
     parts = F.split(F.col("value"), "\t", -1)
     n = F.size(parts)
-    return spark.read.text(path).select(
+    return read_text_output(spark, path).select(
         F.array_join(F.slice(parts, F.lit(1), n - 2), "\t").alias("word"),
         F.element_at(parts, -2).cast("bigint").alias("total"),
         F.element_at(parts, -1).cast("bigint").alias("lines"))

@@ -55,7 +55,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     its split plus the total of the file's earlier splits, taken from a small
     table with one row per split. Lines are assumed to end in LF.
     """
-    raw = (spark.read.text(path)
+    raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_row"),

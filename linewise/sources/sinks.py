@@ -44,10 +44,15 @@ def write_clustered(df: DataFrame, key: str, order: Sequence[str], cols: Sequenc
     as_tsv(clustered, cols).write.mode("errorifexists").text(path)
 
 
+def read_text_output(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (column ``value``) of text written by these sinks: LF ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
 def read_tsv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read tab-separated lines, field i into ``names[i]`` (cut at every tab)."""
     parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
+    return read_text_output(spark, path).select(
         *[F.get(parts, i).alias(name) for i, name in enumerate(names)])
 
 
