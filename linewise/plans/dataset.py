@@ -84,6 +84,10 @@ def run_approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataF
     return words.approx_heavy_hitter_words(_t(spark, tables_dir, "corpus_lines"))
 
 
+def run_word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return words.word_pair_counts(_t(spark, tables_dir, "corpus_lines"))
+
+
 # ------------------------------------------------------------ count lines
 
 def run_parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,6 +301,10 @@ def run_ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies.ratings_with_titles(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
+def run_ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movies.ratings_by_release_year(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+
+
 def run_parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current catalogue and the set-aside lines; return the catalogue."""
     base = fresh_dir(spark, "movies-current")

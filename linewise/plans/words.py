@@ -158,6 +158,20 @@ def approx_heavy_hitter_words(corpus_lines: DataFrame, share: float = HEAVY_HITT
                     F.col("item.count").cast("double").alias("count_estimate")))
 
 
+def word_pair_counts(corpus_lines: DataFrame) -> DataFrame:
+    """Occurrences of each pair of adjacent lower-cased tokens within a line.
+
+    Pairs never cross lines. Counted with a partial aggregate like single
+    words, so frequent pairs are reduced inside each task.
+    """
+    toks = lower_tokens(F.col("line"))
+    pairs = F.arrays_zip(F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))),
+                         F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))))
+    return (corpus_lines.select(F.explode(pairs).alias("p"))
+            .select(F.col("p.0").alias("first_word"), F.col("p.1").alias("second_word"))
+            .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")))
+
+
 def sorted_word_counts(corpus_lines: DataFrame) -> DataFrame:
     """Word counts as (count, word), ascending by count then word."""
     return sort_by_count(word_counts(corpus_lines)).select("count", "word")
@@ -167,5 +181,5 @@ __all__ = [
     "explode_tokens", "words", "word_counts", "token_class_counts",
     "token_class_counts_by_file", "word_count_by_file", "top_words", "top_counts_per_file",
     "word_document_frequency", "vocabulary_size", "approx_vocabulary_size",
-    "approx_heavy_hitter_words", "sorted_word_counts", "has_special_char",
+    "approx_heavy_hitter_words", "sorted_word_counts", "word_pair_counts", "has_special_char",
 ]

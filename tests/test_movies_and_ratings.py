@@ -135,3 +135,14 @@ def test_scored_rejects_are_the_lines_averages_skip(spark):
     r = line_table(spark, {"ratings.csv": lines})
     got = {x.line: x.reason for x in rec.scored_rejects(r).collect()}
     assert got == {"1,2": "too_few_fields", "": "too_few_fields", "1,2,NA,9": "bad_rating"}
+
+
+def test_ratings_by_release_year(spark):
+    m = line_table(spark, {"movies.csv": ["movieId,title,genres", "1,Old (1950),Drama",
+                                          "2,Older (1950) ,Drama", "3,No Year,Drama",
+                                          '4,"New, The (2001)",Drama']})
+    r = line_table(spark, {"ratings.csv": ["1,1,4.0,1", "1,2,2.0,1", "1,3,5.0,1", "2,2,3.0,1",
+                                           "1,4,1.0,1", "1,9,5.0,1"]})
+    got = {x.release_year: (x.movies, x.ratings, x.avg_rating)
+           for x in movies.ratings_by_release_year(m, r).collect()}
+    assert got == {1950: (2, 3, 3.0), 2001: (1, 1, 1.0)}
