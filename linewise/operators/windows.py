@@ -76,20 +76,26 @@ def prior_max_in_file(df: DataFrame, value: str, alias: str = "seen_max",
                       chunk_bytes: int = 1 << 26) -> DataFrame:
     """Greatest ``value`` on earlier lines of the same file (NULL if none).
 
-    Lines are grouped into chunks of ``chunk_bytes`` by byte offset. Inside a
-    chunk a running window gives the earlier maximum; a window over the
-    small table of chunk maxima gives the maximum of all earlier chunks.
-    Rows whose ``value`` is NULL take part only as readers.
+    Lines are grouped into chunks of ``chunk_bytes`` by byte offset. One
+    shuffle by (file, chunk) feeds a running window for the earlier maximum
+    inside the chunk and the chunk's own maximum; a window over the small
+    table of chunk maxima then gives the maximum of all earlier chunks, which
+    is joined back on the same partitioning. Rows whose ``value`` is NULL
+    take part only as readers. The input is checkpointed first, so whatever
+    produced it (a parse of raw lines) runs once for both branches.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)))
-    local = Window.partitionBy("file_name", "_chunk").orderBy("byte_offset").rowsBetween(
-        Window.unboundedPreceding, -1)
-    chunked = chunked.withColumn("_local", F.max(value).over(local))
-    chunk_max = chunked.groupBy("file_name", "_chunk").agg(F.max(value).alias("_cmax"))
+    chunked = reliable_checkpoint(
+        df.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes))))
+    in_chunk = Window.partitionBy("file_name", "_chunk")
+    local = (chunked
+             .withColumn("_local", F.max(value).over(
+                 in_chunk.orderBy("byte_offset").rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_cmax", F.max(value).over(in_chunk)))
     earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunk_prior = chunk_max.select("file_name", "_chunk",
-                                   F.max("_cmax").over(earlier).alias("_cprior"))
-    return (chunked.join(chunk_prior, ["file_name", "_chunk"], "left")
+    chunk_prior = (local.groupBy("file_name", "_chunk").agg(F.max("_cmax").alias("_cmax"))
+                   .select("file_name", "_chunk",
+                           F.max("_cmax").over(earlier).alias("_cprior")))
+    return (local.join(chunk_prior, ["file_name", "_chunk"], "left")
             .withColumn(alias, F.greatest("_local", "_cprior"))
-            .drop("_chunk", "_local", "_cprior"))
+            .drop("_chunk", "_local", "_cmax", "_cprior"))
