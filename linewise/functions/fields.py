@@ -31,6 +31,11 @@ CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
 
 
+def text_or_empty(line: Column) -> Column:
+    """The line's text, with a missing (NULL) line read as an empty line."""
+    return F.coalesce(line, F.lit(""))
+
+
 def split_fields(line: Column, sep: str = ",") -> Column:
     """Split at every separator, keeping empty fields (also trailing ones)."""
     return F.split(line, sep, -1)

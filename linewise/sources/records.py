@@ -26,8 +26,12 @@ POSITION = ("file_name", "byte_offset")
 
 # ---------------------------------------------------------------- employees
 
+def _text() -> Column:
+    return fx.text_or_empty(F.col("line"))
+
+
 def _employee_split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", fx.split_fields(F.col("line")))
+    return lines.withColumn("_f", fx.split_fields(_text()))
 
 
 def employee_records(lines: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def current_employees(lines: DataFrame, count_alias: str | None = None) -> DataF
 
 def department_records(lines: DataFrame) -> DataFrame:
     """Department lines with at least 2 fields: dept_no and dept_name as written."""
-    split = lines.withColumn("_f", fx.split_fields(F.col("line")))
+    split = lines.withColumn("_f", fx.split_fields(_text()))
     return (split.where(F.size("_f") >= 2)
             .select(*POSITION, fx.field(F.col("_f"), 1).alias("dept_no"),
                     fx.field(F.col("_f"), 2).alias("dept_name")))
@@ -119,7 +123,7 @@ def rating_records(lines: DataFrame) -> DataFrame:
     least 3 fields and a numeric rating), which ignores ids and time.
     The detailed checks run only for lines that fail the whole-line shape.
     """
-    line = F.col("line")
+    line = _text()
     header = _rating_header(line)
     kind = F.when(header, "header").when(_is_valid_rating(line), "valid").otherwise("rejected")
     f = F.col("_f")
@@ -133,7 +137,7 @@ def rating_records(lines: DataFrame) -> DataFrame:
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
     """Valid rating lines as typed rows (at least 4 fields, ids and time integers)."""
-    line = F.col("line")
+    line = _text()
     return (lines.where(~_rating_header(line) & _is_valid_rating(line))
             .select(*POSITION, fx.split_fields(line).alias("_f"))
             .select(*POSITION, *_rating_fields(F.col("_f"))))
@@ -151,7 +155,7 @@ def scored_ratings(lines: DataFrame) -> DataFrame:
     A line counts when it is not a header, has at least 3 fields and its
     third field is numeric; ids and time are not checked.
     """
-    line = F.col("line")
+    line = _text()
     return (lines.where(~_rating_header(line) & line.rlike(SCORED_RATING_LINE))
             .select(*POSITION, fx.split_fields(line).alias("_f"))
             .select(*POSITION, fx.field(F.col("_f"), 1).alias("user_id"),
@@ -162,7 +166,7 @@ def scored_ratings(lines: DataFrame) -> DataFrame:
 def scored_rejects(lines: DataFrame) -> DataFrame:
     """Non-header lines the average jobs cannot score, with the reason:
     ``too_few_fields`` (fewer than 3) or ``bad_rating``."""
-    line = F.col("line")
+    line = _text()
     return (lines.where(~_rating_header(line) & ~line.rlike(SCORED_RATING_LINE))
             .select(*POSITION, "line",
                     F.when(F.size(fx.split_fields(line)) < 3, "too_few_fields")
@@ -184,7 +188,7 @@ def movie_records(lines: DataFrame) -> DataFrame:
     header = f1 == MOVIE_HEADER
     reason = (F.when(fx.has_unclosed_quote(raw), "unclosed_quote")
               .when(F.size(raw) < 2, "too_few_fields"))
-    return (lines.withColumn("_raw", fx.csv_fields(F.col("line")))
+    return (lines.withColumn("_raw", fx.csv_fields(_text()))
             .select(*POSITION, "line",
                     F.when(header, "header").when(reason.isNull(), "valid")
                     .otherwise("rejected").alias("kind"),
@@ -234,9 +238,9 @@ def count_records(lines: DataFrame) -> DataFrame:
     ``has_tab``, ``valid`` (value is a whole number after trimming) and
     ``count`` (the value as a 64-bit integer when valid).
     """
-    word, value = fx.cut_first(F.col("line"), "\t")
+    word, value = fx.cut_first(_text(), "\t")
     return (lines.select(*POSITION, "line", word.alias("word"), value.alias("value"),
-                         F.col("line").contains("\t").alias("has_tab"))
+                         _text().contains("\t").alias("has_tab"))
             .withColumn("valid", F.col("has_tab") & fx.is_count(F.col("value")))
             .withColumn("count", F.when(F.col("valid"), fx.to_long(F.col("value")))))
 

@@ -146,3 +146,13 @@ def test_ratings_by_release_year(spark):
     got = {x.release_year: (x.movies, x.ratings, x.avg_rating)
            for x in movies.ratings_by_release_year(m, r).collect()}
     assert got == {1950: (2, 3, 3.0), 2001: (1, 1, 1.0)}
+
+
+def test_missing_lines_read_as_empty_lines(spark):
+    rows = [("r.csv", 0, None), ("r.csv", 1, "1,2,3.0,4")]
+    r = spark.createDataFrame(rows, "file_name string, byte_offset bigint, line string")
+    kinds = sorted((x.byte_offset, x.kind, x.reason) for x in rec.rating_records(r).collect())
+    assert kinds == [(0, "rejected", "too_few_fields"), (1, "valid", None)]
+    assert rec.employee_rejects(r).count() == 2
+    assert [x.reason for x in rec.count_rejects(r).collect()] == ["no_tab", "no_tab"]
+    assert rec.movie_rejects(r).where("byte_offset = 0").first().reason == "too_few_fields"
