@@ -117,17 +117,45 @@ def rating_distribution_per_movie(rating_lines: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("ratings") / F.sum("ratings").over(per_movie))
 
 
-def approx_distinct_users_per_movie(rating_lines: DataFrame,
-                                    rsd: float = 0.02) -> DataFrame:
-    """Per movie: estimated distinct users (HyperLogLog++) and exact rating count."""
-    return (rec.valid_ratings(rating_lines).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
-                 F.count(F.lit(1)).alias("ratings")))
-
-
-def approx_median_rating_per_movie(rating_lines: DataFrame,
-                                   accuracy: int = 10000) -> DataFrame:
-    """Per movie: approximate median rating (quantile summary) and exact count."""
-    return (rec.scored_ratings(rating_lines).groupBy("movie_id")
-            .agg(F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
-                 F.count(F.lit(1)).alias("ratings")))
+# Per-movie sketches are built in two levels: per (movie, user bucket), then
+# merged per movie. A hot movie's partial sketches are thus merged by several
+# tasks (one per bucket) before one task merges at most this many.
+SKETCH_BUCKETS = 16
+
+
+def _user_bucket(buckets: int):
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("_bucket")
+
+
+def approx_distinct_users_per_movie(rating_lines: DataFrame, lg_k: int = 12,
+                                    buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """Per movie: estimated distinct users and exact rating count.
+
+    HyperLogLog sketches with ``2**lg_k`` registers (about 1.6% standard
+    error at the default) are built per user bucket and unioned per movie.
+    """
+    per_bucket = (rec.valid_ratings(rating_lines).groupBy("movie_id", _user_bucket(buckets))
+                  .agg(F.hll_sketch_agg("user_id", lg_k).alias("_s"),
+                       F.count(F.lit(1)).alias("_n")))
+    return (per_bucket.groupBy("movie_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double")
+                 .alias("users_estimate"),
+                 F.sum("_n").alias("ratings")))
+
+
+def approx_median_rating_per_movie(rating_lines: DataFrame, k: int = 1000,
+                                   buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """Per movie: approximate median rating and exact rating count.
+
+    KLL quantile sketches of size ``k`` (exact up to about ``k`` values,
+    rank error near 0.3% beyond) are built per user bucket and merged per
+    movie; the median is the sketch's 0.5 quantile, one of the ratings.
+    """
+    per_bucket = (rec.scored_ratings(rating_lines).groupBy("movie_id", _user_bucket(buckets))
+                  .agg(F.kll_sketch_agg_double("rating", k).alias("_s"),
+                       F.count(F.lit(1)).alias("_n")))
+    merged = per_bucket.groupBy("movie_id").agg(F.kll_merge_agg_double("_s", k).alias("_s"),
+                                                F.sum("_n").alias("ratings"))
+    return merged.select("movie_id",
+                         F.kll_sketch_get_quantile_double("_s", F.lit(0.5)).alias("median_rating"),
+                         "ratings")
