@@ -32,12 +32,17 @@ def _check(result: jobs.JobResult) -> jobs.JobResult:
 # ------------------------------------------------------------------ words
 
 def run_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Count lower-cased
+    tokens; write ``word<TAB>count`` lines."""
     out = fresh_dir(spark, "word-count") + "/counts"
     _check(jobs.word_count_job(spark, table_path(tables_dir, "corpus_lines"), out))
     return jobs.read_count_output(spark, out)
 
 
 def run_word_count_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Count words into
+    ``counts_path``, then, only if that succeeded, sort those counts ascending into
+    ``output_path``. Both folders must be new."""
     base = fresh_dir(spark, "word-count-sorted")
     _check(jobs.word_count_sorted_job(spark, table_path(tables_dir, "corpus_lines"),
                                       base + "/counts", base + "/sorted"))
@@ -45,56 +50,69 @@ def run_word_count_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_token_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: token occurrences with and without a special character."""
     return words.token_class_counts(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_token_class_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file with tokens: occurrences with and without a special character."""
     return words.token_class_counts_by_file(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_explode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token: file_name, byte_offset, 0-based pos, lower-cased word."""
     return words.explode_tokens(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each lower-cased token per file."""
     return words.word_count_by_file(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` most frequent tokens, ties by word in byte order."""
     return words.top_words(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_top_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, the ``k`` greatest distinct word counts, each with its greatest word."""
     return words.top_counts_per_file(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token: number of files containing it and its total count."""
     return words.word_document_frequency(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: lines, blank lines, token occurrences and distinct tokens."""
     return words.vocabulary_size(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: exact token occurrences and a HyperLogLog++ distinct estimate."""
     return words.approx_vocabulary_size(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens making up at least ``share`` of all tokens, with estimated counts."""
     return words.approx_heavy_hitter_words(_t(spark, tables_dir, "corpus_lines"))
 
 
 def run_word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each pair of adjacent lower-cased tokens within a line."""
     return words.word_pair_counts(_t(spark, tables_dir, "corpus_lines"))
 
 
 # ------------------------------------------------------------ count lines
 
 def run_parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line cut at its first tab into word and value text."""
     return counts.parse_count_lines(_t(spark, tables_dir, "count_lines"))
 
 
 def run_quarantine_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose count is not a whole number: ``no_tab`` or ``bad_count``."""
     return counts.quarantine_count_lines(_t(spark, tables_dir, "count_lines"))
 
 
@@ -107,10 +125,14 @@ def run_merge_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_merged_counts_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged totals as (count, word), ascending by count then word."""
     return counts.merged_counts_sorted(_t(spark, tables_dir, "count_lines"))
 
 
 def run_sort_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Write every accepted
+    ``word<TAB>count`` line as ``count<TAB>word``, ascending by count; lines without a
+    whole-number count are set aside."""
     base = fresh_dir(spark, "sort-word-count")
     _check(jobs.sort_word_count_job(spark, table_path(tables_dir, "count_lines"),
                                     base + "/sorted", base + "/rejected"))
@@ -118,6 +140,9 @@ def run_sort_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Add the corpus's word
+    counts to the totals in ``totals_path`` and write the new totals as
+    ``word<TAB>count`` files into ``output_path``."""
     out = fresh_dir(spark, "word-totals") + "/v1"
     _check(jobs.incremental_word_count_job(spark, table_path(tables_dir, "count_lines"),
                                            table_path(tables_dir, "corpus_lines"), out))
@@ -143,6 +168,7 @@ def run_parse_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parse_department_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current name per department number."""
     return employees.parse_department_lines(_dept(spark, tables_dir))
 
 
@@ -155,45 +181,56 @@ def run_latest_employee_record(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_duplicate_employee_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee numbers on two or more lines: line, variant and department counts."""
     return employees.duplicate_employee_numbers(_emp(spark, tables_dir))
 
 
 def run_employees_without_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee lines whose dept_no equals no department number exactly."""
     return employees.employees_without_department(_emp(spark, tables_dir),
                                                   _dept(spark, tables_dir))
 
 
 def run_departments_without_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departments that no employee line names."""
     return employees.departments_without_employees(_emp(spark, tables_dir),
                                                    _dept(spark, tables_dir))
 
 
 def run_department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current employees per department name; unknown departments as Not Found."""
     return employees.department_headcount(_emp(spark, tables_dir), _dept(spark, tables_dir))
 
 
 def run_hires_per_year_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current employees per (dept_no, hire year); bad hire dates left out."""
     return employees.hires_per_year_by_department(_emp(spark, tables_dir))
 
 
 def run_employee_sequence_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number employee lines within each department in emp_no byte order."""
     return employees.employee_sequence_by_department(_emp(spark, tables_dir))
 
 
 def run_first_in_department_carried(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee line but the first of its department, with the first's emp_no and
+    first_name attached."""
     return employees.first_in_department_carried(_emp(spark, tables_dir))
 
 
 def run_employees_by_department_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee lines sorted by dept_no then emp_no (byte order), then file order."""
     return employees.employees_by_department_order(_emp(spark, tables_dir))
 
 
 def run_tagged_employee_department_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee and department records stacked with a source tag."""
     return employees.tagged_employee_department_union(_emp(spark, tables_dir),
                                                       _dept(spark, tables_dir))
 
 
 def run_employee_department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per emp_no, the departments its lines name in file order, repeats collapsed."""
     return employees.employee_department_history(_emp(spark, tables_dir))
 
 
@@ -201,6 +238,8 @@ _JOIN_OUT = ["emp_no", "first_name", "gender", "dept_name"]
 
 
 def run_map_side_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Employees with their
+    department name (``Not Found`` when unknown)."""
     base = fresh_dir(spark, "map-side-join")
     _check(jobs.map_side_join_job(spark, table_path(tables_dir, "employee_lines"),
                                   table_path(tables_dir, "department_lines"),
@@ -209,6 +248,8 @@ def run_map_side_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_reduce_side_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. One row per
+    (department, employee), joined through a shuffle; '' when the department is unknown."""
     base = fresh_dir(spark, "reduce-side-join")
     _check(jobs.reduce_side_join_job(spark, table_path(tables_dir, "employee_lines"),
                                      table_path(tables_dir, "department_lines"),
@@ -217,6 +258,9 @@ def run_reduce_side_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_secondary_sort_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Employees joined to
+    their department; each department's rows in one of ``files`` part files, sorted by
+    dept_no then emp_no."""
     base = fresh_dir(spark, "secondary-sort-join")
     _check(jobs.secondary_sort_join_job(spark, table_path(tables_dir, "employee_lines"),
                                         table_path(tables_dir, "department_lines"),
@@ -225,6 +269,9 @@ def run_secondary_sort_join_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_department_clustered_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Joined employee rows,
+    each department's rows together in one part file and sorted by emp_no; writes
+    emp_no, first_name, gender, dept_name, dept_no."""
     out = fresh_dir(spark, "department-export") + "/out"
     _check(jobs.department_clustered_export(spark, table_path(tables_dir, "employee_lines"),
                                             table_path(tables_dir, "department_lines"), out))
@@ -254,6 +301,10 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_rated_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the job into a fresh folder and returns what it wrote. Write per-movie
+    averages (``title<TAB>avg``), then, only if that succeeded, the ``k`` greatest
+    distinct averages (``avg<TAB>title``) descending. Rejected movie and rating lines
+    are set aside."""
     base = fresh_dir(spark, "top-rated")
     _check(jobs.top_rated_movies_job(spark, table_path(tables_dir, "movie_lines"),
                                      table_path(tables_dir, "rating_lines"),
@@ -262,6 +313,7 @@ def run_top_rated_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_movie_average_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One average per movie id found in either input."""
     return movies.movie_average_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
@@ -276,32 +328,39 @@ def run_top_rated_from_saved_averages(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_top_rated_keep_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` rows with the greatest average; ties ordered by movie id."""
     averages = movies.movie_average_ratings(_movies(spark, tables_dir),
                                             _ratings(spark, tables_dir))
     return movies.top_rated_keep_ties(averages)
 
 
 def run_top_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre, the ``k`` greatest distinct averages of catalogue movies."""
     return movies.top_rated_per_genre(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def run_genre_average_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average and count per genre, each rating counted once per genre of its movie."""
     return movies.genre_average_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def run_unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue movies without any valid rating."""
     return movies.unrated_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def run_orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie id absent from the catalogue: its ratings and distinct users."""
     return movies.orphan_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def run_ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid rating with the current title and genres of its movie."""
     return movies.ratings_with_titles(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
 def run_ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and mean rating by the release year at the end of the title."""
     return movies.ratings_by_release_year(_movies(spark, tables_dir), _ratings(spark, tables_dir))
 
 
@@ -314,14 +373,17 @@ def run_parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quarantine_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie lines that give no movie: too few fields or an unclosed quote."""
     return movies.quarantine_movie_lines(_movies(spark, tables_dir))
 
 
 def run_duplicate_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie ids on two or more catalogue lines, with the winning title."""
     return movies.duplicate_movie_ids(_movies(spark, tables_dir))
 
 
 def run_shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles held by two or more current movie ids, with the ids sorted."""
     return movies.shared_titles(_movies(spark, tables_dir))
 
 
@@ -344,14 +406,18 @@ def run_quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_rating_lines_without_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line except headers (text before the first comma is ``userId``)."""
     return ratings.rating_lines_without_headers(_ratings(spark, tables_dir))
 
 
 def run_rating_file_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: valid, header and rejected line counts and the valid time range."""
     return ratings.rating_file_timeline(_ratings(spark, tables_dir))
 
 
 def run_late_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid lines whose time is before the greatest time of an earlier valid line in
+    the same file."""
     return ratings.late_rating_lines(_ratings(spark, tables_dir))
 
 
@@ -369,39 +435,48 @@ def run_latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_movie_average_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average per movie over each user's current rating only."""
     return ratings.movie_average_current_ratings(_ratings(spark, tables_dir))
 
 
 def run_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rated movie: count, distinct users, mean, range and time span."""
     return ratings.movie_rating_stats(_ratings(spark, tables_dir))
 
 
 def run_user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: count, distinct movies, mean rating and time span."""
     return ratings.user_activity_summary(_ratings(spark, tables_dir))
 
 
 def run_ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, raters and mean rating per UTC calendar month of the rating time."""
     return ratings.ratings_per_month(_ratings(spark, tables_dir))
 
 
 def run_rating_distribution_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and rating value: count and share of the movie's ratings."""
     return ratings.rating_distribution_per_movie(_ratings(spark, tables_dir))
 
 
 def run_approx_distinct_users_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie: estimated distinct users and exact rating count."""
     return ratings.approx_distinct_users_per_movie(_ratings(spark, tables_dir))
 
 
 def run_approx_median_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie: approximate median rating and exact rating count."""
     return ratings.approx_median_rating_per_movie(_ratings(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ files
 
 def run_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per source file of the given line tables: lines and bytes."""
     return files.file_inventory({n: _t(spark, tables_dir, n) for n in LINE_TABLES})
 
 
 def run_whole_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per file: its lines in offset order, each ending in LF."""
     return files.whole_file_contents({n: _t(spark, tables_dir, n)
                                       for n in ("movie_lines", "department_lines")})
