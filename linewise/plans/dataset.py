@@ -309,7 +309,7 @@ def run_top_rated_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     _check(jobs.top_rated_movies_job(spark, table_path(tables_dir, "movie_lines"),
                                      table_path(tables_dir, "rating_lines"),
                                      base + "/averages", base + "/top", base + "/rejected"))
-    return jobs.read_top_output(spark, base + "/top").orderBy(F.col("avg_rating").desc())
+    return jobs.read_top_output(spark, base + "/top").coalesce(1).sortWithinPartitions(F.col("avg_rating").desc())
 
 
 def run_movie_average_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ def run_top_rated_from_saved_averages(spark: SparkSession, tables_dir: str) -> D
                                             _ratings(spark, tables_dir))
     write_tsv(averages, ["title", "avg_rating"], base + "/averages")
     _check(jobs.top_rated_from_saved_averages(spark, base + "/averages", base + "/top"))
-    return jobs.read_top_output(spark, base + "/top").orderBy(F.col("avg_rating").desc())
+    return jobs.read_top_output(spark, base + "/top").coalesce(1).sortWithinPartitions(F.col("avg_rating").desc())
 
 
 def run_top_rated_keep_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
