@@ -115,3 +115,11 @@ def test_incremental_merge_publishes_once(spark, small, out_dir):
     assert (again.status, again.counters["published"]) == (0, 0)
     totals = jobs.read_count_output(spark, out_dir + "/v2")
     assert totals.count() == totals.select("word").distinct().count() > 0
+
+
+def test_command_line_exit_status(spark, small, out_dir, capsys):
+    from linewise.__main__ import main
+    args = ["word-count", table_path(small, "corpus_lines"), out_dir + "/cli"]
+    assert main(args) == 0
+    assert "with_special_character" in capsys.readouterr().out
+    assert main(args) == 1
