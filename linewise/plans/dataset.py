@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linewise.plans import counts, employees, files, jobs, movies, ratings, words
 from linewise.session import fresh_dir
 from linewise.sources.lines import LINE_TABLES, load_table, table_path
-from linewise.sources.sinks import part_index, read_tsv, write_tsv
+from linewise.sources.sinks import read_clustered, read_tsv, write_tsv
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -275,9 +275,7 @@ def run_department_clustered_export(spark: SparkSession, tables_dir: str) -> Dat
     out = fresh_dir(spark, "department-export") + "/out"
     _check(jobs.department_clustered_export(spark, table_path(tables_dir, "employee_lines"),
                                             table_path(tables_dir, "department_lines"), out))
-    written = read_tsv(spark, out, [*_JOIN_OUT, "dept_no"])
-    return written.select(part_index(written).alias("part"), "emp_no", "first_name",
-                          "gender", "dept_name", "dept_no")
+    return read_clustered(spark, out, [*_JOIN_OUT, "dept_no"])
 
 
 def run_delimited_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,10 +74,11 @@ def test_secondary_sort_output_is_sorted_inside_each_file(spark, small, out_dir)
                                               table_path(small, "department_lines"),
                                               out_dir + "/out")
     assert result.status == 0
-    for name in os.listdir(out_dir + "/out"):
-        if not name.startswith("part-"):
-            continue
-        with open(os.path.join(out_dir, "out", name), "rb") as fh:
+    files = [os.path.join(d, f) for d, _, names in os.walk(out_dir + "/out")
+             for f in names if f.startswith("part-")]
+    assert len(files) == 8
+    for path in files:
+        with open(path, "rb") as fh:
             keys = [tuple(line.split(b"\t")[i] for i in (4, 0)) for line in fh.read().splitlines()]
         assert keys == sorted(keys)
 
