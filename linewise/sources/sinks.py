@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import join_tab
+from linewise.session import reliable_checkpoint
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -51,8 +52,10 @@ def write_clustered(df: DataFrame, key: str, order: Sequence[str], cols: Sequenc
     ``n``. With many keys, rows are hash-partitioned on the key into ``n``
     part files directly, which fills all of them.
     """
-    keys = df.select(key).distinct()
-    if keys.limit(DEAL_KEYS_UP_TO + 1).count() <= DEAL_KEYS_UP_TO:
+    # The distinct keys, at most one more than the bound, are written once;
+    # the count and the slot table both read that small checkpoint.
+    keys = reliable_checkpoint(df.select(key).distinct().limit(DEAL_KEYS_UP_TO + 1))
+    if keys.count() <= DEAL_KEYS_UP_TO:
         slots = keys.select(key, F.pmod(F.row_number().over(Window.orderBy(key)) - 1,
                                         F.lit(n)).alias(SLOT))
         placed = (df.join(F.broadcast(slots), key).repartition(n, SLOT)
