@@ -13,6 +13,7 @@ import sys
 
 from linewise.plans import jobs
 from linewise.session import build_session
+from linewise.sources.lines import set_input_format
 
 # Job name -> (function, positional argument names).
 JOBS = {
@@ -34,6 +35,8 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m linewise", description=__doc__)
+    parser.add_argument("--format", default="auto", choices=["auto", "parquet", "text"],
+                        help="how to read inputs: by the .parquet suffix, or always one kind")
     sub = parser.add_subparsers(dest="job", required=True)
     for name, (fn, args) in JOBS.items():
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
@@ -41,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument(arg)
     parsed = parser.parse_args(argv)
     fn, args = JOBS[parsed.job]
+    set_input_format(parsed.format)
     spark = build_session(f"linewise {parsed.job}")
     result = fn(spark, *[getattr(parsed, a) for a in args])
     if result.counters:

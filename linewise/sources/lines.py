@@ -40,13 +40,32 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_line_table(spark, table_path(tables_dir, name))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Line table from a Parquet line table or from a folder of text files."""
-    if path.rstrip("/").endswith(".parquet"):
+# Input format of every job's line inputs: ``auto`` reads paths ending in
+# ``.parquet`` as line tables and anything else as text files.
+INPUT_FORMAT = {"value": "auto"}
+
+
+def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Line table from a Parquet line table or from a folder of text files.
+
+    ``fmt`` is ``parquet``, ``text`` or ``auto`` (by the ``.parquet`` suffix);
+    by default the process-wide choice set with :func:`set_input_format`.
+    """
+    fmt = fmt or INPUT_FORMAT["value"]
+    if fmt == "parquet" or (fmt == "auto" and path.rstrip("/").endswith(".parquet")):
         return read_line_table(spark, path)
+    if fmt not in ("auto", "text"):
+        raise ValueError(f"unknown input format {fmt!r}")
     return read_text_lines(spark, path)
 
 
+def set_input_format(fmt: str) -> None:
+    """Choose how jobs read their line inputs: ``auto``, ``parquet`` or ``text``."""
+    if fmt not in ("auto", "parquet", "text"):
+        raise ValueError(f"unknown input format {fmt!r}")
+    INPUT_FORMAT["value"] = fmt
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of plain text files with their file name and exact byte offset.
 

@@ -124,3 +124,16 @@ def test_command_line_exit_status(spark, small, out_dir, capsys):
     assert main(args) == 0
     assert "with_special_character" in capsys.readouterr().out
     assert main(args) == 1
+
+
+def test_text_inputs_give_the_same_counts(spark, small, out_dir):
+    from linewise.sources.lines import read_lines
+    from linewise.sources.sinks import write_tsv
+    lines = spark.read.parquet(table_path(small, "count_lines"))
+    write_tsv(lines, ["line"], out_dir + "/text")
+    assert jobs.merge_counts_job(spark, out_dir + "/text", out_dir + "/a").status == 0
+    assert jobs.merge_counts_job(spark, table_path(small, "count_lines"), out_dir + "/b").status == 0
+    a = jobs.read_merged_counts(spark, out_dir + "/a")
+    b = jobs.read_merged_counts(spark, out_dir + "/b")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert read_lines(spark, out_dir + "/text", "text").count() == lines.count()
