@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts at runtime, skewed shuffle joins are split, and times are
-# read and printed in UTC.
+# partition counts at runtime, skewed shuffle joins are split, times are read
+# and printed in UTC, and Spark removes checkpoint files once the checkpointed
+# data is no longer referenced.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
