@@ -1,8 +1,9 @@
 """Command line: ``python -m linewise <job> <input paths...> <output paths...>``.
 
 Inputs are Parquet line tables (``*.parquet``) or folders of text files.
-Exits with status 0 on success and 1 on failure; counters, when a job has
-any, are printed as one JSON line.
+``--conf KEY=VALUE`` passes Spark settings for the run. Exits with status 0
+on success and 1 on failure; counters, when a job has any, are printed as one
+JSON line.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m linewise", description=__doc__)
     parser.add_argument("--format", default="auto", choices=["auto", "parquet", "text"],
                         help="how to read inputs: by the .parquet suffix, or always one kind")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="a Spark setting for this run; may be repeated")
     sub = parser.add_subparsers(dest="job", required=True)
     for name, (fn, args) in JOBS.items():
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
@@ -45,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parsed = parser.parse_args(argv)
     fn, args = JOBS[parsed.job]
     set_input_format(parsed.format)
-    spark = build_session(f"linewise {parsed.job}")
+    conf = dict(item.split("=", 1) for item in parsed.conf)
+    spark = build_session(f"linewise {parsed.job}", conf=conf)
     result = fn(spark, *[getattr(parsed, a) for a in args])
     if result.counters:
         print(json.dumps(result.counters))

@@ -120,8 +120,11 @@ def test_incremental_merge_publishes_once(spark, small, out_dir):
 
 def test_command_line_exit_status(spark, small, out_dir, capsys):
     from linewise.__main__ import main
-    args = ["word-count", table_path(small, "corpus_lines"), out_dir + "/cli"]
+    args = ["--conf", "spark.sql.shuffle.partitions=5", "word-count",
+            table_path(small, "corpus_lines"), out_dir + "/cli"]
     assert main(args) == 0
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert "with_special_character" in capsys.readouterr().out
     assert main(args) == 1
 
