@@ -7,6 +7,8 @@ split such groups:
 * :func:`sequence_within_groups` numbers rows with a range sort that cuts a
   large group across tasks, then adds each task's offset from a small table
   of per-task counts.
+* :func:`previous_in_group` joins each row to its predecessor by sequence
+  number, keyed on (group, number).
 * :func:`first_in_group` finds each group's first row with an aggregate
   (partially computed in every task) and joins it back.
 * :func:`prior_max_in_file` computes "greatest earlier value in the same
@@ -52,6 +54,22 @@ def sequence_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[
             .drop("_task", "_row", "_first", "_offset"))
 
 
+def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                      values: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Attach the values of the previous row of the same group (in ``order``,
+    which must be unique); NULL for a group's first row.
+
+    Rows are numbered with :func:`sequence_within_groups`, then each row is
+    joined to the row numbered one lower in its group. The join is keyed on
+    (group, number), so even a hot group is spread over all tasks.
+    """
+    group = list(group)
+    numbered = sequence_within_groups(df, group, order, seq_alias="_seq")
+    previous = numbered.select(*group, (F.col("_seq") + 1).alias("_seq"),
+                               *[F.col(v).alias(prefix + v) for v in values])
+    return numbered.join(previous, [*group, "_seq"], "left").drop("_seq")
+
+
 def first_in_group(df: DataFrame, group: str, order: Sequence[str],
                    values: Sequence[str], prefix: str = "first_") -> DataFrame:
     """Attach the values of each group's first row (in ``order``) to every row.

@@ -10,14 +10,15 @@ department.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import DATE_PATTERN, first_field, render_pair
 from linewise.operators.aggregates import file_order
 from linewise.operators.joins import lookup_join
 from linewise.operators.sets import union_tagged
-from linewise.operators.windows import first_in_group, sequence_within_groups
+from linewise.operators.windows import (first_in_group, previous_in_group,
+                                        sequence_within_groups)
 from linewise.sources import records as rec
 
 NOT_FOUND = "Not Found"
@@ -139,15 +140,15 @@ def tagged_employee_department_union(employee_lines: DataFrame,
 def employee_department_history(employee_lines: DataFrame) -> DataFrame:
     """Per emp_no, the departments its lines name in file order, repeats collapsed.
 
-    A window over each employee's lines marks where the department changes;
-    only those change points are collected into the list.
+    Each line is joined to the previous line of the same employee (by
+    sequence number, so one employee with very many lines is still spread
+    over tasks); only lines where the department changes are collected.
     """
     emp = rec.employee_records(employee_lines).select(
         "emp_no", "dept_no", "file_name", "byte_offset")
-    prev = F.lag("dept_no").over(Window.partitionBy("emp_no").orderBy("file_name",
-                                                                       "byte_offset"))
-    changes = emp.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("dept_no")))
+    with_prev = previous_in_group(emp, ["emp_no"], ["file_name", "byte_offset"], ["dept_no"])
+    changes = with_prev.where(F.col("prev_dept_no").isNull()
+                              | (F.col("prev_dept_no") != F.col("dept_no")))
     hist = changes.groupBy("emp_no").agg(
         F.array_sort(F.collect_list(F.struct("file_name", "byte_offset", "dept_no")))
         .alias("_h"))

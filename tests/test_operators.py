@@ -81,3 +81,12 @@ def test_broadcast_check_bounds_bytes_too(spark):
     wide = spark.createDataFrame([("k", "x" * 5000)] * 10, "key string, name string")
     assert fits_broadcast(wide, 100, 1_000_000)
     assert not fits_broadcast(wide, 100, 10_000)
+
+
+def test_previous_in_group_matches_lag(spark):
+    from linewise.operators.windows import previous_in_group
+    df = _skewed(spark, 900)
+    got = {r.id: r.prev_val for r in previous_in_group(df, ["key"], ["val", "id"], ["val"]).collect()}
+    w = Window.partitionBy("key").orderBy("val", "id")
+    want = {r.id: r.p for r in df.withColumn("p", F.lag("val").over(w)).collect()}
+    assert got == want
