@@ -63,18 +63,21 @@ def _write_rejects(rejects: DataFrame, path: str | None) -> None:
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Count lower-cased tokens; write ``word<TAB>count`` lines.
 
-    The two token-class counters are observed on the token stream during the
-    same pass that writes the counts, and returned in ``counters``.
+    The two token-class counters are computed from the written counts (one
+    row per word), so they are exact even when failed tasks or stages ran
+    again.
     """
     def body():
-        obs = Observation("token_classes")
-        toks = word_plans.words(read_lines(spark, input_path))
-        special = F.col("word").rlike(SPECIAL_CHAR_PATTERN)
-        observed = toks.observe(obs, F.count_if(special).alias("with_special_character"),
-                                F.count_if(~special).alias("without_special_character"))
-        counts = observed.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        counts = word_plans.word_counts(read_lines(spark, input_path))
         write_tsv(counts, ["word", "count"], output_path)
-        return {k: int(v or 0) for k, v in obs.get.items()}
+        written = read_count_output(spark, output_path)
+        special = F.col("word").rlike(SPECIAL_CHAR_PATTERN)
+        row = written.agg(
+            F.coalesce(F.sum(F.when(special, F.col("count"))), F.lit(0))
+            .alias("with_special_character"),
+            F.coalesce(F.sum(F.when(~special, F.col("count"))), F.lit(0))
+            .alias("without_special_character")).first()
+        return {k: int(v) for k, v in row.asDict().items()}
     return _run(spark, [output_path], body)
 
 
@@ -333,22 +336,22 @@ def merge_counts_job(spark: SparkSession, counts_path: str, output_path: str,
                      rejected_path: str | None = None) -> JobResult:
     """Merge partial word counts into ``word<TAB>total<TAB>lines`` lines.
 
-    Lines without a whole-number count are skipped; their number is observed
-    during the write and returned as the ``skipped`` counter, and the lines
-    themselves go to ``rejected_path``.
+    Lines without a whole-number count are skipped and go to
+    ``rejected_path``. Counters (``merged`` and ``skipped`` lines) are
+    computed from what was written, so task retries cannot inflate them.
     """
     def body():
         lines = read_lines(spark, counts_path)
-        obs = Observation("count_lines")
-        records = rec.count_records(lines).observe(
-            obs, F.count_if(F.col("valid")).alias("merged"),
-            F.count_if(~F.col("valid")).alias("skipped"))
-        merged = (records.where("valid").groupBy("word")
+        merged = (rec.count_records(lines).where("valid").groupBy("word")
                   .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("lines")))
         write_tsv(merged, ["word", "total", "lines"], output_path)
-        counters = {k: int(v or 0) for k, v in obs.get.items()}
-        _write_rejects(rec.count_rejects(lines), rejected_path)
-        return counters
+        merged_lines = read_merged_counts(spark, output_path).agg(F.sum("lines")).first()[0]
+        if rejected_path:
+            _write_rejects(rec.count_rejects(lines), rejected_path)
+            skipped = read_text_output(spark, rejected_path).count()
+        else:
+            skipped = rec.count_rejects(lines).count()
+        return {"merged": int(merged_lines or 0), "skipped": int(skipped)}
     return _run(spark, [output_path, rejected_path], body)
 
 
