@@ -94,3 +94,12 @@ def test_pairs_order_as_text_and_render(spark):
     rows = df.select(pair(F.col("a"), F.col("b")).alias("p"),
                      render_pair(F.col("a"), F.col("b")).alias("text")).orderBy("p").collect()
     assert [r.text for r in rows] == ["D5, 1", "d5, 10", "d5, 9"]
+
+
+def test_cluster_settings_scale_with_cores():
+    from linewise.session import cluster_conf
+    conf = cluster_conf(4000)
+    assert conf["spark.sql.shuffle.partitions"] == "12000"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert conf["spark.sql.files.maxPartitionBytes"] == conf[
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
