@@ -66,15 +66,21 @@ def set_input_format(fmt: str) -> None:
     INPUT_FORMAT["value"] = fmt
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def _text_reader(spark: SparkSession, recursive: bool):
+    reader = spark.read.option("lineSep", "\n")
+    return reader.option("recursiveFileLookup", "true") if recursive else reader
+
+
+def read_text_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Lines of plain text files with their file name and exact byte offset.
 
     Files are read in splits, in parallel. A line's offset is the sum of the
     lengths (plus LF) of all earlier lines of its file: a running sum inside
     its split plus the total of the file's earlier splits, taken from a small
-    table with one row per split. Lines are assumed to end in LF.
+    table with one row per split. Lines are assumed to end in LF. With
+    ``recursive``, files in plain subfolders are read too.
     """
-    raw = (spark.read.option("lineSep", "\n").text(path)
+    raw = (_text_reader(spark, recursive).text(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_row"),
@@ -93,10 +99,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
                     .alias("byte_offset"), "line"))
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """One row per line of the text files under ``path`` (column ``line``).
 
     LF, CR and CRLF all end a line. Splits of large files are read in
-    parallel; use :func:`read_text_lines` when byte offsets are needed.
+    parallel; use :func:`read_text_lines` when byte offsets are needed. With
+    ``recursive``, files in plain subfolders are read too.
     """
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    return reader.text(path).select(F.col("value").alias("line"))

@@ -65,3 +65,13 @@ def test_prior_max_equals_running_window(spark, values, chunk):
     want = {(r.file_name, r.byte_offset): r.m
             for r in df.withColumn("m", F.max("ts").over(w)).collect()}
     assert got == want
+
+
+def test_recursive_reads_plain_subfolders(spark):
+    from linewise.sources.lines import scan_text_lines
+    table = line_table(spark, {"a.txt": ["one", "two"]})
+    folder = tempfile.mkdtemp(prefix="linewise-text-") + "/files"
+    write_tsv(table, ["line"], folder + "/nested/a")
+    assert scan_text_lines(spark, folder).count() == 0
+    assert scan_text_lines(spark, folder, recursive=True).count() == 2
+    assert read_text_lines(spark, folder, recursive=True).count() == 2
