@@ -17,8 +17,8 @@ from linewise.operators.ranking import top_k_distinct
 from linewise.plans.jobs import split_rating_lines
 from linewise.plans.movies import TOP_K
 from linewise.sources import records as rec
-from linewise.streaming.landing import (read_landing, read_latest_snapshot, run_until_caught_up,
-                                        snapshot_writer)
+from linewise.streaming.landing import (change_writer, read_landing, read_latest_values,
+                                        run_until_caught_up, snapshot_writer)
 
 
 def _start(df: DataFrame, state_dir: str, name: str, mode: str, batch_fn=None,
@@ -35,20 +35,22 @@ def _start(df: DataFrame, state_dir: str, name: str, mode: str, batch_fn=None,
 
 def word_count_stream(spark: SparkSession, landing_dir: str, state_dir: str, output_dir: str,
                       files_per_batch: int = 1) -> None:
-    """Running word counts; after each batch the full table is published.
+    """Running word counts, updated after each batch.
 
-    Counts live in Spark's state store keyed by word, so each batch only
-    updates the words it saw; the published snapshot is the complete table.
+    Counts live in Spark's state store keyed by word. Each batch publishes
+    only the words whose totals it changed, with their new totals, so the
+    work per batch follows the batch, not the vocabulary.
     """
     lines = read_landing(spark, landing_dir, files_per_batch)
     counts = (lines.select(F.explode(lower_tokens(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    run_until_caught_up(_start(counts, state_dir, "word_count", "complete",
-                               snapshot_writer(output_dir, lambda b: b)))
+    run_until_caught_up(_start(counts, state_dir, "word_count", "update",
+                               change_writer(output_dir)))
 
 
 def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_latest_snapshot(spark, output_dir).select("word", "count")
+    """Current running word counts published by :func:`word_count_stream`."""
+    return read_latest_values(spark, output_dir, ["word"]).select("word", "count")
 
 
 # ---------------------------------------------------------------- ratings
@@ -72,8 +74,8 @@ def movie_averages_stream(spark: SparkSession, movie_lines: DataFrame, landing_d
                           files_per_batch: int = 1) -> None:
     """Per-movie rating count and average with the catalogue title, updated per batch.
 
-    Sums and counts are kept as streaming state; each batch joins the
-    current totals with the static catalogue and publishes a snapshot.
+    Sums and counts are kept as streaming state; each batch joins the movies
+    whose totals it changed with the static catalogue and publishes them.
     Rejected lines are appended to ``quarantine_dir`` by a second query.
     """
     movies = rec.current_movies(movie_lines).select("movie_id", "title")
@@ -84,11 +86,17 @@ def movie_averages_stream(spark: SparkSession, movie_lines: DataFrame, landing_d
                         (F.col("total") / F.col("ratings")).alias("avg_rating")))
 
     sums = _rating_sums(spark, landing_dir, files_per_batch)
-    run_until_caught_up(_start(sums, state_dir, "movie_sums", "complete",
-                               snapshot_writer(output_dir, build)))
+    run_until_caught_up(_start(sums, state_dir, "movie_sums", "update",
+                               change_writer(output_dir, build)))
     _quarantine(spark, landing_dir, state_dir, quarantine_dir, files_per_batch)
 
 
+def read_movie_averages(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current per-movie averages published by :func:`movie_averages_stream`."""
+    return read_latest_values(spark, output_dir, ["movie_id"]).select(
+        "movie_id", "title", "ratings", "avg_rating")
+
+
 def top_rated_stream(spark: SparkSession, movie_lines: DataFrame, landing_dir: str,
                      state_dir: str, output_dir: str, k: int = TOP_K,
                      files_per_batch: int = 1) -> None:

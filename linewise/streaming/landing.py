@@ -6,11 +6,13 @@ reads a fixed number of new files per micro-batch; Spark's checkpoint records
 which files were consumed, so a restarted stream resumes where it stopped and
 never reads a file twice.
 
-Results that change with every batch are published as snapshots: batch ``n``
-writes its result into a fresh staging folder and renames it to
-``<output>/version=n``. A batch that runs again after a restart finds its
-version already published (with the same rows) and leaves it, so readers that
-take the greatest version always see one complete result.
+Results are published per batch: batch ``n`` writes into a fresh staging
+folder and renames it to its final name. A batch that runs again after a
+restart finds its folder already published (with the same rows) and leaves
+it. Keyed results are published as changes (``<output>/batch=n`` holds the
+keys updated by batch ``n``; readers take each key's latest value), so a batch
+writes only what it changed. Small results such as a top list are published
+whole (``<output>/version=n``; readers take the greatest version).
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linewise.operators.aggregates import last_by_key
 from linewise.session import path_exists, publish_folder, staging_dir
 
 LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
@@ -34,11 +37,10 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
             .select("file_name", "byte_offset", "line"))
 
 
-def snapshot_writer(output_dir: str,
-                    build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function publishing ``build(batch)`` as version ``batch_id``."""
+def _publisher(output_dir: str, part: str,
+               build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        final = f"{output_dir.rstrip('/')}/version={batch_id}"
+        final = f"{output_dir.rstrip('/')}/{part}={batch_id}"
         spark = batch.sparkSession
         if path_exists(spark, final):
             return
@@ -48,6 +50,26 @@ def snapshot_writer(output_dir: str,
     return write
 
 
+def snapshot_writer(output_dir: str,
+                    build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function publishing ``build(batch)`` whole as version ``batch_id``."""
+    return _publisher(output_dir, "version", build)
+
+
+def change_writer(output_dir: str, build: Callable[[DataFrame], DataFrame] = lambda b: b
+                  ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function publishing the rows a batch changed as ``batch=n``."""
+    return _publisher(output_dir, "batch", build)
+
+
+def read_latest_values(spark: SparkSession, output_dir: str, keys: list[str]) -> DataFrame:
+    """The current value of every key published by :func:`change_writer`: its
+    row from the latest batch that changed it."""
+    changes = spark.read.parquet(output_dir)
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    return last_by_key(changes, keys, F.col("batch"), values)
+
+
 def read_latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     """The most recent complete snapshot published under ``output_dir``.
 

@@ -32,6 +32,10 @@ def test_word_count_stream_resumes_without_double_counting(spark):
     want = {r.word: r["count"]
             for r in words.word_counts(first.unionByName(second)).collect()}
     assert got == want == {"dog": 2, "cat": 3, "owl": 1}
+    changes = spark.read.parquet(base + "/out")
+    last = changes.agg(F.max("batch")).first()[0]
+    assert [(r.word, r["count"]) for r in changes.where(F.col("batch") == last).collect()] == \
+        [("cat", 3)]
 
 
 def test_rating_split_stream_puts_each_line_in_one_side(spark):
