@@ -85,3 +85,16 @@ def test_plan_shapes(spark, tables):
     assert "WindowGroupLimit" in plan
     scan = _plan(words.word_counts(corpus))
     assert "ReadSchema: struct<line:string>" in scan or "line:string" in scan
+
+
+def test_lookups_broadcast_and_counts_combine_before_the_shuffle(spark, tables):
+    from linewise.plans import employees
+    emp, dept = load_table(spark, tables, "employee_lines"), load_table(spark, tables,
+                                                                          "department_lines")
+    assert "BroadcastHashJoin" in _plan(employees.map_side_join(emp, dept))
+    m, r = load_table(spark, tables, "movie_lines"), load_table(spark, tables, "rating_lines")
+    assert "BroadcastHashJoin" in _plan(movies.ratings_with_titles(m, r))
+    counted = words.word_counts(load_table(spark, tables, "corpus_lines"))
+    physical = _plan(counted)
+    assert "partial_count" in physical
+    assert physical.index("partial_count") > physical.index("Exchange")
