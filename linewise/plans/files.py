@@ -37,18 +37,25 @@ def whole_file_contents(tables: dict[str, DataFrame]) -> DataFrame:
                         "content")
 
 
-def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def scan_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Read text files whole: one row per file with its path, length and text."""
-    return (spark.read.text(path, wholetext=True)
+    return (spark.read.text(list(paths), wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.octet_length("value").cast("bigint").alias("length"),
                     F.col("value").alias("content")))
 
 
-def scan_file_inventory(spark: SparkSession, path: str) -> DataFrame:
-    """Data files under ``path`` as a table: path, length, modification time.
+def scan_file_inventory(spark: SparkSession, *paths: str) -> DataFrame:
+    """Data files under ``paths`` as a table: path, length, modification time.
 
     File contents are never read; the binary-file source lists them.
     """
-    return (spark.read.format("binaryFile").load(path)
+    return (spark.read.format("binaryFile").load(list(paths))
             .select("path", "length", "modificationTime"))
+
+
+def lines_per_file(spark: SparkSession, *paths: str) -> DataFrame:
+    """Number of lines in each text file under ``paths``, read in parallel splits."""
+    return (spark.read.text(list(paths))
+            .groupBy(F.col("_metadata.file_path").alias("file_name"))
+            .agg(F.count(F.lit(1)).alias("lines")))

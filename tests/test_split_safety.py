@@ -75,3 +75,20 @@ def test_recursive_reads_plain_subfolders(spark):
     assert scan_text_lines(spark, folder).count() == 0
     assert scan_text_lines(spark, folder, recursive=True).count() == 2
     assert read_text_lines(spark, folder, recursive=True).count() == 2
+
+
+def test_file_views_over_several_folders(spark):
+    from linewise.plans.files import lines_per_file, scan_file_inventory, scan_whole_files
+    base = tempfile.mkdtemp(prefix="linewise-text-")
+    a = line_table(spark, {"a": ["one", "two", ""]})
+    b = line_table(spark, {"b": ["héllo"]})
+    write_tsv(a.coalesce(1), ["line"], base + "/a")
+    write_tsv(b.coalesce(1), ["line"], base + "/b")
+    counts = sorted(r.lines for r in lines_per_file(spark, base + "/a", base + "/b").collect())
+    assert counts == [1, 3]
+    lengths = sorted(r.length for r in scan_file_inventory(spark, base + "/a", base + "/b")
+                     .collect())
+    assert lengths == [7, 9]
+    contents = sorted(r.content for r in scan_whole_files(spark, base + "/a", base + "/b")
+                      .collect())
+    assert contents == ["héllo\n", "one\ntwo\n\n"]
