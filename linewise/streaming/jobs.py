@@ -17,8 +17,8 @@ from linewise.operators.ranking import top_k_distinct
 from linewise.plans.jobs import split_rating_lines
 from linewise.plans.movies import TOP_K
 from linewise.sources import records as rec
-from linewise.streaming.landing import (change_writer, read_landing, read_latest_values,
-                                        run_until_caught_up, snapshot_writer)
+from linewise.streaming.landing import (change_writer, read_landing, read_latest_snapshot,
+                                        read_latest_values, run_until_caught_up, snapshot_writer)
 
 
 def _start(df: DataFrame, state_dir: str, name: str, mode: str, batch_fn=None,
@@ -119,6 +119,12 @@ def top_rated_stream(spark: SparkSession, movie_lines: DataFrame, landing_dir: s
                                snapshot_writer(output_dir, build)))
 
 
+def read_top_rated(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest top list published by :func:`top_rated_stream`, best first."""
+    return (read_latest_snapshot(spark, output_dir).select("avg_rating", "title")
+            .coalesce(1).sortWithinPartitions(F.col("avg_rating").desc()))
+
+
 def rating_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                              output_dir: str, files_per_batch: int = 1) -> None:
     """Split arriving rating lines into typed valid rows and rejected lines.
@@ -136,6 +142,14 @@ def rating_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: s
     run_until_caught_up(query)
 
 
+def read_rating_split(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line written by :func:`rating_quarantine_stream` with ``status``:
+    ``valid`` or the rejection reason."""
+    return spark.read.parquet(output_dir).select(
+        "file_name", "byte_offset", F.coalesce("reason", F.lit("valid")).alias("status"),
+        "user_id", "movie_id", "rating", "rated_at")
+
+
 def hourly_ratings_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                           output_dir: str, lateness: str = "2 hours",
                           files_per_batch: int = 1) -> None:
