@@ -452,6 +452,12 @@ def run_ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.ratings_per_month(_ratings(spark, tables_dir))
 
 
+def run_user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: rating sessions (a gap over 30 minutes starts one), the longest
+    session and ratings per session."""
+    return ratings.user_rating_sessions(_ratings(spark, tables_dir))
+
+
 def run_rating_distribution_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie and rating value: count and share of the movie's ratings."""
     return ratings.rating_distribution_per_movie(_ratings(spark, tables_dir))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import first_field
-from linewise.operators.windows import prior_max_in_file
+from linewise.operators.windows import (previous_in_group, prior_max_in_file,
+                                        sequence_within_groups)
 from linewise.sources import records as rec
 
 
@@ -117,6 +118,40 @@ def rating_distribution_per_movie(rating_lines: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("ratings") / F.sum("ratings").over(per_movie))
 
 
+# A gap longer than this between a user's consecutive ratings starts a new session.
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def user_rating_sessions(rating_lines: DataFrame,
+                         gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user: rating sessions, the longest session and ratings per session.
+
+    A user's valid ratings are taken in time order (ties in file order); a
+    rating more than ``gap_seconds`` after the previous one starts a new
+    session. No step runs a whole user in one task: each rating is numbered
+    and joined to its predecessor, and each session start is joined to the
+    next start by the same means, which gives session lengths.
+    """
+    order = ["rated_at", "file_name", "byte_offset"]
+    valid = rec.valid_ratings(rating_lines).select("user_id", *order)
+    numbered = sequence_within_groups(valid, ["user_id"], order, seq_alias="seq")
+    with_prev = previous_in_group(numbered, ["user_id"], order, ["rated_at"])
+    starts = with_prev.where(
+        F.col("prev_rated_at").isNull()
+        | ((F.unix_seconds("rated_at") - F.unix_seconds("prev_rated_at")) > gap_seconds))
+    starts = starts.select("user_id", "seq", (-F.col("seq")).alias("_desc"))
+    with_next = previous_in_group(starts, ["user_id"], ["_desc"], ["seq"], prefix="next_")
+    totals = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
+    sessions = (with_next.join(totals, "user_id")
+                .select("user_id", "ratings",
+                        (F.coalesce("next_seq", F.col("ratings") + 1) - F.col("seq"))
+                        .alias("length")))
+    return (sessions.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.max("length").alias("longest_session"),
+                 (F.first("ratings") / F.count(F.lit(1))).alias("ratings_per_session"),
+                 F.first("ratings").alias("ratings")))
+
+
 # Per-movie sketches are built in two levels: per (movie, user bucket), then
 # merged per movie. A hot movie's partial sketches are thus merged by several
 # tasks (one per bucket) before one task merges at most this many.

@@ -156,3 +156,13 @@ def test_missing_lines_read_as_empty_lines(spark):
     assert rec.employee_rejects(r).count() == 2
     assert [x.reason for x in rec.count_rejects(r).collect()] == ["no_tab", "no_tab"]
     assert rec.movie_rejects(r).where("byte_offset = 0").first().reason == "too_few_fields"
+
+
+def test_user_rating_sessions(spark):
+    # Invented times: user 1 rates at 0s, 600s, 4000s (a 3400 s gap) and 4100 s;
+    # user 2 rates twice in the same second.
+    r = line_table(spark, {"a.csv": ["1,5,3.0,0", "1,6,3.0,600", "1,7,3.0,4000"],
+                           "b.csv": ["1,8,3.0,4100", "2,5,1.0,50", "2,6,1.0,50"]})
+    got = {x.user_id: (x.sessions, x.longest_session, x.ratings_per_session, x.ratings)
+           for x in ratings.user_rating_sessions(r).collect()}
+    assert got == {"1": (2, 2, 2.0, 4), "2": (1, 2, 2.0, 2)}
