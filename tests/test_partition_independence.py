@@ -17,7 +17,8 @@ from locations import data_root
 QUERIES = [ds.run_top_rated_movies_job, ds.run_top_counts_per_file, ds.run_top_words,
            ds.run_employee_sequence_by_department, ds.run_first_in_department_carried,
            ds.run_late_rating_lines, ds.run_latest_rating_per_user_movie,
-           ds.run_reduce_side_join_job, ds.run_top_rated_per_genre]
+           ds.run_reduce_side_join_job, ds.run_top_rated_per_genre,
+           ds.run_user_rating_sessions, ds.run_employee_department_history]
 
 
 @pytest.mark.parametrize("run", QUERIES, ids=[q.__name__ for q in QUERIES])
