@@ -48,10 +48,15 @@ def sequence_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (ranged.join(runs.drop("_n"), [*group, "_task"])
+    runs = runs.select(*[F.col(g).alias("_g_" + g) for g in group],
+                       F.col("_task").alias("_g_task"), "_first", "_offset")
+    # Null-safe keys: rows whose group is NULL form a group of their own.
+    on = [ranged[g].eqNullSafe(runs["_g_" + g]) for g in group]
+    on.append(ranged["_task"] == runs["_g_task"])
+    return (ranged.join(runs, on)
             .withColumn(seq_alias, (F.col("_row") - F.col("_first") + F.col("_offset") + 1)
                         .cast("bigint"))
-            .drop("_task", "_row", "_first", "_offset"))
+            .drop("_task", "_row", "_first", "_offset", "_g_task", *["_g_" + g for g in group]))
 
 
 def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
@@ -65,9 +70,13 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     group = list(group)
     numbered = sequence_within_groups(df, group, order, seq_alias="_seq")
-    previous = numbered.select(*group, (F.col("_seq") + 1).alias("_seq"),
+    previous = numbered.select(*[F.col(g).alias("_p_" + g) for g in group],
+                               (F.col("_seq") + 1).alias("_p_seq"),
                                *[F.col(v).alias(prefix + v) for v in values])
-    return numbered.join(previous, [*group, "_seq"], "left").drop("_seq")
+    on = [numbered[g].eqNullSafe(previous["_p_" + g]) for g in group]
+    on.append(numbered["_seq"] == previous["_p_seq"])
+    return (numbered.join(previous, on, "left")
+            .drop("_seq", "_p_seq", *["_p_" + g for g in group]))
 
 
 def first_in_group(df: DataFrame, group: str, order: Sequence[str],
@@ -76,7 +85,8 @@ def first_in_group(df: DataFrame, group: str, order: Sequence[str],
 
     Adds ``prefix + v`` for each value and ``_is_first``. The first rows come
     from a ``min_by`` aggregate, one row per group, joined back through a
-    lookup join that broadcasts it when small and salts hot groups otherwise.
+    lookup join that broadcasts it when small and splits hot groups otherwise.
+    Rows whose group is NULL are left out.
     """
     key = F.struct(*[F.col(c) for c in order])
     firsts = df.groupBy(group).agg(

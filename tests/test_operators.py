@@ -90,3 +90,14 @@ def test_previous_in_group_matches_lag(spark):
     w = Window.partitionBy("key").orderBy("val", "id")
     want = {r.id: r.p for r in df.withColumn("p", F.lag("val").over(w)).collect()}
     assert got == want
+
+
+def test_sequence_keeps_rows_whose_group_is_null(spark):
+    from linewise.operators.windows import previous_in_group
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5), ("a", 3)], "g string, v int")
+    got = sorted((r.g or "", r.v, r.seq) for r in
+                 sequence_within_groups(df, ["g"], ["v"], partitions=3).collect())
+    assert got == [("", 1, 1), ("", 2, 2), ("a", 3, 1), ("a", 5, 2)]
+    prev = sorted((r.g or "", r.v, r.prev_v) for r in
+                  previous_in_group(df, ["g"], ["v"], ["v"]).collect())
+    assert prev == [("", 1, None), ("", 2, 1), ("a", 3, None), ("a", 5, 3)]
