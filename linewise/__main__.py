@@ -31,6 +31,7 @@ JOBS = {
                            ["employees", "departments", "output"]),
     "top-rated": (jobs.top_rated_movies_job, ["movies", "ratings", "averages", "top", "rejected"]),
     "top-rated-from-averages": (jobs.top_rated_from_saved_averages, ["averages", "top"]),
+    "apply-ratings": (jobs.apply_ratings_job, ["lines", "table", "new_table"]),
 }
 
 
@@ -44,13 +45,15 @@ def main(argv: list[str] | None = None) -> int:
     for name, (fn, args) in JOBS.items():
         p = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
         for arg in args:
-            p.add_argument(arg)
+            p.add_argument(arg, help="'-' for none" if arg == "table" else None)
     parsed = parser.parse_args(argv)
     fn, args = JOBS[parsed.job]
     set_input_format(parsed.format)
     conf = dict(item.split("=", 1) for item in parsed.conf)
     spark = build_session(f"linewise {parsed.job}", conf=conf)
-    result = fn(spark, *[getattr(parsed, a) for a in args])
+    values = [getattr(parsed, a) for a in args]
+    values = [None if a == "table" and v == "-" else v for a, v in zip(args, values)]
+    result = fn(spark, *values)
     if result.counters:
         print(json.dumps(result.counters))
     if result.error:

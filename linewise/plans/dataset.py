@@ -420,16 +420,13 @@ def run_late_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the current ratings as a table keyed by (user_id, movie_id) and return it.
-
-    The table is a function of the set of lines, so applying the same lines
-    again rewrites the same table.
-    """
-    out = fresh_dir(spark, "ratings-current")
-    current = ratings.latest_rating_per_user_movie(_ratings(spark, tables_dir))
-    (current.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-     .write.parquet(out))
-    return spark.read.parquet(out)
+    """Apply all rating lines to an empty current-ratings table, apply the same
+    lines again, and return the second version (unchanged by the repeat)."""
+    base = fresh_dir(spark, "ratings-current")
+    lines = table_path(tables_dir, "rating_lines")
+    _check(jobs.apply_ratings_job(spark, lines, None, base + "/v1"))
+    _check(jobs.apply_ratings_job(spark, lines, base + "/v1", base + "/v2"))
+    return jobs.read_current_ratings(spark, base + "/v2")
 
 
 def run_movie_average_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.fields import cut_first, cut_last, to_double
 from linewise.functions.text import SPECIAL_CHAR_PATTERN
+from linewise.operators.joins import lookup_join
 from linewise.operators.ranking import sort_by_count, top_k_distinct
 from linewise.plans import counts as counts_plans
 from linewise.plans import employees as emp_plans
@@ -363,3 +364,58 @@ def read_merged_counts(spark: SparkSession, path: str) -> DataFrame:
         F.array_join(F.slice(parts, F.lit(1), n - 2), "\t").alias("word"),
         F.element_at(parts, -2).cast("bigint").alias("total"),
         F.element_at(parts, -1).cast("bigint").alias("lines"))
+
+
+# ------------------------------------------------------- current ratings
+
+_RATING_ORDER = ("rated_at", "file_name", "byte_offset")
+
+
+def apply_ratings_job(spark: SparkSession, lines_path: str, table_path: str | None,
+                      new_table_path: str) -> JobResult:
+    """Apply rating lines to a current-ratings table, writing the new version.
+
+    A table folder holds ``current/`` (one row per user and movie: the rating
+    with the greatest time, ties by the later line, and ``versions``, the
+    number of lines applied for the pair) and ``applied/`` (per source file,
+    the greatest byte offset applied). Lines at or below their file's mark
+    were applied before and are skipped, so applying the same lines again
+    changes nothing. ``table_path`` None starts from an empty table. The
+    previous version is only read.
+    """
+    def body():
+        valid = rec.valid_ratings(read_lines(spark, lines_path))
+        if table_path:
+            marks = spark.read.parquet(table_path + "/applied")
+            fresh = (lookup_join(valid, marks, "file_name", how="left")
+                     .where(F.col("max_offset").isNull()
+                            | (F.col("byte_offset") > F.col("max_offset")))
+                     .drop("max_offset"))
+            current = spark.read.parquet(table_path + "/current")
+        else:
+            marks, fresh, current = None, valid, None
+        order = F.struct(*[F.col(c) for c in _RATING_ORDER])
+        candidates = (fresh.groupBy("user_id", "movie_id")
+                      .agg(F.max_by(F.struct("rating", *_RATING_ORDER), order).alias("_c"),
+                           F.count(F.lit(1)).alias("versions"))
+                      .select("user_id", "movie_id", "_c.*", "versions"))
+        if current is not None:
+            candidates = candidates.unionByName(current)
+        merged = (candidates.groupBy("user_id", "movie_id")
+                  .agg(F.max_by(F.struct("rating", *_RATING_ORDER), order).alias("_c"),
+                       F.sum("versions").alias("versions"))
+                  .select("user_id", "movie_id", "_c.*", "versions"))
+        new_marks = fresh.groupBy("file_name").agg(F.max("byte_offset").alias("max_offset"))
+        if marks is not None:
+            new_marks = (new_marks.unionByName(marks).groupBy("file_name")
+                         .agg(F.max("max_offset").alias("max_offset")))
+        (merged.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
+         .write.mode("errorifexists").parquet(new_table_path + "/current"))
+        new_marks.write.mode("errorifexists").parquet(new_table_path + "/applied")
+    return _run(spark, [new_table_path], body)
+
+
+def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current ratings of a table written by :func:`apply_ratings_job`."""
+    return spark.read.parquet(table_path + "/current").select(
+        "user_id", "movie_id", "rating", "rated_at", "versions")

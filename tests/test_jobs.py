@@ -140,3 +140,34 @@ def test_text_inputs_give_the_same_counts(spark, small, out_dir):
     b = jobs.read_merged_counts(spark, out_dir + "/b")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert read_lines(spark, out_dir + "/text", "text").count() == lines.count()
+
+
+def test_applying_ratings_in_batches_equals_applying_them_once(spark, out_dir):
+    from lines import line_table
+    from linewise.plans import ratings as rating_plans
+    # Invented rating files: a re-rating, a repeated line and a late line.
+    a = line_table(spark, {"r/a.csv": ["userId,movieId,rating,timestamp", "1,5,3.0,100",
+                                       "1,5,4.0,300", "2,5,2.0,50"]})
+    b = line_table(spark, {"r/b.csv": ["1,5,5.0,200", "2,5,2.0,50", "3,6,1.0,10"]})
+    for name, df in (("a", a), ("b", b), ("all", a.unionByName(b))):
+        df.write.parquet(f"{out_dir}/{name}.parquet")
+    j = jobs.apply_ratings_job
+    assert j(spark, out_dir + "/a.parquet", None, out_dir + "/t1").status == 0
+    assert j(spark, out_dir + "/b.parquet", out_dir + "/t1", out_dir + "/t2").status == 0
+    assert j(spark, out_dir + "/all.parquet", out_dir + "/t2", out_dir + "/t3").status == 0
+    assert j(spark, out_dir + "/all.parquet", None, out_dir + "/once").status == 0
+    rows = lambda p: sorted(tuple(r) for r in jobs.read_current_ratings(spark, p).collect())
+    assert rows(out_dir + "/t2") == rows(out_dir + "/t3") == rows(out_dir + "/once")
+    want = sorted(tuple(r) for r in rating_plans.latest_rating_per_user_movie(
+        a.unionByName(b)).collect())
+    assert rows(out_dir + "/once") == want
+
+
+def test_command_line_applies_ratings_from_nothing(spark, small, out_dir):
+    from linewise.__main__ import main
+    lines = table_path(small, "rating_lines")
+    assert main(["apply-ratings", lines, "-", out_dir + "/t1"]) == 0
+    assert main(["apply-ratings", lines, out_dir + "/t1", out_dir + "/t2"]) == 0
+    first = jobs.read_current_ratings(spark, out_dir + "/t1")
+    second = jobs.read_current_ratings(spark, out_dir + "/t2")
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
