@@ -455,6 +455,11 @@ def run_user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.user_rating_sessions(_ratings(spark, tables_dir))
 
 
+def run_movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie and UTC calendar year of the rating time: count and mean rating."""
+    return ratings.movie_rating_trend(_ratings(spark, tables_dir))
+
+
 def run_rating_distribution_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per movie and rating value: count and share of the movie's ratings."""
     return ratings.rating_distribution_per_movie(_ratings(spark, tables_dir))

@@ -110,6 +110,13 @@ def ratings_per_month(rating_lines: DataFrame) -> DataFrame:
                  F.avg("rating").alias("avg_rating")))
 
 
+def movie_rating_trend(rating_lines: DataFrame) -> DataFrame:
+    """Per movie and UTC calendar year of the rating time: count and mean rating."""
+    return (rec.valid_ratings(rating_lines)
+            .groupBy("movie_id", F.year(utc_date(F.col("rated_at"))).alias("year"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")))
+
+
 def rating_distribution_per_movie(rating_lines: DataFrame) -> DataFrame:
     """Per movie and rating value: count and share of the movie's ratings."""
     counts = (rec.scored_ratings(rating_lines).groupBy("movie_id", "rating")

@@ -166,3 +166,12 @@ def test_user_rating_sessions(spark):
     got = {x.user_id: (x.sessions, x.longest_session, x.ratings_per_session, x.ratings)
            for x in ratings.user_rating_sessions(r).collect()}
     assert got == {"1": (2, 2, 2.0, 4), "2": (1, 2, 2.0, 2)}
+
+
+def test_movie_rating_trend_uses_utc_years(spark):
+    # Invented times around a new year in UTC: 1999-12-31T23:59:59Z and 2000-01-01T00:00:00Z.
+    r = line_table(spark, {"a.csv": ["1,5,2.0,946684799", "2,5,4.0,946684800",
+                                     "3,5,5.0,946684801"]})
+    got = {(x.movie_id, x.year): (x.ratings, x.avg_rating)
+           for x in ratings.movie_rating_trend(r).collect()}
+    assert got == {("5", 1999): (1, 2.0), ("5", 2000): (2, 4.5)}
