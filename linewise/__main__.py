@@ -36,6 +36,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and return its exit status."""
     parser = argparse.ArgumentParser(prog="python -m linewise", description=__doc__)
     parser.add_argument("--format", default="auto", choices=["auto", "parquet", "text"],
                         help="how to read inputs: by the .parquet suffix, or always one kind")

@@ -71,10 +71,12 @@ def is_decimal(text: Column) -> Column:
 
 
 def to_long(text: Column) -> Column:
+    """The text, blanks trimmed, as a 64-bit integer; NULL when it is not one."""
     return F.trim(text).try_cast("bigint")
 
 
 def to_double(text: Column) -> Column:
+    """The text, blanks trimmed, as a double; NULL when it is not a number."""
     return F.trim(text).try_cast("double")
 
 

@@ -95,6 +95,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
 
 
 def skew_split_enabled(big: DataFrame) -> bool:
+    """True when adaptive execution will split skewed shuffle-join partitions."""
     conf = big.sparkSession.conf
     return (conf.get("spark.sql.adaptive.enabled", "true") == "true"
             and conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")

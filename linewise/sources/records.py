@@ -199,6 +199,7 @@ def movie_records(lines: DataFrame) -> DataFrame:
 
 
 def movie_rejects(lines: DataFrame) -> DataFrame:
+    """Movie lines that give no movie, with the reason and their position."""
     return (movie_records(lines).where(F.col("kind") == "rejected")
             .select(*POSITION, "line", "reason"))
 
