@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm import decontamination, exact_dedup, preference_quality, url_rules
+from linewise.llm import (
+    decontamination,
+    exact_dedup,
+    fuzzy_lines,
+    mixing,
+    preference_quality,
+    shingle_join,
+    surrogates,
+    url_rules,
+    warc,
+)
+from linewise.operators.windows import sequence_within_groups
+from linewise.session import fresh_dir, reliable_checkpoint
 
 # Host, beginning of the path, action.
 URL_RULES = [
@@ -18,6 +30,8 @@ URL_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
+# Ties surrogates to this library's sample runs. Callers of the operator pass a secret.
+SURROGATE_KEY = b"sample runs"
 # Remainder of crc32(id) by 4 that marks the held-out documents.
 HELD_OUT = 2
 
@@ -68,3 +82,55 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "leaked.n_words", "leaked.n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("leaked.n_hit") > 0).alias("contaminated"))
+
+
+def source_weights(documents: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, 1, 2, ... for the sources by code point, NULL last.
+
+    A source's position is the number of sources before it. Sources are numbered
+    by a range sort, so their number is not limited.
+    """
+    sources = (documents.select(F.coalesce("source", F.lit("")).alias("name"),
+                                F.col("source").isNull().cast("int").alias("missing")).distinct()
+               .withColumn("all", F.lit(0)))
+    numbered = sequence_within_groups(sources, ["all"], ["missing", "name"])
+    return numbered.select(F.when(F.col("missing") == 0, F.col("name")).alias("source"),
+                           ((F.col("seq") - 1) % 3 + 1).alias("weight"))
+
+
+def word_count(text: str = "text"):
+    """Number of words between ASCII white space; 0 for NULL."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its source's target and the words the mixture takes of it."""
+    sizes = reliable_checkpoint(_table(spark, sf_dir, "documents").select(
+        "doc_id", "source", word_count().alias("size")))
+    plan = mixing.plan_mix(sizes, source_weights(sizes))
+    return plan.select("doc_id", "source", "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its number of shingles and its group of near copies."""
+    return shingle_join.group_similar(_table(spark, sf_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the shared folder and read them back."""
+    folder = fresh_dir(spark, "archive")
+    warc.write_archive(_table(spark, sf_dir, "pages"), folder)
+    return warc.read_archive(spark, folder)
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that near-equal lines elsewhere make redundant."""
+    return fuzzy_lines.repeated_lines(_table(spark, sf_dir, "documents"))
+
+
+def replace_document_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data."""
+    replaced = surrogates.replace_personal_data(
+        _table(spark, sf_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+    return replaced.select("doc_id", "entities", "text")
