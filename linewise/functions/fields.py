@@ -13,22 +13,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: optional sign, ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A count: optional minus sign, ASCII digits (no plus sign).
-COUNT_PATTERN = r"^-?[0-9]+$"
+COUNT_PATTERN = r"^-?[0-9]+\z"
 # A decimal number: digits with an optional fraction, or a bare fraction, with
 # an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A calendar date written YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# One CSV field per match: at the line start or after a comma, either a
-# complete quoted field followed by a comma or the line end, or any run of
-# non-comma characters. Possessive quantifiers keep long titles from
-# backtracking.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
-# A well-formed quoted field.
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+# One CSV field per match in a line that a comma was put before: after a comma,
+# either a complete quoted field followed by a comma or the line end, or any run
+# of non-comma characters. Possessive quantifiers keep long titles from
+# backtracking and from using up the stack.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A field whose opening quote is closed, and one that is quoted as a whole.
+CLOSED_QUOTE_PATTERN = r'^"(?:[^"]++|"")*+"'
+QUOTED_FIELD_PATTERN = CLOSED_QUOTE_PATTERN + r"\z"
+# Seconds since 1970 of the years 1 to 9999, which timestamps can hold everywhere.
+TIMESTAMP_SECONDS = (-62135596800, 253402300799)
 
 
 def text_or_empty(line: Column) -> Column:
@@ -81,8 +84,10 @@ def to_double(text: Column) -> Column:
 
 
 def epoch_seconds_to_timestamp(text: Column) -> Column:
-    """Epoch seconds written as text to a UTC timestamp."""
-    return F.timestamp_seconds(to_long(text))
+    """Epoch seconds written as text to a UTC timestamp; NULL outside the years
+    1 to 9999."""
+    seconds = to_long(text)
+    return F.when(seconds.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(seconds))
 
 
 def cut_first(line: Column, sep: str = "\t") -> tuple[Column, Column]:
@@ -92,21 +97,21 @@ def cut_first(line: Column, sep: str = "\t") -> tuple[Column, Column]:
 
 
 def cut_last(line: Column, sep: str = "\t") -> tuple[Column, Column]:
-    """(text before the last ``sep``, text after it)."""
-    head = F.regexp_extract(line, r"^(.*)" + sep + r"[^" + sep + r"]*$", 1)
+    """(text before the last ``sep``, text after it); '' before when absent."""
     tail = F.substring_index(line, sep, -1)
-    return head, tail
+    return line.substr(F.lit(1), F.length(line) - F.length(tail) - len(sep)), tail
 
 
 def csv_fields(line: Column) -> Column:
     """Raw CSV fields of a line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def has_unclosed_quote(raw_fields: Column) -> Column:
-    """True when a field opens a quote that is never properly closed."""
+    """True when a field opens a quote that is never closed. A field with text
+    after its closing quote is closed, and read as written."""
     return F.exists(raw_fields,
-                    lambda x: x.startswith('"') & ~x.rlike(QUOTED_FIELD_PATTERN))
+                    lambda x: x.startswith('"') & ~x.rlike(CLOSED_QUOTE_PATTERN))
 
 
 def unquote(raw: Column) -> Column:

@@ -68,15 +68,20 @@ def previous_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     joined to the row numbered one lower in its group. The join is keyed on
     (group, number), so even a hot group is spread over all tasks.
     """
-    group = list(group)
     numbered = sequence_within_groups(df, group, order, seq_alias="_seq")
-    previous = numbered.select(*[F.col(g).alias("_p_" + g) for g in group],
-                               (F.col("_seq") + 1).alias("_p_seq"),
-                               *[F.col(v).alias(prefix + v) for v in values])
-    on = [numbered[g].eqNullSafe(previous["_p_" + g]) for g in group]
-    on.append(numbered["_seq"] == previous["_p_seq"])
-    return (numbered.join(previous, on, "left")
-            .drop("_seq", "_p_seq", *["_p_" + g for g in group]))
+    return neighbour_in_group(numbered, group, values, -1, prefix, "_seq").drop("_seq")
+
+
+def neighbour_in_group(numbered: DataFrame, group: Sequence[str], values: Sequence[str],
+                       distance: int, prefix: str, seq: str = "seq") -> DataFrame:
+    """Attach the values of the row ``distance`` places on (negative: back) in the
+    same group of rows numbered by :func:`sequence_within_groups`."""
+    other = numbered.select(*[F.col(g).alias("_p_" + g) for g in group],
+                            (F.col(seq) - distance).alias("_p_seq"),
+                            *[F.col(v).alias(prefix + v) for v in values])
+    on = [numbered[g].eqNullSafe(other["_p_" + g]) for g in group]
+    on.append(numbered[seq] == other["_p_seq"])
+    return numbered.join(other, on, "left").drop("_p_seq", *["_p_" + g for g in group])
 
 
 def first_in_group(df: DataFrame, group: str, order: Sequence[str],

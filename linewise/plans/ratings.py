@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.fields import first_field
-from linewise.operators.windows import (previous_in_group, prior_max_in_file,
+from linewise.functions.fields import epoch_seconds_to_timestamp, first_field
+from linewise.operators.windows import (neighbour_in_group, prior_max_in_file,
                                         sequence_within_groups)
 from linewise.sources import records as rec
 
@@ -24,7 +24,7 @@ def utc_date(ts):
 
 def parse_rating_lines(rating_lines: DataFrame) -> DataFrame:
     """Typed rows of the valid rating lines, with their file position."""
-    return rec.valid_ratings(rating_lines)
+    return rec.valid_ratings(rating_lines).drop("rated_seconds")
 
 
 def quarantine_rating_lines(rating_lines: DataFrame) -> DataFrame:
@@ -53,18 +53,17 @@ def late_rating_lines(rating_lines: DataFrame) -> DataFrame:
     """Valid lines whose time is before the greatest time of an earlier valid
     line in the same file."""
     valid = (rec.valid_ratings(rating_lines)
-             .select("file_name", "byte_offset", "rated_at",
-                     F.unix_seconds("rated_at").alias("ts")))
+             .select("file_name", "byte_offset", "rated_at", F.col("rated_seconds").alias("ts")))
     seen = prior_max_in_file(valid, "ts", alias="seen_ts")
     return (seen.where(F.col("ts") < F.col("seen_ts"))
             .select("file_name", "byte_offset", "rated_at",
-                    F.timestamp_seconds("seen_ts").alias("seen_max"),
+                    epoch_seconds_to_timestamp(F.col("seen_ts").cast("string")).alias("seen_max"),
                     (F.col("seen_ts") - F.col("ts")).alias("lag_seconds")))
 
 
 def latest_rating_per_user_movie(rating_lines: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: greatest time, then last line."""
-    order = F.struct("rated_at", "file_name", "byte_offset")
+    order = F.struct("rated_seconds", "file_name", "byte_offset")
     return (rec.valid_ratings(rating_lines).groupBy("user_id", "movie_id")
             .agg(F.max_by(F.struct("rating", "rated_at"), order).alias("_cur"),
                  F.count(F.lit(1)).alias("versions"))
@@ -139,16 +138,17 @@ def user_rating_sessions(rating_lines: DataFrame,
     and joined to its predecessor, and each session start is joined to the
     next start by the same means, which gives session lengths.
     """
-    order = ["rated_at", "file_name", "byte_offset"]
+    order = ["rated_seconds", "file_name", "byte_offset"]
     valid = rec.valid_ratings(rating_lines).select("user_id", *order)
-    numbered = sequence_within_groups(valid, ["user_id"], order, seq_alias="seq")
-    with_prev = previous_in_group(numbered, ["user_id"], order, ["rated_at"])
+    numbered = sequence_within_groups(valid, ["user_id"], order)
+    with_prev = neighbour_in_group(numbered, ["user_id"], ["rated_seconds"], -1, "prev_")
     starts = with_prev.where(
-        F.col("prev_rated_at").isNull()
-        | ((F.unix_seconds("rated_at") - F.unix_seconds("prev_rated_at")) > gap_seconds))
-    starts = starts.select("user_id", "seq", (-F.col("seq")).alias("_desc"))
-    with_next = previous_in_group(starts, ["user_id"], ["_desc"], ["seq"], prefix="next_")
-    totals = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"))
+        F.col("prev_rated_seconds").isNull()
+        | ((F.col("rated_seconds") - F.col("prev_rated_seconds")) > gap_seconds))
+    starts = sequence_within_groups(starts.select("user_id", "seq"), ["user_id"], ["seq"],
+                                    seq_alias="session")
+    with_next = neighbour_in_group(starts, ["user_id"], ["seq"], 1, "next_", "session")
+    totals = numbered.groupBy("user_id").agg(F.max("seq").alias("ratings"))
     sessions = (with_next.join(totals, "user_id")
                 .select("user_id", "ratings",
                         (F.coalesce("next_seq", F.col("ratings") + 1) - F.col("seq"))

@@ -83,8 +83,8 @@ def current_departments(lines: DataFrame) -> DataFrame:
 _BLANK_INT = r" *[+-]?[0-9]+ *"
 _BLANK_DEC = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 VALID_RATING_LINE = ("^" + _BLANK_INT + "," + _BLANK_INT + "," + _BLANK_DEC + ","
-                     + _BLANK_INT + "(,.*)?$")
-SCORED_RATING_LINE = "^[^,]*,[^,]*," + _BLANK_DEC + "(,.*)?$"
+                     + _BLANK_INT + r"(?:,|\z)")
+SCORED_RATING_LINE = "^[^,]*,[^,]*," + _BLANK_DEC + r"(?:,|\z)"
 
 
 def _rating_header(line: Column) -> Column:
@@ -94,7 +94,8 @@ def _rating_header(line: Column) -> Column:
 def _rating_fields(f: Column) -> list[Column]:
     return [fx.field(f, 1).alias("user_id"), fx.field(f, 2).alias("movie_id"),
             fx.to_double(fx.field(f, 3)).alias("rating"),
-            fx.epoch_seconds_to_timestamp(fx.field(f, 4)).alias("rated_at")]
+            fx.epoch_seconds_to_timestamp(fx.field(f, 4)).alias("rated_at"),
+            fx.to_long(fx.field(f, 4)).alias("rated_seconds")]
 
 
 def _is_valid_rating(line: Column) -> Column:
@@ -119,7 +120,7 @@ def rating_records(lines: DataFrame) -> DataFrame:
     Columns: position, ``line``, ``kind``, ``reason`` (first failing check:
     too_few_fields, bad_rating, bad_id, bad_timestamp), ``user_id``,
     ``movie_id`` (exact text), ``rating`` (double), ``rated_at`` (UTC
-    timestamp), and ``scored``: the looser rule of the average jobs (at
+    timestamp), ``rated_seconds``, and ``scored``: the looser rule of the average jobs (at
     least 3 fields and a numeric rating), which ignores ids and time.
     The detailed checks run only for lines that fail the whole-line shape.
     """
@@ -136,7 +137,11 @@ def rating_records(lines: DataFrame) -> DataFrame:
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
-    """Valid rating lines as typed rows (at least 4 fields, ids and time integers)."""
+    """Valid rating lines as typed rows (at least 4 fields, ids and time integers).
+
+    ``rated_seconds`` is the time as written; ``rated_at`` is NULL when that is
+    outside the years 1 to 9999.
+    """
     line = _text()
     return (lines.where(~_rating_header(line) & _is_valid_rating(line))
             .select(*POSITION, fx.split_fields(line).alias("_f"))

@@ -44,7 +44,8 @@ def test_tokens_match_python(spark):
 
 def test_quoted_csv_matches_python_csv(spark):
     rnd = random.Random(11)
-    pieces = ["Orchard", ", The", ' "Kiva" ', "(1997)", " ", "a,b", '""', "Ж", "x"]
+    pieces = ["Orchard", ", The", ' "Kiva" ', "(1997)", " ", "a,b", '""', "Ж", "x", "\u0085",
+              "\u2028", "\u2029"]
     records = []
     for i in range(1500):
         title = "".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 5)))
@@ -83,7 +84,7 @@ def _python_rating_kind(line: str) -> tuple[str, str | None]:
 def test_rating_validation_matches_python(spark):
     rnd = random.Random(5)
     parts = ["1", "02", " 3 ", "-4", "+5", "x", "", "3.5", " 4 ", "NA", ".5", "1e3", "4.",
-             "99999999999999999999", "userId", "1 2"]
+             "99999999999999999999", "userId", "1 2", "5\r", "\r", "6\u0085", "\u2028", "x\u2029"]
     lines = [",".join(rnd.choice(parts) for _ in range(rnd.randint(1, 6))) for _ in range(3000)]
     df = line_table(spark, {"r.csv": lines})
     got = [(r.kind, r.reason) for r in rec.rating_records(df).orderBy("byte_offset").collect()]
