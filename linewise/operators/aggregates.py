@@ -1,8 +1,9 @@
 """Grouped aggregates: sums, averages and "last row wins" collapses.
 
-All of them are hash aggregates with a partial (map-side) step, so a hot key
-is pre-aggregated inside each task before the shuffle and never lands in one
-task as raw rows.
+All of them have a partial (map-side) step, so a hot key is pre-aggregated
+inside each task before the shuffle and never lands in one task as raw rows.
+Sums and counts are hash aggregates; picking a row by text columns sorts each
+task's rows by key first.
 """
 
 from __future__ import annotations
@@ -40,6 +41,19 @@ def average_by_key(df: DataFrame, key: str | Sequence[str], value: str,
     return df.groupBy(*keys).agg(*aggs)
 
 
+def total_by_value(counts: DataFrame, key: str, value: str, n: str = "n",
+                   alias: str = "total") -> DataFrame:
+    """Number and sum of values per key, from a table of counts per (key, value).
+
+    Each value is multiplied by its count and the products are added in the order
+    of the values, so the sum is the same to the last bit however the rows were
+    spread over tasks. That matters wherever sums or means are compared exactly.
+    """
+    products = F.aggregate(F.array_sort(F.collect_list(F.struct(value, n))), F.lit(0.0),
+                           lambda total, x: total + x[value] * x[n])
+    return counts.groupBy(key).agg(F.sum(n).alias("n"), products.alias(alias))
+
+
 def last_by_key(df: DataFrame, keys: Sequence[str], order: Column | Sequence[str | Column],
                 values: Sequence[str], count_alias: str | None = None) -> DataFrame:
     """One row per key: the values of its row that is greatest in ``order``.

@@ -14,6 +14,8 @@ spread over several tasks by a salt and their lookup rows are copied to each.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,6 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_HOT_FRACTION = 0.02
 # Number of tasks a hot key's rows are spread over.
 DEFAULT_SALT_BUCKETS = 32
-# Most hot keys ever tracked; with the default share at most 50 can qualify.
-MAX_HOT_KEYS = 64
 
 
 def _approx_row_bytes(df: DataFrame):
@@ -59,15 +59,16 @@ def hot_keys(big: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION,
     bucket, so no single task merges every task's sketch. At most
     ``1 / fraction`` keys qualify, and only those reach the driver.
     """
+    most = math.ceil(1 / fraction)
     per_bucket = (big.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
                   .groupBy("_bucket")
                   .agg(F.count(F.lit(1)).alias("n"),
-                       F.expr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}, 10000)").alias("top")))
+                       F.expr(f"approx_top_k(`{key}`, {most}, {max(10_000, 20 * most)})").alias("top")))
     items = (per_bucket.withColumn("total", F.sum("n").over(Window.partitionBy()))
              .select("total", F.explode("top").alias("item")))
     hot = items.where(F.col("item.item").isNotNull()
                       & (F.col("item.count") >= F.col("total") * fraction))
-    return [row[0] for row in hot.select("item.item").limit(MAX_HOT_KEYS).collect()]
+    return [row[0] for row in hot.select("item.item").collect()]
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.text import lower_tokens
+from linewise.operators.aggregates import total_by_value
 from linewise.operators.ranking import top_k_distinct
 from linewise.plans.jobs import split_rating_lines
 from linewise.plans.movies import TOP_K
+from linewise.session import reliable_checkpoint
 from linewise.sources import records as rec
-from linewise.streaming.landing import (change_writer, read_landing, read_latest_snapshot,
-                                        read_latest_values, run_until_caught_up, snapshot_writer)
+from linewise.streaming.landing import (BATCH_BYTES, change_writer, fold_changes, read_landing,
+                                        read_latest_snapshot, read_latest_values,
+                                        run_until_caught_up, snapshot_writer)
 
 
 def _start(df: DataFrame, state_dir: str, name: str, mode: str, batch_fn=None,
@@ -34,18 +37,19 @@ def _start(df: DataFrame, state_dir: str, name: str, mode: str, batch_fn=None,
 # ------------------------------------------------------------- word count
 
 def word_count_stream(spark: SparkSession, landing_dir: str, state_dir: str, output_dir: str,
-                      files_per_batch: int = 1) -> None:
+                      batch_bytes: int = BATCH_BYTES) -> None:
     """Running word counts, updated after each batch.
 
     Counts live in Spark's state store keyed by word. Each batch publishes
     only the words whose totals it changed, with their new totals, so the
     work per batch follows the batch, not the vocabulary.
     """
-    lines = read_landing(spark, landing_dir, files_per_batch)
+    lines = read_landing(spark, landing_dir, batch_bytes)
     counts = (lines.select(F.explode(lower_tokens(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     run_until_caught_up(_start(counts, state_dir, "word_count", "update",
                                change_writer(output_dir)))
+    fold_changes(spark, output_dir, ["word"])
 
 
 def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -55,67 +59,68 @@ def read_word_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratings
 
-def _rating_sums(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    ratings = rec.scored_ratings(read_landing(spark, landing_dir, files_per_batch))
-    return (ratings.groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("total")))
+def _value_counts(spark: SparkSession, landing_dir: str, batch_bytes: int) -> DataFrame:
+    """Ratings per movie and rating value: unlike running sums, counts do not
+    depend on the order of arrival."""
+    ratings = rec.scored_ratings(read_landing(spark, landing_dir, batch_bytes))
+    return ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _quarantine(spark: SparkSession, landing_dir: str, state_dir: str, quarantine_dir: str,
-                files_per_batch: int) -> None:
+                batch_bytes: int) -> None:
     """Lines that are neither headers nor usable ratings, appended as they arrive."""
-    rejected = rec.scored_rejects(read_landing(spark, landing_dir, files_per_batch))
+    rejected = rec.scored_rejects(read_landing(spark, landing_dir, batch_bytes))
     run_until_caught_up(_start(rejected, state_dir, "quarantine", "append",
                                path=quarantine_dir))
 
 
-def movie_averages_stream(spark: SparkSession, movie_lines: DataFrame, landing_dir: str,
-                          state_dir: str, output_dir: str, quarantine_dir: str,
-                          files_per_batch: int = 1) -> None:
-    """Per-movie rating count and average with the catalogue title, updated per batch.
+def movie_averages_stream(spark: SparkSession, landing_dir: str, state_dir: str,
+                          output_dir: str, quarantine_dir: str,
+                          batch_bytes: int = BATCH_BYTES) -> None:
+    """Per-movie ratings, updated per batch.
 
-    Sums and counts are kept as streaming state; each batch joins the movies
-    whose totals it changed with the static catalogue and publishes them.
-    Rejected lines are appended to ``quarantine_dir`` by a second query.
+    Counts per movie and rating value are kept as streaming state; each batch
+    publishes those that it changed. :func:`read_movie_averages` turns them into
+    averages. Rejected lines are appended to ``quarantine_dir`` by a second query.
     """
-    movies = rec.current_movies(movie_lines).select("movie_id", "title")
-
-    def build(totals: DataFrame) -> DataFrame:
-        return (totals.join(movies, "movie_id", "left")
-                .select("movie_id", F.coalesce("title", F.lit("")).alias("title"), "ratings",
-                        (F.col("total") / F.col("ratings")).alias("avg_rating")))
-
-    sums = _rating_sums(spark, landing_dir, files_per_batch)
-    run_until_caught_up(_start(sums, state_dir, "movie_sums", "update",
-                               change_writer(output_dir, build)))
-    _quarantine(spark, landing_dir, state_dir, quarantine_dir, files_per_batch)
+    counts = _value_counts(spark, landing_dir, batch_bytes)
+    run_until_caught_up(_start(counts, state_dir, "movie_counts", "update",
+                               change_writer(output_dir)))
+    fold_changes(spark, output_dir, ["movie_id", "rating"])
+    _quarantine(spark, landing_dir, state_dir, quarantine_dir, batch_bytes)
 
 
-def read_movie_averages(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current per-movie averages published by :func:`movie_averages_stream`."""
-    return read_latest_values(spark, output_dir, ["movie_id"]).select(
-        "movie_id", "title", "ratings", "avg_rating")
+def read_movie_averages(spark: SparkSession, output_dir: str,
+                        movie_lines: DataFrame) -> DataFrame:
+    """Current count and average per movie of :func:`movie_averages_stream`, with
+    the catalogue title ('' when absent)."""
+    counts = read_latest_values(spark, output_dir, ["movie_id", "rating"])
+    titles = rec.current_movies(movie_lines).select("movie_id", "title")
+    return (total_by_value(counts, "movie_id", "rating").join(titles, "movie_id", "left")
+            .select("movie_id", F.coalesce("title", F.lit("")).alias("title"),
+                    F.col("n").alias("ratings"), (F.col("total") / F.col("n")).alias("avg_rating")))
 
 
 def top_rated_stream(spark: SparkSession, movie_lines: DataFrame, landing_dir: str,
                      state_dir: str, output_dir: str, k: int = TOP_K,
-                     files_per_batch: int = 1) -> None:
+                     batch_bytes: int = BATCH_BYTES) -> None:
     """The top-``k`` distinct-average list, rewritten whole after every batch.
 
     Movies in the catalogue without ratings count as 0.0 and ratings without
     a movie have title '', exactly as in the batch job.
     """
-    movies = rec.current_movies(movie_lines).select("movie_id", "title")
+    # Parsed once and written to the shared folder; every batch reads that.
+    movies = reliable_checkpoint(rec.current_movies(movie_lines).select("movie_id", "title"))
 
-    def build(totals: DataFrame) -> DataFrame:
-        averages = (movies.join(totals, "movie_id", "full")
+    def build(counts: DataFrame) -> DataFrame:
+        averages = (movies.join(total_by_value(counts, "movie_id", "rating"), "movie_id", "full")
                     .select("movie_id", F.coalesce("title", F.lit("")).alias("title"),
-                            F.coalesce(F.col("total") / F.col("ratings"), F.lit(0.0))
+                            F.coalesce(F.col("total") / F.col("n"), F.lit(0.0))
                             .alias("avg_rating")))
         return top_k_distinct(averages, "avg_rating", "title", "movie_id", k)
 
-    sums = _rating_sums(spark, landing_dir, files_per_batch)
-    run_until_caught_up(_start(sums, state_dir, "top_rated", "complete",
+    counts = _value_counts(spark, landing_dir, batch_bytes)
+    run_until_caught_up(_start(counts, state_dir, "top_rated", "complete",
                                snapshot_writer(output_dir, build)))
 
 
@@ -126,14 +131,14 @@ def read_top_rated(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def rating_quarantine_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                             output_dir: str, files_per_batch: int = 1) -> None:
+                             output_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Split arriving rating lines into typed valid rows and rejected lines.
 
     One query writes both sides into a file sink partitioned by ``kind``
     (``kind=valid`` and ``kind=rejected``); the sink's commit log makes every
     line land exactly once, across restarts. Header lines are dropped.
     """
-    records = rec.rating_records(read_landing(spark, landing_dir, files_per_batch))
+    records = rec.rating_records(read_landing(spark, landing_dir, batch_bytes))
     split = split_rating_lines(records)
     query = (split.writeStream.outputMode("append").format("parquet")
              .option("path", output_dir).partitionBy("kind")
@@ -152,14 +157,14 @@ def read_rating_split(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def hourly_ratings_stream(spark: SparkSession, landing_dir: str, state_dir: str,
                           output_dir: str, lateness: str = "2 hours",
-                          files_per_batch: int = 1) -> None:
+                          batch_bytes: int = BATCH_BYTES) -> None:
     """Valid ratings per event-time hour, each hour written once it closes.
 
     The watermark trails the greatest rating time seen by ``lateness``; an
     hour is final once the watermark passes its end, and lines arriving for
     a closed hour are dropped.
     """
-    valid = rec.valid_ratings(read_landing(spark, landing_dir, files_per_batch))
+    valid = rec.valid_ratings(read_landing(spark, landing_dir, batch_bytes))
     hourly = (valid.withWatermark("rated_at", lateness)
               .groupBy(F.window("rated_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))

@@ -68,3 +68,34 @@ def test_top_rated_stream_matches_batch(spark):
     want = [tuple(r) for r in movies.top_rated(
         movies.movie_average_ratings(catalogue, ratings)).collect()]
     assert got == want == [(5.0, "Two"), (4.5, "One"), (3.0, ""), (0.0, "Three")]
+
+
+def test_hours_close_two_hours_after_their_end(spark):
+    base = tempfile.mkdtemp(prefix="linewise-stream-")
+    # Invented ratings. The first file moves the clock to 5:00 and so closes the
+    # hours that end by 3:00; the second file brings one line for hour 0 too late.
+    waves = [{"a.csv": ["1,1,4.0,100", "1,2,2.0,18000"]},
+             {"b.csv": ["2,1,5.0,200", "2,2,3.0,15000", "2,3,1.0,18100", "2,3,1.0,30000"]}]
+    for wave in waves:
+        _land(line_table(spark, wave), base + "/landing")
+        jobs.hourly_ratings_stream(spark, base + "/landing", base + "/state", base + "/out")
+    found = spark.read.parquet(base + "/out").select(
+        (F.unix_seconds("hour_start") / 3600).cast("int").alias("hour"), "ratings", "avg_rating")
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 4.0), (4, 1, 3.0), (5, 2, 1.5)]
+
+
+def test_movie_averages_do_not_depend_on_arrival(spark):
+    base = tempfile.mkdtemp(prefix="linewise-stream-")
+    # Invented: three movies with the same ratings, arriving in different orders.
+    values = ["3.7", "0.1", "2.3", "4.9", "1.1", "0.7"]
+    waves = [{f"{w}.csv": [f"1,{m},{values[(i * (m + 1) + w * 3) % 6]},0" for m in (0, 4, 6)
+                           for i in range(6)] + ["broken"]} for w in range(2)]
+    for wave in waves:
+        _land(line_table(spark, wave), base + "/landing")
+        jobs.movie_averages_stream(spark, base + "/landing", base + "/state", base + "/out",
+                                   base + "/quarantine", batch_bytes=1)
+    catalogue = line_table(spark, {"m.csv": ["movieId,title,genres", "4,Four,War"]})
+    rows = jobs.read_movie_averages(spark, base + "/out", catalogue).collect()
+    assert {(r.movie_id, r.title, r.ratings) for r in rows} == {("0", "", 12), ("4", "Four", 12), ("6", "", 12)}
+    assert len({r.avg_rating for r in rows}) == 1
+    assert spark.read.parquet(base + "/quarantine").count() == 2
