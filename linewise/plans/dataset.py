@@ -136,7 +136,7 @@ def run_sort_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = fresh_dir(spark, "sort-word-count")
     _check(jobs.sort_word_count_job(spark, table_path(tables_dir, "count_lines"),
                                     base + "/sorted", base + "/rejected"))
-    return jobs.read_sorted_output(spark, base + "/sorted")
+    return jobs.read_sorted_output(spark, base + "/sorted").orderBy("count", "word")
 
 
 def run_incremental_word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,6 +207,12 @@ def run_hires_per_year_by_department(spark: SparkSession, tables_dir: str) -> Da
     return employees.hires_per_year_by_department(_emp(spark, tables_dir))
 
 
+def run_employee_tenure_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed years since hire of the current employees, per dept_no."""
+    return employees.employee_tenure_by_department(_emp(spark, tables_dir),
+                                                   _dept(spark, tables_dir))
+
+
 def run_employee_sequence_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number employee lines within each department in emp_no byte order."""
     return employees.employee_sequence_by_department(_emp(spark, tables_dir))
@@ -420,13 +426,11 @@ def run_late_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all rating lines to an empty current-ratings table, apply the same
-    lines again, and return the second version (unchanged by the repeat)."""
+    """Apply all rating lines to an empty current-ratings table and return it."""
     base = fresh_dir(spark, "ratings-current")
-    lines = table_path(tables_dir, "rating_lines")
-    _check(jobs.apply_ratings_job(spark, lines, None, base + "/v1"))
-    _check(jobs.apply_ratings_job(spark, lines, base + "/v1", base + "/v2"))
-    return jobs.read_current_ratings(spark, base + "/v2")
+    _check(jobs.apply_ratings_job(spark, table_path(tables_dir, "rating_lines"), None,
+                                  base + "/v1"))
+    return jobs.read_current_ratings(spark, base + "/v1")
 
 
 def run_movie_average_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,16 +87,39 @@ def department_headcount(employee_lines: DataFrame, department_lines: DataFrame)
                  F.sum("men").alias("men")))
 
 
+def _with_hire_date(employee_lines: DataFrame) -> DataFrame:
+    """Current employees whose hire date is an existing date written YYYY-MM-DD."""
+    return rec.current_employees(employee_lines).where(
+        F.col("hire_date").rlike(DATE_PATTERN)
+        & F.col("hire_date").try_cast("date").isNotNull())
+
+
 def hires_per_year_by_department(employee_lines: DataFrame) -> DataFrame:
     """Current employees per (dept_no, hire year); bad hire dates left out."""
-    cur = rec.current_employees(employee_lines)
-    dated = cur.where(F.col("hire_date").rlike(DATE_PATTERN)
-                      & F.col("hire_date").try_cast("date").isNotNull())
-    return (dated.groupBy("dept_no",
-                          F.substring("hire_date", 1, 4).cast("int").alias("hire_year"))
+    return (_with_hire_date(employee_lines)
+            .groupBy("dept_no", F.substring("hire_date", 1, 4).cast("int").alias("hire_year"))
             .agg(F.count(F.lit(1)).alias("hires")))
 
 
+def employee_tenure_by_department(employee_lines: DataFrame, department_lines: DataFrame,
+                                  as_of: str = "2025-01-01") -> DataFrame:
+    """Completed years since hire of the current employees, per dept_no.
+
+    A year is completed on its anniversary (1 March for those hired on 29
+    February, in years without that day). Employees without a valid hire date, or
+    hired after ``as_of``, are left out.
+    """
+    hired, day = F.col("hire_date").try_cast("date"), F.lit(as_of).cast("date")
+    not_yet = F.date_format(day, "MMdd") < F.date_format(hired, "MMdd")
+    years = F.year(day) - F.year(hired) - not_yet.cast("int")
+    per_dept = (_with_hire_date(employee_lines).where(hired <= day).groupBy("dept_no")
+                .agg(F.count(F.lit(1)).alias("employees"), F.avg(years).alias("avg_years"),
+                     F.min(years).alias("min_years"), F.max(years).alias("max_years")))
+    return (per_dept.join(rec.current_departments(department_lines), "dept_no", "left")
+            .select("dept_no", F.coalesce("dept_name", F.lit(NOT_FOUND)).alias("dept_name"),
+                    "employees", "avg_years", "min_years", "max_years"))
+
+
 def employee_sequence_by_department(employee_lines: DataFrame) -> DataFrame:
     """Number employee lines within each department in emp_no byte order."""
     emp = rec.employee_records(employee_lines).select(

@@ -131,15 +131,25 @@ def incremental_word_count_job(spark: SparkSession, totals_path: str, corpus_pat
     staging folder and published as ``output_path`` with one rename, so
     ``output_path`` is either absent or complete. A rerun after a stop
     publishes the same totals; a rerun after success finds them published
-    and reports ``published`` 0.
+    and reports ``published`` 0. The paths of the inputs are kept in the hidden
+    folder ``_inputs`` of the output: a folder made from other inputs, or by
+    another job, makes the job fail.
     """
+    inputs = [totals_path, corpus_path]
+
     def body():
         if path_exists(spark, output_path):
+            record = f"{output_path}/_inputs"
+            made_from = (sorted(r.value for r in read_text_output(spark, record).collect())
+                         if path_exists(spark, record) else None)
+            if made_from != sorted(inputs):
+                raise FileExistsError(f"{output_path} was made from other inputs: {made_from}")
             return {"published": 0}
         merged = counts_plans.incremental_word_count_merge(
             read_lines(spark, totals_path), read_lines(spark, corpus_path))
         staging = staging_dir(output_path)
         write_tsv(merged, ["word", "count"], staging)
+        spark.createDataFrame([(p,) for p in inputs], "value string").write.text(staging + "/_inputs")
         return {"published": int(publish_folder(spark, staging, output_path))}
     return _run(spark, [], body)
 
@@ -183,9 +193,10 @@ def secondary_sort_join_job(spark: SparkSession, employees_path: str,
     of ``files`` part files, sorted by dept_no then emp_no."""
     def body():
         emp = read_lines(spark, employees_path)
-        joined = emp_plans.secondary_sort_join(emp, read_lines(spark, departments_path))
-        write_clustered(joined, "dept_no", ["emp_no", "file_name", "byte_offset"], _EMP_OUT,
-                        files, output_path)
+        departments = read_lines(spark, departments_path)
+        write_clustered(emp_plans.secondary_sort_join(emp, departments), "dept_no",
+                        ["emp_no", "file_name", "byte_offset"], _EMP_OUT, files, output_path,
+                        keys=rec.current_departments(departments))
         _write_rejects(rec.employee_rejects(emp), rejected_path)
     return _run(spark, [output_path, rejected_path], body)
 
@@ -196,10 +207,11 @@ def department_clustered_export(spark: SparkSession, employees_path: str,
     """Joined employee rows, each department's rows together in one part file
     and sorted by emp_no; writes emp_no, first_name, gender, dept_name, dept_no."""
     def body():
-        joined = emp_plans.secondary_sort_join(read_lines(spark, employees_path),
-                                               read_lines(spark, departments_path))
+        departments = read_lines(spark, departments_path)
+        joined = emp_plans.secondary_sort_join(read_lines(spark, employees_path), departments)
         write_clustered(joined, "dept_no", ["emp_no", "file_name", "byte_offset"],
-                        [*_EMP_OUT, "dept_no"], files, output_path)
+                        [*_EMP_OUT, "dept_no"], files, output_path,
+                        keys=rec.current_departments(departments))
     return _run(spark, [output_path], body)
 
 
@@ -368,7 +380,7 @@ def read_merged_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------- current ratings
 
-_RATING_ORDER = ("rated_at", "file_name", "byte_offset")
+_RATING_ORDER = ("rated_seconds", "file_name", "byte_offset")
 
 
 def apply_ratings_job(spark: SparkSession, lines_path: str, table_path: str | None,
@@ -381,7 +393,8 @@ def apply_ratings_job(spark: SparkSession, lines_path: str, table_path: str | No
     the greatest byte offset applied). Lines at or below their file's mark
     were applied before and are skipped, so applying the same lines again
     changes nothing. ``table_path`` None starts from an empty table. The
-    previous version is only read.
+    previous version is only read, and the new one appears with one rename when
+    both of its parts are written.
     """
     def body():
         valid = rec.valid_ratings(read_lines(spark, lines_path))
@@ -396,22 +409,24 @@ def apply_ratings_job(spark: SparkSession, lines_path: str, table_path: str | No
             marks, fresh, current = None, valid, None
         order = F.struct(*[F.col(c) for c in _RATING_ORDER])
         candidates = (fresh.groupBy("user_id", "movie_id")
-                      .agg(F.max_by(F.struct("rating", *_RATING_ORDER), order).alias("_c"),
+                      .agg(F.max_by(F.struct("rating", "rated_at", *_RATING_ORDER), order).alias("_c"),
                            F.count(F.lit(1)).alias("versions"))
                       .select("user_id", "movie_id", "_c.*", "versions"))
         if current is not None:
             candidates = candidates.unionByName(current)
         merged = (candidates.groupBy("user_id", "movie_id")
-                  .agg(F.max_by(F.struct("rating", *_RATING_ORDER), order).alias("_c"),
+                  .agg(F.max_by(F.struct("rating", "rated_at", *_RATING_ORDER), order).alias("_c"),
                        F.sum("versions").alias("versions"))
                   .select("user_id", "movie_id", "_c.*", "versions"))
         new_marks = fresh.groupBy("file_name").agg(F.max("byte_offset").alias("max_offset"))
         if marks is not None:
             new_marks = (new_marks.unionByName(marks).groupBy("file_name")
                          .agg(F.max("max_offset").alias("max_offset")))
+        staging = staging_dir(new_table_path)
         (merged.repartition("user_id", "movie_id").sortWithinPartitions("user_id", "movie_id")
-         .write.mode("errorifexists").parquet(new_table_path + "/current"))
-        new_marks.write.mode("errorifexists").parquet(new_table_path + "/applied")
+         .write.parquet(staging + "/current"))
+        new_marks.write.parquet(staging + "/applied")
+        publish_folder(spark, staging, new_table_path)
     return _run(spark, [new_table_path], body)
 
 

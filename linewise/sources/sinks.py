@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.fields import join_tab
-from linewise.session import reliable_checkpoint
+from linewise.operators.joins import lookup_join
+from linewise.operators.windows import sequence_within_groups
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -34,47 +35,35 @@ def write_tsv(df: DataFrame, cols: Sequence[str | Column], path: str) -> None:
     as_tsv(df, cols).write.mode("errorifexists").text(path)
 
 
-# Up to this many distinct keys, keys are dealt to files round-robin so that
-# every file receives keys; beyond it, keys are hashed to files.
-DEAL_KEYS_UP_TO = 100_000
 SLOT = "slot"
 
 
 def write_clustered(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
-                    n: int, path: str) -> None:
+                    n: int, path: str, keys: DataFrame | None = None) -> None:
     """Write so that all rows of a key sit in one of ``n`` files, each sorted
     by ``key`` then ``order``; fails if ``path`` exists.
 
-    With few keys (a bounded count decides) the keys, in order, are dealt
-    slots 0, 1, ..., n-1, 0, ... and the file for slot ``p`` is written under
-    ``slot=p/``: rows are hash-clustered on the slot so each slot is written
-    by one task as one file, and every slot gets keys when there are at least
-    ``n``. With many keys, rows are hash-partitioned on the key into ``n``
-    part files directly, which fills all of them.
+    The keys, in order, are dealt slots 0, 1, ..., n-1, 0, ... and the file for
+    slot ``p`` is written under ``slot=p/``: rows are hash-clustered on the slot,
+    so one task writes each slot as one file, and every slot gets keys when there
+    are at least ``n``. The keys are numbered by a range sort, whatever their
+    number. ``keys`` is a table that holds every key, if one is at hand; without
+    it, ``df`` is computed a second time to find them.
     """
-    # The distinct keys, at most one more than the bound, are written once;
-    # the count and the slot table both read that small checkpoint.
-    keys = reliable_checkpoint(df.select(key).distinct().limit(DEAL_KEYS_UP_TO + 1))
-    if keys.count() <= DEAL_KEYS_UP_TO:
-        slots = keys.select(key, F.pmod(F.row_number().over(Window.orderBy(key)) - 1,
-                                        F.lit(n)).alias(SLOT))
-        placed = (df.join(F.broadcast(slots), key).repartition(n, SLOT)
-                  .sortWithinPartitions(SLOT, key, *order))
-        (placed.select(SLOT, join_tab(*_cols(cols)).alias("value"))
-         .write.mode("errorifexists").partitionBy(SLOT).text(path))
-    else:
-        placed = df.repartition(n, key).sortWithinPartitions(key, *order)
-        as_tsv(placed, cols).write.mode("errorifexists").text(path)
+    numbered = sequence_within_groups((df if keys is None else keys).select(key).distinct(),
+                                      [], [key])
+    slots = numbered.select(key, F.pmod(F.col("seq") - 1, F.lit(n)).cast("int").alias(SLOT))
+    placed = (lookup_join(df, slots, key, "inner").repartition(n, SLOT)
+              .sortWithinPartitions(SLOT, key, *order))
+    (placed.select(SLOT, join_tab(*_cols(cols)).alias("value"))
+     .write.mode("errorifexists").partitionBy(SLOT).text(path))
 
 
 def read_clustered(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read output of :func:`write_clustered` with ``part``: the file's slot,
-    or its part-file index when keys were hashed to files."""
+    """Read output of :func:`write_clustered` with ``part``, the file's slot."""
     df = read_text_output(spark, path)
     parts = F.split(F.col("value"), "\t", -1)
-    part = (F.col(SLOT).cast("int") if SLOT in df.columns
-            else F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int"))
-    return df.select(part.alias("part"),
+    return df.select(F.col(SLOT).cast("int").alias("part"),
                      *[F.get(parts, i).alias(name) for i, name in enumerate(names)])
 
 
