@@ -80,8 +80,8 @@ def _last_pass(placed: DataFrame, sources: DataFrame) -> DataFrame:
     The cut is narrowed down by sums over ever finer bins of the order, so no task
     sees more than ``2 ** BIN_BITS`` bins of a source.
     """
-    state = sources.select("source", (F.col("target") % F.col("source_size")).alias("_rest"),
-                           F.lit(0).cast("long").alias("_bin"))
+    state = sources.select("source", F.try_mod("target", F.col("source_size").cast("double"))
+                           .alias("_rest"), F.lit(0).cast("long").alias("_bin"))
     state = reliable_checkpoint(state.where("_rest > 0"))
     for level in range(ORDER_BITS // BIN_BITS):
         shift = ORDER_BITS - BIN_BITS * (level + 1)
