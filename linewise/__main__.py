@@ -14,7 +14,7 @@ import sys
 
 from linewise.plans import jobs
 from linewise.session import build_session
-from linewise.sources.lines import set_input_format
+from linewise.sources.lines import LineInput
 
 # Job name -> (function, positional argument names).
 JOBS = {
@@ -34,6 +34,9 @@ JOBS = {
     "apply-ratings": (jobs.apply_ratings_job, ["lines", "table", "new_table"]),
 }
 
+# The arguments that name line tables or folders of text files.
+LINE_INPUTS = {"input", "totals", "corpus", "employees", "departments", "movies", "ratings", "lines"}
+
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one job and return its exit status."""
@@ -49,10 +52,10 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument(arg, help="'-' for none" if arg == "table" else None)
     parsed = parser.parse_args(argv)
     fn, args = JOBS[parsed.job]
-    set_input_format(parsed.format)
     conf = dict(item.split("=", 1) for item in parsed.conf)
     spark = build_session(f"linewise {parsed.job}", conf=conf)
-    values = [getattr(parsed, a) for a in args]
+    values = [LineInput(getattr(parsed, a), parsed.format) if a in LINE_INPUTS else getattr(parsed, a)
+              for a in args]
     values = [None if a == "table" and v == "-" else v for a, v in zip(args, values)]
     result = fn(spark, *values)
     if result.counters:

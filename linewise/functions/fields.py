@@ -125,11 +125,6 @@ def join_tab(*cols: Column) -> Column:
     return F.concat_ws("\t", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
 
 
-def pair(first: Column, second: Column) -> Column:
-    """An ordered pair of strings as a struct; pairs sort by first, then second."""
-    return F.struct(first.alias("first"), second.alias("second"))
-
-
 def render_pair(first: Column, second: Column) -> Column:
     """A pair as text: ``first, second``."""
     return F.concat_ws(", ", first, second)

@@ -24,23 +24,6 @@ def file_order(prefix: str = "") -> Column:
                     F.col(prefix + "byte_offset").alias("byte_offset"))
 
 
-def sum_by_key(df: DataFrame, key: str | Sequence[str], value: str,
-               alias: str = "total") -> DataFrame:
-    """Sum of ``value`` per key, as a 64-bit integer."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("bigint")).alias(alias))
-
-
-def average_by_key(df: DataFrame, key: str | Sequence[str], value: str,
-                   alias: str = "avg", count_alias: str | None = None) -> DataFrame:
-    """Unweighted mean of ``value`` per key, with no rounding or minimum count."""
-    keys = [key] if isinstance(key, str) else list(key)
-    aggs = [F.avg(value).alias(alias)]
-    if count_alias:
-        aggs.append(F.count(value).alias(count_alias))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def total_by_value(counts: DataFrame, key: str, value: str, n: str = "n",
                    alias: str = "total") -> DataFrame:
     """Number and sum of values per key, from a table of counts per (key, value).

@@ -10,6 +10,8 @@ read back from disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
 
 
+def _over(plan: Callable[..., DataFrame], *tables: str) -> Callable[[SparkSession, str], DataFrame]:
+    """``plan`` applied to the named tables of a data set folder."""
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(*[load_table(spark, tables_dir, name) for name in tables])
+    run.__doc__ = plan.__doc__
+    return run
+
+
 def _check(result: jobs.JobResult) -> jobs.JobResult:
     if result.status != 0:
         raise RuntimeError(f"job failed: {result.error}")
@@ -49,71 +59,23 @@ def run_word_count_sorted_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return jobs.read_sorted_output(spark, base + "/sorted").orderBy("count", "word")
 
 
-def run_token_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: token occurrences with and without a special character."""
-    return words.token_class_counts(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_token_class_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file with tokens: occurrences with and without a special character."""
-    return words.token_class_counts_by_file(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_explode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per token: file_name, byte_offset, 0-based pos, lower-cased word."""
-    return words.explode_tokens(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of each lower-cased token per file."""
-    return words.word_count_by_file(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ``k`` most frequent tokens, ties by word in byte order."""
-    return words.top_words(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_top_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file, the ``k`` greatest distinct word counts, each with its greatest word."""
-    return words.top_counts_per_file(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per token: number of files containing it and its total count."""
-    return words.word_document_frequency(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: lines, blank lines, token occurrences and distinct tokens."""
-    return words.vocabulary_size(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: exact token occurrences and a HyperLogLog++ distinct estimate."""
-    return words.approx_vocabulary_size(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens making up at least ``share`` of all tokens, with estimated counts."""
-    return words.approx_heavy_hitter_words(_t(spark, tables_dir, "corpus_lines"))
-
-
-def run_word_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of each pair of adjacent lower-cased tokens within a line."""
-    return words.word_pair_counts(_t(spark, tables_dir, "corpus_lines"))
+run_token_class_counts = _over(words.token_class_counts, "corpus_lines")
+run_token_class_counts_by_file = _over(words.token_class_counts_by_file, "corpus_lines")
+run_explode_tokens = _over(words.explode_tokens, "corpus_lines")
+run_word_count_by_file = _over(words.word_count_by_file, "corpus_lines")
+run_top_words = _over(words.top_words, "corpus_lines")
+run_top_counts_per_file = _over(words.top_counts_per_file, "corpus_lines")
+run_word_document_frequency = _over(words.word_document_frequency, "corpus_lines")
+run_vocabulary_size = _over(words.vocabulary_size, "corpus_lines")
+run_approx_vocabulary_size = _over(words.approx_vocabulary_size, "corpus_lines")
+run_approx_heavy_hitter_words = _over(words.approx_heavy_hitter_words, "corpus_lines")
+run_word_pair_counts = _over(words.word_pair_counts, "corpus_lines")
 
 
 # ------------------------------------------------------------ count lines
 
-def run_parse_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line cut at its first tab into word and value text."""
-    return counts.parse_count_lines(_t(spark, tables_dir, "count_lines"))
-
-
-def run_quarantine_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines whose count is not a whole number: ``no_tab`` or ``bad_count``."""
-    return counts.quarantine_count_lines(_t(spark, tables_dir, "count_lines"))
+run_parse_count_lines = _over(counts.parse_count_lines, "count_lines")
+run_quarantine_count_lines = _over(counts.quarantine_count_lines, "count_lines")
 
 
 def run_merge_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +86,7 @@ def run_merge_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_merged_counts(spark, base + "/totals")
 
 
-def run_merged_counts_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged totals as (count, word), ascending by count then word."""
-    return counts.merged_counts_sorted(_t(spark, tables_dir, "count_lines"))
+run_merged_counts_sorted = _over(counts.merged_counts_sorted, "count_lines")
 
 
 def run_sort_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,9 +127,7 @@ def run_parse_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(base + "/parsed")
 
 
-def run_parse_department_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current name per department number."""
-    return employees.parse_department_lines(_dept(spark, tables_dir))
+run_parse_department_lines = _over(employees.parse_department_lines, "department_lines")
 
 
 def run_latest_employee_record(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,64 +138,18 @@ def run_latest_employee_record(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
-def run_duplicate_employee_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employee numbers on two or more lines: line, variant and department counts."""
-    return employees.duplicate_employee_numbers(_emp(spark, tables_dir))
-
-
-def run_employees_without_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employee lines whose dept_no equals no department number exactly."""
-    return employees.employees_without_department(_emp(spark, tables_dir),
-                                                  _dept(spark, tables_dir))
-
-
-def run_departments_without_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Departments that no employee line names."""
-    return employees.departments_without_employees(_emp(spark, tables_dir),
-                                                   _dept(spark, tables_dir))
-
-
-def run_department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current employees per department name; unknown departments as Not Found."""
-    return employees.department_headcount(_emp(spark, tables_dir), _dept(spark, tables_dir))
-
-
-def run_hires_per_year_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current employees per (dept_no, hire year); bad hire dates left out."""
-    return employees.hires_per_year_by_department(_emp(spark, tables_dir))
-
-
-def run_employee_tenure_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completed years since hire of the current employees, per dept_no."""
-    return employees.employee_tenure_by_department(_emp(spark, tables_dir),
-                                                   _dept(spark, tables_dir))
-
-
-def run_employee_sequence_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number employee lines within each department in emp_no byte order."""
-    return employees.employee_sequence_by_department(_emp(spark, tables_dir))
-
-
-def run_first_in_department_carried(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every employee line but the first of its department, with the first's emp_no and
-    first_name attached."""
-    return employees.first_in_department_carried(_emp(spark, tables_dir))
-
-
-def run_employees_by_department_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employee lines sorted by dept_no then emp_no (byte order), then file order."""
-    return employees.employees_by_department_order(_emp(spark, tables_dir))
-
-
-def run_tagged_employee_department_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employee and department records stacked with a source tag."""
-    return employees.tagged_employee_department_union(_emp(spark, tables_dir),
-                                                      _dept(spark, tables_dir))
-
-
-def run_employee_department_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per emp_no, the departments its lines name in file order, repeats collapsed."""
-    return employees.employee_department_history(_emp(spark, tables_dir))
+run_duplicate_employee_numbers = _over(employees.duplicate_employee_numbers, "employee_lines")
+run_employees_without_department = _over(employees.employees_without_department, "employee_lines", "department_lines")
+run_departments_without_employees = _over(employees.departments_without_employees, "employee_lines", "department_lines")
+run_department_headcount = _over(employees.department_headcount, "employee_lines", "department_lines")
+run_hires_per_year_by_department = _over(employees.hires_per_year_by_department, "employee_lines")
+run_employee_tenure_by_department = _over(employees.employee_tenure_by_department, "employee_lines", "department_lines")
+run_employee_sequence_by_department = _over(employees.employee_sequence_by_department, "employee_lines")
+run_first_in_department_carried = _over(employees.first_in_department_carried, "employee_lines")
+run_employees_by_department_order = _over(employees.employees_by_department_order, "employee_lines")
+run_tagged_employee_department_union = _over(
+    employees.tagged_employee_department_union, "employee_lines", "department_lines")
+run_employee_department_history = _over(employees.employee_department_history, "employee_lines")
 
 
 _JOIN_OUT = ["emp_no", "first_name", "gender", "dept_name"]
@@ -316,9 +228,7 @@ def run_top_rated_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_top_output(spark, base + "/top").coalesce(1).sortWithinPartitions(F.col("avg_rating").desc())
 
 
-def run_movie_average_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One average per movie id found in either input."""
-    return movies.movie_average_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+run_movie_average_ratings = _over(movies.movie_average_ratings, "movie_lines", "rating_lines")
 
 
 def run_top_rated_from_saved_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,34 +248,12 @@ def run_top_rated_keep_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies.top_rated_keep_ties(averages)
 
 
-def run_top_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per genre, the ``k`` greatest distinct averages of catalogue movies."""
-    return movies.top_rated_per_genre(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-
-
-def run_genre_average_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average and count per genre, each rating counted once per genre of its movie."""
-    return movies.genre_average_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-
-
-def run_unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue movies without any valid rating."""
-    return movies.unrated_movies(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-
-
-def run_orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per movie id absent from the catalogue: its ratings and distinct users."""
-    return movies.orphan_ratings(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-
-
-def run_ratings_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid rating with the current title and genres of its movie."""
-    return movies.ratings_with_titles(_movies(spark, tables_dir), _ratings(spark, tables_dir))
-
-
-def run_ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings and mean rating by the release year at the end of the title."""
-    return movies.ratings_by_release_year(_movies(spark, tables_dir), _ratings(spark, tables_dir))
+run_top_rated_per_genre = _over(movies.top_rated_per_genre, "movie_lines", "rating_lines")
+run_genre_average_ratings = _over(movies.genre_average_ratings, "movie_lines", "rating_lines")
+run_unrated_movies = _over(movies.unrated_movies, "movie_lines", "rating_lines")
+run_orphan_ratings = _over(movies.orphan_ratings, "movie_lines", "rating_lines")
+run_ratings_with_titles = _over(movies.ratings_with_titles, "movie_lines", "rating_lines")
+run_ratings_by_release_year = _over(movies.ratings_by_release_year, "movie_lines", "rating_lines")
 
 
 def run_parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,19 +264,9 @@ def run_parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(base + "/catalogue")
 
 
-def run_quarantine_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Movie lines that give no movie: too few fields or an unclosed quote."""
-    return movies.quarantine_movie_lines(_movies(spark, tables_dir))
-
-
-def run_duplicate_movie_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Movie ids on two or more catalogue lines, with the winning title."""
-    return movies.duplicate_movie_ids(_movies(spark, tables_dir))
-
-
-def run_shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Titles held by two or more current movie ids, with the ids sorted."""
-    return movies.shared_titles(_movies(spark, tables_dir))
+run_quarantine_movie_lines = _over(movies.quarantine_movie_lines, "movie_lines")
+run_duplicate_movie_ids = _over(movies.duplicate_movie_ids, "movie_lines")
+run_shared_titles = _over(movies.shared_titles, "movie_lines")
 
 
 # ---------------------------------------------------------------- ratings
@@ -409,20 +287,9 @@ def run_quarantine_rating_lines(spark: SparkSession, tables_dir: str) -> DataFra
     return jobs.read_rating_split(spark, _parsed_ratings(spark, tables_dir), "rejected")
 
 
-def run_rating_lines_without_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line except headers (text before the first comma is ``userId``)."""
-    return ratings.rating_lines_without_headers(_ratings(spark, tables_dir))
-
-
-def run_rating_file_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: valid, header and rejected line counts and the valid time range."""
-    return ratings.rating_file_timeline(_ratings(spark, tables_dir))
-
-
-def run_late_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid lines whose time is before the greatest time of an earlier valid line in
-    the same file."""
-    return ratings.late_rating_lines(_ratings(spark, tables_dir))
+run_rating_lines_without_headers = _over(ratings.rating_lines_without_headers, "rating_lines")
+run_rating_file_timeline = _over(ratings.rating_file_timeline, "rating_lines")
+run_late_rating_lines = _over(ratings.late_rating_lines, "rating_lines")
 
 
 def run_latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,50 +300,15 @@ def run_latest_rating_per_user_movie(spark: SparkSession, tables_dir: str) -> Da
     return jobs.read_current_ratings(spark, base + "/v1")
 
 
-def run_movie_average_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Average per movie over each user's current rating only."""
-    return ratings.movie_average_current_ratings(_ratings(spark, tables_dir))
-
-
-def run_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per rated movie: count, distinct users, mean, range and time span."""
-    return ratings.movie_rating_stats(_ratings(spark, tables_dir))
-
-
-def run_user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: count, distinct movies, mean rating and time span."""
-    return ratings.user_activity_summary(_ratings(spark, tables_dir))
-
-
-def run_ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings, raters and mean rating per UTC calendar month of the rating time."""
-    return ratings.ratings_per_month(_ratings(spark, tables_dir))
-
-
-def run_user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: rating sessions (a gap over 30 minutes starts one), the longest
-    session and ratings per session."""
-    return ratings.user_rating_sessions(_ratings(spark, tables_dir))
-
-
-def run_movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per movie and UTC calendar year of the rating time: count and mean rating."""
-    return ratings.movie_rating_trend(_ratings(spark, tables_dir))
-
-
-def run_rating_distribution_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per movie and rating value: count and share of the movie's ratings."""
-    return ratings.rating_distribution_per_movie(_ratings(spark, tables_dir))
-
-
-def run_approx_distinct_users_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per movie: estimated distinct users and exact rating count."""
-    return ratings.approx_distinct_users_per_movie(_ratings(spark, tables_dir))
-
-
-def run_approx_median_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per movie: approximate median rating and exact rating count."""
-    return ratings.approx_median_rating_per_movie(_ratings(spark, tables_dir))
+run_movie_average_current_ratings = _over(ratings.movie_average_current_ratings, "rating_lines")
+run_movie_rating_stats = _over(ratings.movie_rating_stats, "rating_lines")
+run_user_activity_summary = _over(ratings.user_activity_summary, "rating_lines")
+run_ratings_per_month = _over(ratings.ratings_per_month, "rating_lines")
+run_user_rating_sessions = _over(ratings.user_rating_sessions, "rating_lines")
+run_movie_rating_trend = _over(ratings.movie_rating_trend, "rating_lines")
+run_rating_distribution_per_movie = _over(ratings.rating_distribution_per_movie, "rating_lines")
+run_approx_distinct_users_per_movie = _over(ratings.approx_distinct_users_per_movie, "rating_lines")
+run_approx_median_rating_per_movie = _over(ratings.approx_median_rating_per_movie, "rating_lines")
 
 
 # ------------------------------------------------------------------ files

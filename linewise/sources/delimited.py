@@ -55,8 +55,3 @@ def key_value(lines: DataFrame, sep: str = "\t") -> DataFrame:
 def scan_key_value(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Read key/value lines from a line table or text folder."""
     return key_value(read_lines(spark, path), sep)
-
-
-def drop_header_rows(lines: DataFrame, marker: str, sep: str = ",") -> DataFrame:
-    """Drop every line whose first field equals ``marker``, wherever it occurs."""
-    return lines.where(fx.first_field(F.col("line"), sep) != marker)

@@ -40,18 +40,27 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_line_table(spark, table_path(tables_dir, name))
 
 
-# Input format of every job's line inputs: ``auto`` reads paths ending in
-# ``.parquet`` as line tables and anything else as text files.
-INPUT_FORMAT = {"value": "auto"}
+class LineInput(str):
+    """A path that says how to read it: as ``parquet``, as ``text`` or by its
+    suffix (``auto``). Jobs take it wherever they take an input path."""
+
+    format = "auto"
+
+    def __new__(cls, path: str, format: str) -> LineInput:
+        if format not in ("auto", "parquet", "text"):
+            raise ValueError(f"unknown input format {format!r}")
+        made = super().__new__(cls, path)
+        made.format = format
+        return made
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Line table from a Parquet line table or from a folder of text files.
 
-    ``fmt`` is ``parquet``, ``text`` or ``auto`` (by the ``.parquet`` suffix);
-    by default the process-wide choice set with :func:`set_input_format`.
+    ``fmt`` is ``parquet``, ``text`` or ``auto`` (by the ``.parquet`` suffix); by
+    default the path's own format if it is a :class:`LineInput`, else ``auto``.
     """
-    fmt = fmt or INPUT_FORMAT["value"]
+    fmt = fmt or (path.format if isinstance(path, LineInput) else "auto")
     if fmt == "parquet" or (fmt == "auto" and path.rstrip("/").endswith(".parquet")):
         return read_line_table(spark, path)
     if fmt not in ("auto", "text"):
@@ -59,13 +68,6 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return read_text_lines(spark, path)
 
 
-def set_input_format(fmt: str) -> None:
-    """Choose how jobs read their line inputs: ``auto``, ``parquet`` or ``text``."""
-    if fmt not in ("auto", "parquet", "text"):
-        raise ValueError(f"unknown input format {fmt!r}")
-    INPUT_FORMAT["value"] = fmt
-
-
 def _text_reader(spark: SparkSession, recursive: bool):
     reader = spark.read.option("lineSep", "\n")
     return reader.option("recursiveFileLookup", "true") if recursive else reader

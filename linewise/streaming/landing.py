@@ -12,8 +12,9 @@ restart finds its folder already published (with the same rows) and leaves
 it. Keyed results are published as changes (``<output>/batch=n`` holds the
 keys updated by batch ``n``; readers take each key's latest value), so a batch
 writes only what it changed. After each run the changes are folded into one table
-under ``<output>_folded/upto=n``, so readers see that and the batches since. Small results such as a top list are published
-whole (``<output>/version=n``; readers take the greatest version).
+under ``<output>_folded/upto=n``, so readers read that and the batches since. Small
+results such as a top list are published whole (``<output>/version=n``; readers
+take the greatest version).
 """
 
 from __future__ import annotations

@@ -4,35 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from linewise.functions.fields import pair, render_pair
-from linewise.operators.aggregates import average_by_key, file_order, last_by_key, sum_by_key
+from linewise.functions.fields import render_pair
+from linewise.operators.aggregates import file_order, last_by_key
 from linewise.operators.ranking import sort_by_count
 from linewise.operators.sets import union_tagged
 from linewise.sources import records as rec
-from linewise.sources.delimited import drop_header_rows, key_value, split_by_position
+from linewise.sources.delimited import key_value, split_by_position
 from lines import line_table
 
 
-def test_sum_by_key(spark):
-    df = spark.createDataFrame([("dog", 1), ("dog", 1), ("owl", 1), ("cat", 1), ("cat", 1),
-                                ("cat", 1)], "word string, n int")
-    got = {r.word: r.total for r in sum_by_key(df, "word", "n").collect()}
-    assert got == {"dog": 2, "owl": 1, "cat": 3}
-
-
-def test_sum_by_key_does_not_wrap_at_32_bits(spark):
-    df = spark.createDataFrame([("w", 2**31 - 1), ("w", 2**31 - 1)], "word string, n int")
-    assert sum_by_key(df, "word", "n").first().total == 2 * (2**31 - 1)
-
-
-def test_average_by_key(spark):
-    df = spark.createDataFrame([("1", 4.0), ("1", 4.5), ("2", 4.0), ("2", 3.0), ("3", None)],
-                               "movie_id string, rating double")
-    got = {r.movie_id: (r.avg, r.n) for r in average_by_key(df, "movie_id", "rating",
-                                                            count_alias="n").collect()}
-    assert got == {"1": (4.25, 2), "2": (3.5, 2), "3": (None, 0)}
-
-
 def test_last_by_key_follows_file_order(spark):
     lines = line_table(spark, {"b.csv": ["d2,Newer"], "a.csv": ["d2,Old", "d2,Research"]})
     depts = rec.department_records(lines)
@@ -42,19 +22,12 @@ def test_last_by_key_follows_file_order(spark):
 
 def test_movie_and_rating_lines_drop_headers(spark):
     movies = line_table(spark, {"m.csv": ["movieId,title,genres",
-                                          "1,Toy Story (1995),Adventure|Animation"]})
+                                          "5,Harbour Lights,War", "movieId,again,"]})
     cur = rec.current_movies(movies).first()
-    assert (cur.movie_id, cur.title) == ("1", "Toy Story (1995)")
+    assert (cur.movie_id, cur.title) == ("5", "Harbour Lights")
     ratings = line_table(spark, {"r.csv": ["userId,movieId,rating,timestamp",
-                                           "1,1,4.0,964982703"]})
-    row = rec.scored_ratings(ratings).first()
-    assert (row.movie_id, row.rating) == ("1", 4.0)
-
-
-def test_headers_dropped_anywhere(spark):
-    twice = ["movieId,title,genres", "1,A,X", "movieId,title,genres", "2,B,Y"]
-    lines = line_table(spark, {"m.csv": twice})
-    assert drop_header_rows(lines, "movieId").count() == 2
+                                           "8,5,2.5,77", "userId"]})
+    assert [(r.movie_id, r.rating) for r in rec.scored_ratings(ratings).collect()] == [("5", 2.5)]
 
 
 def test_split_by_position_with_and_without_quotes(spark):
@@ -89,11 +62,9 @@ def test_union_tagged_keeps_duplicates_and_fills_missing(spark):
         [("a", "x", 1, None), ("a", "x", 1, None), ("b", "y", None, "name")]
 
 
-def test_pairs_order_as_text_and_render(spark):
-    df = spark.createDataFrame([("d5", "9"), ("d5", "10"), ("D5", "1")], "a string, b string")
-    rows = df.select(pair(F.col("a"), F.col("b")).alias("p"),
-                     render_pair(F.col("a"), F.col("b")).alias("text")).orderBy("p").collect()
-    assert [r.text for r in rows] == ["D5, 1", "d5, 10", "d5, 9"]
+def test_pairs_are_written_with_a_comma(spark):
+    df = spark.createDataFrame([("d5", "10")], "a string, b string")
+    assert df.select(render_pair(F.col("a"), F.col("b"))).first()[0] == "d5, 10"
 
 
 def test_cluster_settings_scale_with_cores():
