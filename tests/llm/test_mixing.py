@@ -42,7 +42,7 @@ def test_sources_meet_their_targets(spark):
     names = sorted((s for s in {r[1] for r in rows} if s is not None)) + [None]
     assert weights == {s: i % 3 + 1 for i, s in enumerate(names)}
 
-    plan = mixing.plan_mix(docs, source_weights(docs), shard_words=5000).collect()
+    plan = mixing.plan_mix(docs, source_weights(docs), shard_words=40_000).collect()
     assert sorted(r.doc_id for r in plan) == sorted(r[0] for r in rows)
     sizes, taken, targets = Counter(), Counter(), {}
     for r in plan:
@@ -58,10 +58,10 @@ def test_sources_meet_their_targets(spark):
     for r in plan:
         for shard in r.shards:
             words[shard] += r.size
-    assert len(words) == round(sum(sizes.values()) / 5000)
-    again = mixing.plan_mix(docs.repartition(7), source_weights(docs), shard_words=5000).collect()
+    assert len(words) == round(sum(sizes.values()) / 40_000)
+    again = mixing.plan_mix(docs.repartition(7), source_weights(docs), shard_words=40_000).collect()
     assert sorted(map(str, plan)) == sorted(map(str, again))
-    made = mixing.mixture(mixing.plan_mix(docs, source_weights(docs), shard_words=5000))
+    made = mixing.mixture(mixing.plan_mix(docs, source_weights(docs), shard_words=40_000))
     assert made.count() == sum(len(r.shards) for r in plan)
 
 
