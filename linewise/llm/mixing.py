@@ -29,12 +29,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewise.operators.joins import lookup_join
 from linewise.session import reliable_checkpoint
 
 MAX_PASSES = 3
 BLOCK_DOCUMENTS = 64
 SHARD_WORDS = 50_000_000
 SEED = 7
+BROADCAST_BYTES = 32 << 20
 # Each level of the tree splits a range of shards into up to so many.
 FANOUT = 64
 # Bits of the random order resolved by each histogram pass.
@@ -47,6 +49,11 @@ def _place(doc_id: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(SEED)), 64 - ORDER_BITS)
 
 
+def _key(source: str) -> Column:
+    """A text that stands for the source, also for a NULL one."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
+
+
 def share_targets(sources: DataFrame, most: int = MAX_PASSES) -> DataFrame:
     """``sources`` (``source``, ``source_size``, ``weight``) with a ``target`` each.
 
@@ -84,29 +91,23 @@ def _last_pass(placed: DataFrame, sources: DataFrame) -> DataFrame:
                            .alias("_rest"), F.lit(0).cast("long").alias("_bin"))
     state = reliable_checkpoint(state.where("_rest > 0"))
     for level in range(ORDER_BITS // BIN_BITS):
-        shift = ORDER_BITS - BIN_BITS * (level + 1)
-        inner = state.select(F.col("source").alias("_s"), "_rest", F.col("_bin").alias("_in"))
-        bins = (placed.withColumn("_bin", F.shiftright("_place", shift))
-                .join(inner, F.col("source").eqNullSafe(F.col("_s"))
-                      & (F.shiftright("_bin", BIN_BITS) == F.col("_in")))
-                .groupBy("source", "_rest", "_bin").agg(F.sum("size").alias("_words")))
-        upto = F.sum("_words").over(Window.partitionBy("source").orderBy("_bin"))
+        fine = F.shiftright("_place", ORDER_BITS - BIN_BITS * (level + 1))
+        bins = (placed.withColumns({"_fine": fine, "_bin": F.shiftright(fine, BIN_BITS)})
+                .join(state, ["source", "_bin"])
+                .groupBy("source", "_rest", "_fine").agg(F.sum("size").alias("_words")))
+        upto = F.sum("_words").over(Window.partitionBy("source").orderBy("_fine"))
         state = reliable_checkpoint(
             bins.withColumn("_upto", upto).where("_upto > _rest")
-            .groupBy("source").agg(F.min(F.struct("_bin", "_upto", "_words", "_rest")).alias("_b"))
-            .select("source", F.col("_b._bin").alias("_bin"),
+            .groupBy("source").agg(F.min(F.struct("_fine", "_upto", "_words", "_rest")).alias("_b"))
+            .select("source", F.col("_b._fine").alias("_bin"),
                     (F.col("_b._rest") - F.col("_b._upto") + F.col("_b._words")).alias("_rest")))
-    ends = state.select(F.col("source").alias("_s"), F.col("_bin").alias("_cut"), "_rest")
+    ends = state.withColumnRenamed("_bin", "_cut")
     # Of the documents left out, the one that brings the sum closest to the target.
     off = F.abs(F.col("_rest") - F.col("size"))
-    extra = (placed.join(ends, F.col("source").eqNullSafe(F.col("_s")))
-             .where((F.col("_place") >= F.col("_cut")) & (off < F.col("_rest")))
+    extra = (placed.join(ends, "source").where((F.col("_place") >= F.col("_cut")) & (off < F.col("_rest")))
              .groupBy("source").agg(F.min(F.struct(off, "_place")).alias("_e"))
              .select("source", F.col("_e._place").alias("_extra")))
-    ends = ends.withColumnRenamed("_s", "source")
-    return (ends.join(extra.withColumnRenamed("source", "_s"),
-                      F.col("source").eqNullSafe(F.col("_s")), "left")
-            .select("source", "_cut", "_extra"))
+    return ends.join(extra, "source", "left").drop("_rest")
 
 
 def _split(quotas: np.ndarray, low: int, high: int, parts: int, draw):
@@ -162,54 +163,50 @@ def plan_mix(documents: DataFrame, weights: DataFrame, size: str = "size",
     of sources without a weight are not taken.
     """
     placed = reliable_checkpoint(documents.select(
-        F.col(source).alias("source"), F.col(size).cast("long").alias("size"),
+        _key(source).alias("source"), F.col(size).cast("long").alias("size"),
         _place(doc_id).alias("_place")))
     totals = placed.groupBy("source").agg(F.sum("size").alias("source_size"),
                                           F.count(F.lit(1)).alias("_documents"))
-    weights = weights.select(F.col("source").alias("_s"), "weight")
     totals = reliable_checkpoint(
-        totals.join(weights, F.col("source").eqNullSafe(F.col("_s"))).drop("_s"))
+        totals.join(weights.select(_key("source").alias("source"), "weight"), "source"))
     sources = reliable_checkpoint(share_targets(totals).withColumns({
         "_per_pass": F.ceil(F.col("_documents") / BLOCK_DOCUMENTS),
-        "_rank": F.xxhash64("source"),
         "_passes": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                     .otherwise(0)}))
-    ends = _last_pass(placed, sources).withColumnRenamed("source", "_s")
-    block = F.floor(F.col("_place") * F.col("_per_pass") / F.lit(float(1 << ORDER_BITS)))
-    partial = F.when(F.col("_cut").isNull(), 0).otherwise(
-        F.floor(F.col("_cut") * F.col("_per_pass") / F.lit(float(1 << ORDER_BITS))) + 1)
-    sources = reliable_checkpoint(
-        sources.join(ends, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
-        .withColumn("_blocks", (F.col("_passes") * F.col("_per_pass") + partial).cast("long")))
 
+    def block(place: str) -> Column:
+        return F.floor(F.col(place) * F.col("_per_pass") / F.lit(float(1 << ORDER_BITS)))
+
+    sources = reliable_checkpoint(
+        sources.join(_last_pass(placed, sources), "source", "left")
+        .withColumn("_blocks", (F.col("_passes") * F.col("_per_pass")
+                                + F.coalesce(block("_cut") + 1, F.lit(0))).cast("long")))
     words = sources.agg(F.sum("target")).first()[0] or 0
     shards = max(1, round(words / shard_words))
-    dealt = deal_blocks(sources.select("source", "_rank", "_blocks"), shards)
+    dealt = deal_blocks(sources.select("source", F.xxhash64("source").alias("_rank"), "_blocks"),
+                        shards)
     # One row per block and source, with the shard of each pass that takes it.
     draws = (dealt.withColumn("_draw", F.explode(F.expr("sequence(_first, _first + _blocks - 1)")))
-             .select(F.col("source").alias("_s"), "_draw", "shard"))
-    draws = (draws.join(sources.select("source", "_per_pass"),
-                        F.col("source").eqNullSafe(F.col("_s")))
-             .groupBy("_s", (F.col("_draw") % F.col("_per_pass")).alias("_b"))
+             .join(sources.select("source", "_per_pass"), "source")
+             .groupBy(F.concat_ws("/", F.col("_draw") % F.col("_per_pass"), "source").alias("_block"))
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  F.floor(F.col("_draw") / F.col("_per_pass")), "shard"))).alias("_shard_of")))
 
-    known = sources.select(F.col("source").alias("_known"), "source_size", "target", "_per_pass",
-                           "_passes", "_cut", "_extra", "_blocks")
-    found = (documents.drop("source_size", "target", "shards")
-             .withColumn("_place", _place(doc_id))
-             .join(known, F.col(source).eqNullSafe(F.col("_known")), "left")
-             .withColumn("_b", block)
-             .join(draws.withColumnRenamed("_b", "_draw_b"),
-                   F.col(source).eqNullSafe(F.col("_s")) & (F.col("_b") == F.col("_draw_b")),
-                   "left"))
+    # Both tables are broadcast while they are small, so documents stay where they are.
+    known = sources.select(F.col("source").alias("_key"), "source_size", "target", "_per_pass",
+                           "_passes", "_cut", "_extra")
+    found = documents.drop("source_size", "target", "shards").withColumns(
+        {"_key": _key(source), "_place": _place(doc_id)})
+    found = lookup_join(found, known, "_key", max_broadcast_bytes=BROADCAST_BYTES)
+    found = lookup_join(found.withColumn("_block", F.concat_ws("/", block("_place"), "_key")),
+                        reliable_checkpoint(draws), "_block", max_broadcast_bytes=BROADCAST_BYTES)
     in_last = F.coalesce((F.col("_place") < F.col("_cut")) | (F.col("_place") == F.col("_extra")),
                          F.lit(False))
     # The extra document's block may not be drawn; its source then picks the shard.
     taken = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MAX_PASSES)), lambda p: F.when(
         (p < F.col("_passes")) | ((p == F.col("_passes")) & in_last),
         F.coalesce(F.col("_shard_of")[p.cast("long")],
-                   F.pmod(F.xxhash64("_known"), F.lit(shards))))), lambda s: s.isNotNull())
+                   F.pmod(F.xxhash64("_key"), F.lit(shards))))), lambda s: s.isNotNull())
     return found.withColumn("shards", taken).select(
         *[c for c in documents.columns if c not in ("source_size", "target", "shards")],
         "source_size", "target", "shards")
