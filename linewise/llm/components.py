@@ -66,46 +66,92 @@ def _plausible(pairs: DataFrame, items: DataFrame,
     return pairs.where(condition("_a_item", "_b_item")).select("_a", "_b")
 
 
-def components_of_similar(keys: DataFrame, items: DataFrame,
+def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``shared`` under keys whose items are in several components."""
+    grouped = reliable_checkpoint(
+        shared.select("_key", "_id").join(found, "_id", "left")
+        .withColumn("_component", F.coalesce("_component", "_id")))
+    keys = (grouped.groupBy("_key")
+            .agg(F.min("_component").alias("_low"), F.max("_component").alias("_high"))
+            .where("_low < _high").select("_key"))
+    return reliable_checkpoint(grouped.join(keys, "_key"))
+
+
+def _shared_tokens(rest: DataFrame, tokens: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per item the size of its set (``_n``), and how many of its tokens some item of
+    another component has too (``_s``)."""
+    members = reliable_checkpoint(rest.select("_id", "_component").distinct())
+    owned = reliable_checkpoint(tokens(members.select("_id")).join(members, "_id"))
+    across = (owned.groupBy("_token")
+              .agg(F.min("_component").alias("_low"), F.max("_component").alias("_high"))
+              .where("_low < _high").select("_token", F.lit(1).alias("_across")))
+    return (owned.join(across, "_token", "left").groupBy("_id")
+            .agg(F.count(F.lit(1)).alias("_n"), F.count("_across").alias("_s")))
+
+
+def components_of_similar(keys: DataFrame, items: DataFrame, similarity: int,
                           plausible: Callable[[str, str], Column],
-                          verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of items that share a key and pass an exact comparison.
+                          verify: Callable[[DataFrame], DataFrame],
+                          tokens: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of sets that share a key and have a Jaccard similarity of at
+    least ``similarity`` percent.
 
     ``keys`` has (``_key``, ``_id``), ``items`` has one row per ``_id``.
-    ``plausible(a, b)`` is a cheap condition on two item structs that no true link
-    fails, ``verify(pairs)`` keeps the true links among rows of (``_a``, ``_b``).
-
-    Comparing all items that share a key would take the square of their number.
-    So each is first compared with the smallest and the largest id under its key,
-    which joins a group of near copies into one component. Only keys that still
-    hold several components are then compared across those components.
+    ``plausible(a, b)`` is a cheap condition on two item structs that true links
+    meet, ``verify(pairs)`` keeps the true links among rows of (``_a``, ``_b``), and
+    ``tokens(ids)`` lists the distinct (``_id``, ``_token``) of some items.
+
+    Comparing all items that share a key would take the square of their number, so
+    pairs are left out whose result cannot change a component:
+
+    1. Each item is compared with the smallest and the largest id under its keys.
+    2. Under keys that still hold several components, items are compared with one
+       drawn at random, over and over while that joins any. This gathers groups of
+       near copies in which not every pair is a link.
+    3. What is left is compared across components, but for items that cannot have a
+       link: two sets have at most the tokens in common that occur in another
+       component at all, and that bounds their similarity.
     """
     ends = (keys.groupBy("_key").agg(F.min("_id").alias("_low"), F.max("_id").alias("_high"))
             .where("_low < _high"))
     shared = reliable_checkpoint(keys.join(ends, "_key"))
-    first = reliable_checkpoint(
+    tested = reliable_checkpoint(
         shared.select("_id", F.explode(F.array("_low", "_high")).alias("_end"))
         .where("_id != _end").select(*_pairs("_id", "_end")).distinct())
-    linked = reliable_checkpoint(verify(_plausible(first, items, plausible)))
-    found = connected_components(linked)
-
-    grouped = (shared.select("_key", "_id").join(found, "_id", "left")
-               .withColumn("_component", F.coalesce("_component", "_id")))
-    grouped = reliable_checkpoint(grouped)
-    mixed = (grouped.groupBy("_key")
-             .agg((F.min("_component") < F.max("_component")).alias("_mixed"))
-             .where("_mixed").select("_key"))
-    rest = reliable_checkpoint(
-        grouped.join(mixed, "_key").join(items, "_id")
-        .select("_key", "_component", F.struct(*items.columns).alias("_item")))
-    left, right = [rest.select("_key", F.col("_component").alias(f"{side}_component"),
-                               F.col("_item").alias(f"{side}_item")) for side in ("_a", "_b")]
+    links = reliable_checkpoint(verify(_plausible(tested, items, plausible)))
+    found = connected_components(links)
+    rest = _mixed(shared, found)
+
+    draw = 0
+    while True:
+        draw += 1
+        drawn = (rest.groupBy("_key")
+                 .agg(F.min(F.struct(F.xxhash64("_id", F.lit(draw)), "_id", "_component"))
+                      .alias("_drawn")))
+        pairs = (rest.join(drawn, "_key").where("_component != _drawn._component")
+                 .select(*_pairs("_id", "_drawn._id")).distinct()
+                 .join(tested, ["_a", "_b"], "left_anti"))
+        pairs = reliable_checkpoint(pairs)
+        more = reliable_checkpoint(verify(_plausible(pairs, items, plausible)))
+        tested = tested.unionByName(pairs)
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        found = connected_components(links)
+        rest = _mixed(rest.select("_key", "_id"), found)
+
+    bounded = rest.join(_shared_tokens(rest, tokens), "_id").join(items, "_id")
+    left = reliable_checkpoint(
+        bounded.where(100 * F.col("_s") >= similarity * F.col("_n"))
+        .select("_key", F.struct("_component", "_n", "_s", *items.columns).alias("_a_item")))
+    right = left.withColumnRenamed("_a_item", "_b_item")
+    common = F.least("_a_item._s", "_b_item._s")
     across = (left.join(right, "_key")
-              .where((F.col("_a_component") < F.col("_b_component"))
+              .where((F.col("_a_item._component") < F.col("_b_item._component"))
+                     & ((100 + similarity) * common
+                        >= similarity * (F.col("_a_item._n") + F.col("_b_item._n")))
                      & plausible("_a_item", "_b_item"))
               .select(*_pairs("_a_item._id", "_b_item._id")).distinct()
-              .join(first, ["_a", "_b"], "left_anti"))
+              .join(tested, ["_a", "_b"], "left_anti"))
     more = reliable_checkpoint(verify(across))
-    if more.isEmpty():
-        return found
-    return connected_components(linked.unionByName(more))
+    return found if more.isEmpty() else connected_components(links.unionByName(more))

@@ -70,15 +70,20 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     keys = reliable_checkpoint(signatures.select("_id", F.explode(bands).alias("_key")))
     items = keys.select("_id").distinct()
 
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return (lookup_join(lines.select("_id", "_line"), ids, "_id", "inner",
+                            max_broadcast_bytes=BROADCAST_BYTES)
+                .dropDuplicates(["_id"])
+                .select("_id", F.array_distinct(_shingles("_line")).alias("_set")))
+
+    def tokens(ids: DataFrame) -> DataFrame:
+        return (sets_of(ids).select("_id", F.explode("_set").alias("_s"))
+                .select("_id", F.xxhash64("_s").alias("_token")))
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = reliable_checkpoint(pairs)
-        wanted = reliable_checkpoint(
-            pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct())
-        sets = reliable_checkpoint(
-            lookup_join(lines.select("_id", "_line"), wanted, "_id", "inner",
-                        max_broadcast_bytes=BROADCAST_BYTES)
-            .dropDuplicates(["_id"])
-            .select("_id", F.array_distinct(_shingles("_line")).alias("_set")))
+        sets = reliable_checkpoint(sets_of(reliable_checkpoint(
+            pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct())))
         for side in ("_a", "_b"):
             pairs = pairs.join(sets.select(F.col("_id").alias(side),
                                            F.col("_set").alias(f"{side}_set")), side)
@@ -86,7 +91,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         either = F.size("_a_set") + F.size("_b_set") - common
         return pairs.where(100 * common >= SIMILARITY * either).select("_a", "_b")
 
-    return components_of_similar(keys, items, lambda a, b: F.lit(True), verify)
+    return components_of_similar(keys, items, SIMILARITY, lambda a, b: F.lit(True), verify, tokens)
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id",

@@ -22,6 +22,7 @@ Only documents in candidate pairs are read again as text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -38,17 +39,18 @@ SIMILARITY = 75  # percent
 ORDERS = 4
 FILTERS = 40
 # Expected differing bits of a link at 75 % are 20 of 160, give or take 4.2.
-SKETCH_BITS = 48
+SKETCH_BITS = 44
 BROADCAST_BYTES = 32 << 20
 
 _random = np.random.default_rng(5)
 _CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
-_IS_WORD = np.ones(256, np.int8)
-_IS_WORD[[9, 10, 11, 12, 13, 32]] = 0
+_IS_WORD = np.ones(256, bool)
+_IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_ORDER_KEYS = _random.integers(1, 1 << 63, (2, ORDERS * FILTERS, 1), dtype=np.uint64) | np.uint64(1)
+# XOR with a constant puts random numbers in a new random order.
+_ORDER_KEYS = _random.integers(0, 1 << 32, (ORDERS * FILTERS, 1), dtype=np.uint32)
 _FILTER_KEYS = _random.integers(1, 1 << 63, (FILTERS, ORDERS), dtype=np.uint64) | np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -76,29 +78,29 @@ def shingle_set(text: str | None) -> np.ndarray:
     Words are hashed together by prefix sums of a polynomial modulo 2^64. A text
     with fewer than ``WORDS`` words has its whole sequence as its only shingle.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    edges = np.flatnonzero(np.diff(_IS_WORD[data], prepend=0, append=0))
-    begin, end = edges[::2], edges[1::2]
+    data = np.frombuffer(b" " + (text or "").encode("utf-8", "surrogatepass") + b" ", np.uint8)
+    inside = _IS_WORD[data]
+    last = np.flatnonzero(inside[1:] != inside[:-1])
+    begin, end = last[::2] + 1, last[1::2]
     if not len(begin):
         return np.empty(0, np.uint64)
-    power, inverse = _powers_up_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * power[:len(data)], out=sums[1:])
-    words = _mixed((sums[end] - sums[begin]) * inverse[begin])
+    power, inverse = _powers_up_to(len(data))
+    sums = np.cumsum(_CODES[data] * power[:len(data)])
+    words = _mixed((sums[end] - sums[begin - 1]) * inverse[begin])
     size = min(WORDS, len(words))
     joined = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         joined = joined * np.uint64(_BASE) + words[i:len(words) - size + 1 + i]
-    return np.unique(_mixed(joined + np.uint64(size)))
+    found = np.sort(_mixed(joined + np.uint64(size)))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _first_in_each_order(shingles: np.ndarray) -> np.ndarray:
-    xor, times = _ORDER_KEYS
-    firsts = np.full(ORDERS * FILTERS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        ranks = (shingles[i:i + 4096] ^ xor) * times
-        np.minimum(firsts, ranks.min(axis=1), out=firsts)
-    return firsts
+    upper = (shingles >> np.uint64(32)).astype(np.uint32)
+    firsts = np.full(ORDERS * FILTERS, np.iinfo(np.uint32).max, np.uint32)
+    for i in range(0, len(upper), 1024):  # blocks that stay in the processor's cache
+        np.minimum(firsts, (upper[i:i + 1024] ^ _ORDER_KEYS).min(axis=1), out=firsts)
+    return firsts.astype(np.uint64)
 
 
 def _describe(text: str | None):
@@ -118,11 +120,17 @@ def _described(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_describe(t) for t in texts], columns=["n", "same", "keys", "sketch"])
 
 
+def _shingles(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: shingle_set(t).view(np.int64))
+
+
 def _linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    # Pairs come sorted by one side, whose set serves all pairs in a row.
+    known = lru_cache(maxsize=16)(shingle_set)
     for left, right in batches:
         found = []
         for a, b in zip(left, right, strict=True):
-            x, y = shingle_set(a), shingle_set(b)
+            x, y = known(a), known(b)
             common = len(np.intersect1d(x, y, assume_unique=True))
             found.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
         yield pd.Series(found, dtype=bool)
@@ -148,19 +156,26 @@ def _components(documents: DataFrame, doc_id: str, text: str) -> tuple[DataFrame
              .select(F.col("_id").alias("_a"), F.col("_first").alias("_b")))
     items = members.where("_id = _first").dropDuplicates(["same"])
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return lookup_join(documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")),
+                           ids, "_id", "inner", max_broadcast_bytes=BROADCAST_BYTES)
+
+    def tokens(ids: DataFrame) -> DataFrame:
+        return (texts_of(ids).select("_id", F.explode(F.pandas_udf(_shingles, "array<long>")("_text"))
+                                     .alias("_token")).distinct())
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = reliable_checkpoint(pairs)
         wanted = pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct()
-        texts = reliable_checkpoint(lookup_join(
-            documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")),
-            reliable_checkpoint(wanted), "_id", "inner", max_broadcast_bytes=BROADCAST_BYTES))
+        texts = reliable_checkpoint(texts_of(reliable_checkpoint(wanted)))
         for side in ("_a", "_b"):
             pairs = pairs.join(texts.select(F.col("_id").alias(side),
                                             F.col("_text").alias(f"{side}_text")), side)
         return pairs.where(F.pandas_udf(_linked, "boolean")("_a_text", "_b_text")).select("_a", "_b").distinct()
 
     near = components_of_similar(items.select(F.explode("keys").alias("_key"), "_id"),
-                                 items.select("_id", "n", "sketch"), _plausible, verify)
+                                 items.select("_id", "n", "sketch"), SIMILARITY, _plausible,
+                                 verify, tokens)
     links = equal.unionByName(near.select(F.col("_id").alias("_a"),
                                           F.col("_component").alias("_b")))
     return sets.select("_id", "n"), connected_components(links)
