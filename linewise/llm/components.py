@@ -7,33 +7,55 @@ neighbours and the item itself. Long chains halve with every round, so the numbe
 of rounds grows with the logarithm of the longest one. Each round is written to
 the shared checkpoint folder. An item with very many links is no bottleneck: its
 smallest neighbour comes from an aggregate combined in each task.
+
+Tables of links are small beside the documents and pass through many shuffles. They
+are kept in as few partitions as their rows need, since every task of a shuffle
+writes files of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linewise.session import reliable_checkpoint
 
+ROWS_PER_TASK = 1 << 20
+# Items drawn under each key for comparison with the others, by round; the last takes all.
+DRAWS = (4, 64, (1 << 63) - 1)
+
+
+def written(rows: DataFrame, **facts: Column) -> tuple[DataFrame, dict]:
+    """``rows``, checkpointed in as few partitions as they need, and facts about
+    them (aggregates; ``rows`` is their number) gathered while they are written."""
+    seen = Observation()
+    out = reliable_checkpoint(rows.observe(
+        seen, F.count(F.lit(1)).alias("rows"), *[f.alias(name) for name, f in facts.items()]))
+    return out.coalesce(_tasks(seen.get["rows"])), seen.get
+
+
+def _tasks(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_TASK))
+
 
-def _to_smallest(links: DataFrame) -> DataFrame:
+def _to_smallest(links: DataFrame, tasks: int) -> DataFrame:
     smallest = links.groupBy("_a").agg(F.min("_b").alias("_m"))
-    return links.join(smallest, "_a").withColumn("_m", F.least("_a", "_m"))
+    return links.join(smallest, "_a").withColumn("_m", F.least("_a", "_m")).coalesce(tasks)
 
 
-def _large_step(links: DataFrame) -> DataFrame:
+def _large_step(links: DataFrame, tasks: int) -> DataFrame:
     both = links.unionByName(links.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
-    return (_to_smallest(both).where("_b > _a")
-            .select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct())
+    return (_to_smallest(both, tasks).where("_b > _a")
+            .select(F.col("_b").alias("_a"), F.col("_m").alias("_b")).distinct().coalesce(tasks))
 
 
-def _small_step(links: DataFrame) -> DataFrame:
-    near = _to_smallest(links)
+def _small_step(links: DataFrame, tasks: int) -> DataFrame:
+    near = _to_smallest(links, tasks)
     moved = near.where("_b != _m").select(F.col("_b").alias("_a"), F.col("_m").alias("_b"))
-    return moved.unionByName(near.select("_a", F.col("_m").alias("_b"))).distinct()
+    return (moved.unionByName(near.select("_a", F.col("_m").alias("_b"))).distinct()
+            .coalesce(tasks))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,16 +63,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``_a`` and ``_b``; direction and repeats do not matter.
     """
-    links = reliable_checkpoint(
+    links, now = written(
         links.select(F.greatest("_a", "_b").alias("_a"), F.least("_a", "_b").alias("_b"))
         .where("_a != _b").distinct())
-    state = None
-    while True:
-        links = reliable_checkpoint(_small_step(_large_step(links)))
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_a", "_b"))).first()
-        if now == state or not now[0]:
-            return links.select(F.col("_a").alias("_id"), F.col("_b").alias("_component"))
-        state = now
+    before = None
+    while now["rows"] and now != before:
+        before, tasks = now, _tasks(now["rows"])
+        links, now = written(_small_step(_large_step(links, tasks), tasks),
+                             content=F.bit_xor(F.xxhash64("_a", "_b")))
+    return links.select(F.col("_a").alias("_id"), F.col("_b").alias("_component"))
 
 
 def _pairs(a: str, b: str) -> list[Column]:
@@ -68,20 +89,20 @@ def _plausible(pairs: DataFrame, items: DataFrame,
 
 def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``shared`` under keys whose items are in several components."""
-    grouped = reliable_checkpoint(
+    grouped, _ = written(
         shared.select("_key", "_id").join(found, "_id", "left")
         .withColumn("_component", F.coalesce("_component", "_id")))
     keys = (grouped.groupBy("_key")
             .agg(F.min("_component").alias("_low"), F.max("_component").alias("_high"))
             .where("_low < _high").select("_key"))
-    return reliable_checkpoint(grouped.join(keys, "_key"))
+    return written(grouped.join(keys, "_key"))[0]
 
 
 def _shared_tokens(rest: DataFrame, tokens: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per item the size of its set (``_n``), and how many of its tokens some item of
     another component has too (``_s``)."""
-    members = reliable_checkpoint(rest.select("_id", "_component").distinct())
-    owned = reliable_checkpoint(tokens(members.select("_id")).join(members, "_id"))
+    members, _ = written(rest.select("_id", "_component").distinct())
+    owned, _ = written(tokens(members.select("_id")).join(members, "_id"))
     across = (owned.groupBy("_token")
               .agg(F.min("_component").alias("_low"), F.max("_component").alias("_high"))
               .where("_low < _high").select("_token", F.lit(1).alias("_across")))
@@ -105,53 +126,51 @@ def components_of_similar(keys: DataFrame, items: DataFrame, similarity: int,
     pairs are left out whose result cannot change a component:
 
     1. Each item is compared with the smallest and the largest id under its keys.
-    2. Under keys that still hold several components, items are compared with one
-       drawn at random, over and over while that joins any. This gathers groups of
-       near copies in which not every pair is a link.
-    3. What is left is compared across components, but for items that cannot have a
-       link: two sets have at most the tokens in common that occur in another
-       component at all, and that bounds their similarity.
+    2. Under keys that still hold several components, items that cannot have a link
+       to another one are left out: two sets have at most the tokens in common that
+       occur in another component at all, and that bounds their similarity.
+    3. The others are compared with a few items of other components drawn at random
+       under each key, then with more, and last with all. Each round leaves fewer
+       components, so groups of near copies in which not every pair is a link are
+       gathered long before the last one.
     """
     ends = (keys.groupBy("_key").agg(F.min("_id").alias("_low"), F.max("_id").alias("_high"))
             .where("_low < _high"))
-    shared = reliable_checkpoint(keys.join(ends, "_key"))
-    tested = reliable_checkpoint(
+    shared, _ = written(keys.join(ends, "_key"))
+    tested, _ = written(
         shared.select("_id", F.explode(F.array("_low", "_high")).alias("_end"))
         .where("_id != _end").select(*_pairs("_id", "_end")).distinct())
-    links = reliable_checkpoint(verify(_plausible(tested, items, plausible)))
+    links, _ = written(verify(_plausible(tested, items, plausible)))
     found = connected_components(links)
     rest = _mixed(shared, found)
+    bounds, _ = written(
+        _shared_tokens(rest, tokens).where(100 * F.col("_s") >= similarity * F.col("_n")))
+    items, _ = written(items.join(bounds, "_id"))
+    rest = rest.join(items.select("_id"), "_id")
 
-    draw = 0
-    while True:
-        draw += 1
-        drawn = (rest.groupBy("_key")
-                 .agg(F.min(F.struct(F.xxhash64("_id", F.lit(draw)), "_id", "_component"))
-                      .alias("_drawn")))
-        pairs = (rest.join(drawn, "_key").where("_component != _drawn._component")
-                 .select(*_pairs("_id", "_drawn._id")).distinct()
+    common = F.least("_a_item._s", "_b_item._s")
+    possible = (((100 + similarity) * common
+                 >= similarity * (F.col("_a_item._n") + F.col("_b_item._n")))
+                & plausible("_a_item", "_b_item"))
+    for most in DRAWS:
+        rest = _mixed(rest.select("_key", "_id"), found)
+        full = rest.join(items, "_id").select("_key", "_component",
+                                              F.struct(*items.columns).alias("_item"))
+        sizes = rest.groupBy("_key").agg(F.count(F.lit(1)).alias("_members"))
+        # On average ``most`` members of each key are drawn, or all of a smaller one.
+        drawn = (full.join(sizes, "_key")
+                 .where(F.pmod(F.xxhash64("_item._id", F.lit(most)), "_members") < most))
+        left, right = [rows.select("_key", F.col("_component").alias(f"{side}_component"),
+                                   F.col("_item").alias(f"{side}_item"))
+                       for rows, side in ((full, "_a"), (drawn, "_b"))]
+        pairs = (left.join(right, "_key")
+                 .where((F.col("_a_component") != F.col("_b_component")) & possible)
+                 .select(*_pairs("_a_item._id", "_b_item._id")).distinct()
                  .join(tested, ["_a", "_b"], "left_anti"))
-        pairs = reliable_checkpoint(pairs)
-        more = reliable_checkpoint(verify(_plausible(pairs, items, plausible)))
+        pairs, _ = written(pairs)
+        more, joined = written(verify(pairs))
         tested = tested.unionByName(pairs)
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        found = connected_components(links)
-        rest = _mixed(rest.select("_key", "_id"), found)
-
-    bounded = rest.join(_shared_tokens(rest, tokens), "_id").join(items, "_id")
-    left = reliable_checkpoint(
-        bounded.where(100 * F.col("_s") >= similarity * F.col("_n"))
-        .select("_key", F.struct("_component", "_n", "_s", *items.columns).alias("_a_item")))
-    right = left.withColumnRenamed("_a_item", "_b_item")
-    common = F.least("_a_item._s", "_b_item._s")
-    across = (left.join(right, "_key")
-              .where((F.col("_a_item._component") < F.col("_b_item._component"))
-                     & ((100 + similarity) * common
-                        >= similarity * (F.col("_a_item._n") + F.col("_b_item._n")))
-                     & plausible("_a_item", "_b_item"))
-              .select(*_pairs("_a_item._id", "_b_item._id")).distinct()
-              .join(tested, ["_a", "_b"], "left_anti"))
-    more = reliable_checkpoint(verify(across))
-    return found if more.isEmpty() else connected_components(links.unionByName(more))
+        if joined["rows"]:
+            links = links.unionByName(more)
+            found = connected_components(links)
+    return found

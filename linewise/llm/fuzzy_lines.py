@@ -24,7 +24,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.components import components_of_similar
+from linewise.llm.components import components_of_similar, written
 from linewise.operators.joins import lookup_join
 from linewise.session import reliable_checkpoint
 
@@ -81,9 +81,9 @@ def similar_lines(lines: DataFrame) -> DataFrame:
                 .select("_id", F.xxhash64("_s").alias("_token")))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = reliable_checkpoint(pairs)
-        sets = reliable_checkpoint(sets_of(reliable_checkpoint(
-            pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct())))
+        pairs, _ = written(pairs)
+        wanted, _ = written(pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct())
+        sets = reliable_checkpoint(sets_of(wanted))
         for side in ("_a", "_b"):
             pairs = pairs.join(sets.select(F.col("_id").alias(side),
                                            F.col("_set").alias(f"{side}_set")), side)

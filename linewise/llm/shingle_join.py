@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.components import components_of_similar, connected_components
+from linewise.llm.components import components_of_similar, connected_components, written
 from linewise.operators.joins import lookup_join
 from linewise.session import reliable_checkpoint
 
@@ -165,9 +165,9 @@ def _components(documents: DataFrame, doc_id: str, text: str) -> tuple[DataFrame
                                      .alias("_token")).distinct())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = reliable_checkpoint(pairs)
-        wanted = pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct()
-        texts = reliable_checkpoint(texts_of(reliable_checkpoint(wanted)))
+        pairs, _ = written(pairs)
+        wanted, _ = written(pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct())
+        texts = reliable_checkpoint(texts_of(wanted))
         for side in ("_a", "_b"):
             pairs = pairs.join(texts.select(F.col("_id").alias(side),
                                             F.col("_text").alias(f"{side}_text")), side)
