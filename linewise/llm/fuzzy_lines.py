@@ -7,7 +7,8 @@ similarity of at least ``SIMILARITY`` are linked, and of each linked component t
 first line stays: the one in the document with the smallest id, then the earliest
 in it. Lines under ``MIN_CHARS`` characters are too short to tell and always stay.
 
-1. Equal lines are collapsed by hash, in each task first.
+1. Equal lines are collapsed by hash, in each task first, and written once as a
+   table in the shared folder.
 2. Shingles are hashed once. XOR with a constant puts the hashes in a new random
    order, so ``BANDS * ROWS`` minima under different constants are the signature.
 3. Lines that agree in all rows of a band are candidates. At similarity 0.75 a
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 from linewise.llm.components import components_of_similar, written
 from linewise.operators.joins import lookup_join
-from linewise.session import reliable_checkpoint
+from linewise.session import fresh_dir, reliable_checkpoint
 
-SHINGLE = 8
+SHINGLE = 12
 SIMILARITY = 75  # percent
 MIN_CHARS = 30
 ROWS = 3
@@ -59,21 +60,23 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``_id`` and ``_line``; rows of one id have the same line.
     """
+    folder = fresh_dir(lines.sparkSession, "lines")
+    distinct = lines.select("_id", "_line").dropDuplicates(["_id"])
+    distinct.write.parquet(folder)
+    lines = lines.sparkSession.read.parquet(folder)
     minima = [F.min(F.col("_h").bitwiseXOR(F.lit(x))).alias(f"_m{i}_{j}")
               for i, band in enumerate(_ORDERS) for j, x in enumerate(band)]
-    signatures = (lines.select("_id", "_line").dropDuplicates(["_id"])
-                  .select("_id", F.explode(_shingles("_line")).alias("_s"))
+    # ``distinct`` is dealt out by id already, so the minima need no shuffle of their own.
+    signatures = (distinct.select("_id", F.explode(_shingles("_line")).alias("_s"))
                   .select("_id", F.xxhash64("_s").alias("_h"))
                   .groupBy("_id").agg(*minima))
     bands = F.array(*[F.xxhash64(F.lit(i), *[f"_m{i}_{j}" for j in range(ROWS)])
                       for i in range(BANDS)])
-    keys = reliable_checkpoint(signatures.select("_id", F.explode(bands).alias("_key")))
-    items = keys.select("_id").distinct()
+    signed = reliable_checkpoint(signatures.select("_id", bands.alias("_keys")))
+    keys, items = signed.select("_id", F.explode("_keys").alias("_key")), signed.select("_id")
 
     def sets_of(ids: DataFrame) -> DataFrame:
-        return (lookup_join(lines.select("_id", "_line"), ids, "_id", "inner",
-                            max_broadcast_bytes=BROADCAST_BYTES)
-                .dropDuplicates(["_id"])
+        return (lookup_join(lines, ids, "_id", "inner", max_broadcast_bytes=BROADCAST_BYTES)
                 .select("_id", F.array_distinct(_shingles("_line")).alias("_set")))
 
     def tokens(ids: DataFrame) -> DataFrame:
