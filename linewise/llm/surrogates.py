@@ -38,24 +38,49 @@ TITLES = {
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 PATTERNS = {
-    "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": (r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
-              r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\w)"),
-    "ssn": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
-    "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "secret": r"(?<!\w)(?=[A-Za-z_-]*\d)(?=[\d_-]*[A-Za-z])[\w-]{32,}(?!\w)",
+    "email": r"(?<!\w)\w[\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "ip": (r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}"
+           r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\w|\.[0-9])"),
+    "phone": (r"(?<!\w)\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?!\w)"
+              r"|(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?!\w)"),
+    "ssn": r"(?<!\w)[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w)",
+    "card": r"(?<!\w)[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?!\w)",
+    "secret": r"(?<!\w)(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w-]{32,}(?!\w)",
     "name": (r"\b(?:" + "|".join(map(re.escape, _GENDER)) + r")\b\.? "
              r"(?P<who>[^\W\d_a-zа-яё]\w+(?:[ -][^\W\d_a-zа-яё]\w+)?)"),
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# Every entity has one of these characters in its first word, and begins at a START.
+TRIGGER = re.compile("[0-9@" + "".join({title[0] for title in _GENDER}) + "]")
+START = re.compile(r"(?<!\w)[\w+(]")
+_TITLES = tuple(_GENDER)
+# The first digit or @ of an entity is at most so many characters from its beginning.
+REACH = 256
 _VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 _CONSONANTS = {"latin": "bdfgklmnprstv", "cyrillic": "бвгдзклмнпрст"}
 
 
+def _matches(text: str):
+    """Matches of ``ENTITY``, tried only at the words that hold a trigger."""
+    done = 0
+    for trigger in TRIGGER.finditer(text):
+        at = trigger.start()
+        if at < done or text[at].isalpha() and not text.startswith(_TITLES, at):
+            continue
+        before = text[max(done, at - REACH):at]
+        word = before.rsplit(None, 1)[-1] if before and not before[-1].isspace() else ""
+        for start in START.finditer(text, at - len(word), at + 1):
+            if match := ENTITY.match(text, start.start()):
+                yield match
+                done = match.end()
+                break
+        else:
+            done = at + 1
+
+
 def find_entities(text: str | None):
     """(begin, end, kind, canonical value) of every mention in ``text``."""
-    for match in ENTITY.finditer(text or ""):
+    for match in _matches(text or ""):
         kind = match.lastgroup if match.lastgroup != "who" else "name"
         begin, end = match.span("who" if kind == "name" else kind)
         value = text[begin:end]
