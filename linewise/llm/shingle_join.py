@@ -12,8 +12,8 @@ documents are linked when their sets' similarity is at least ``SIMILARITY``.
   filters on separate orders are tried. Two documents of similarity s agree in one
   with probability s^4, so a link at exactly 0.75 misses all 40 with probability
   2.5e-7 and a closer one more rarely.
-* A pair is compared when its set sizes allow a link and the sketches (one bit per
-  order) differ no more than a link's could. The comparison counts the shingles
+* A pair is compared when its set sizes allow a link and the sketches (four bits
+  per order) differ no more than a link's could. The comparison counts the shingles
   of both whole texts.
 
 Only documents in candidate pairs are read again as text.
@@ -38,8 +38,9 @@ WORDS = 5
 SIMILARITY = 75  # percent
 ORDERS = 4
 FILTERS = 40
-# Expected differing bits of a link at 75 % are 20 of 160, give or take 4.2.
-SKETCH_BITS = 44
+# A sketch has four bits per order. A link at 75 % differs in 37.5 of the 160 orders,
+# give or take 5.4.
+SKETCH_ORDERS = 66
 BROADCAST_BYTES = 32 << 20
 
 _random = np.random.default_rng(5)
@@ -110,8 +111,8 @@ def _describe(text: str | None):
     firsts = _mixed(_first_in_each_order(shingles))
     keys = _mixed((firsts.reshape(FILTERS, ORDERS) * _FILTER_KEYS).sum(axis=1)
                   + np.arange(FILTERS, dtype=np.uint64))
-    bits = np.packbits((firsts & np.uint64(1)).astype(np.uint8))
-    sketch = np.frombuffer(bits.tobytes().ljust(-(-len(bits) // 8) * 8, b"\0"), np.int64)
+    bits = (firsts & np.uint64(15)).astype(np.uint8)
+    sketch = (bits[::2] | bits[1::2] << 4).view(np.int64)
     return (len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
             keys.view(np.int64), sketch)
 
@@ -138,10 +139,17 @@ def _linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Serie
 
 def _plausible(a: str, b: str) -> Column:
     sizes = [F.col(f"{side}.n") for side in (a, b)]
-    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
-                     for i in range(-(-ORDERS * FILTERS // 64))), F.lit(0))
+
+    def differing(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        for distance in (2, 1):  # gather each group of four bits in its lowest one
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, distance))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    orders = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", differing), F.lit(0),
+                         lambda total, n: total + n)
     return ((100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
-            & (differing <= SKETCH_BITS))
+            & (orders <= SKETCH_ORDERS))
 
 
 def _components(documents: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
