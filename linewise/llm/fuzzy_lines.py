@@ -29,7 +29,7 @@ from linewise.llm.components import components_of_similar, written
 from linewise.operators.joins import lookup_join
 from linewise.session import fresh_dir, reliable_checkpoint
 
-SHINGLE = 12
+SHINGLE = 8
 SIMILARITY = 75  # percent
 MIN_CHARS = 30
 ROWS = 3

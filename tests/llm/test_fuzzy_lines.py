@@ -13,7 +13,7 @@ UNSPACED = "[一-鿿぀-ヿ฀-๿]"
 
 def slow_set(line):
     starts = [m.start() for m in re.finditer(rf"(?<![^\W_])[^\W_]|{UNSPACED}", line)]
-    return {line[i:i + fl.SHINGLE] for i in starts}
+    return {line[i:i + 8] for i in starts}
 
 
 def slow_repeats(rows):
@@ -63,6 +63,13 @@ def test_repeats_equal_those_of_all_pairs(spark):
     assert sorted((r.doc_id, r.line, r.kept_in) for r in found) == slow_repeats(rows)
 
 
+def test_one_changed_word_of_eight_is_near_equal(spark):
+    words = ["mountain", "elephant", "notebook", "computer", "hospital", "language", "festival", "triangle"]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:3], "keyboard", *words[4:]]))],
+                                 "doc_id long, text string")
+    assert [tuple(r)[:3] for r in fl.repeated_lines(docs).collect()] == [(2, 0, 1)]
+
+
 def test_dropping_lines_leaves_the_rest(spark):
     line = "a line that is long enough to be compared"
     docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"{line}\ntwo\n\n{line}\nthree"), (3, None), (None, line)],
