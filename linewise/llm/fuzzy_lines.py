@@ -5,7 +5,8 @@ runs of ``SHINGLE`` characters that begin where a word begins; in scripts writte
 without blanks every character begins one. Lines whose sets have a Jaccard
 similarity of at least ``SIMILARITY`` are linked, and of each linked component the
 first line stays: the one in the document with the smallest id, then the earliest
-in it. Lines under ``MIN_CHARS`` characters are too short to tell and always stay.
+in it. Lines under ``MIN_CHARS`` characters are too short for a similarity and are
+linked with equal lines only. Empty lines are no repeats.
 
 1. Equal lines are collapsed by hash, in each task first, and written once as a
    table in the shared folder.
@@ -47,11 +48,11 @@ def _shingles(line: str) -> Column:
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Every line that is long enough: document, line number, compared form, its hash."""
+    """Every line that is not empty: document, line number, compared form, its hash."""
     return (documents.select(F.col(doc_id).alias("_doc"),
                              F.posexplode(F.split(text, "\n")).alias("_no", "_line"))
             .withColumn("_line", F.lower(F.trim("_line")))
-            .where(F.char_length("_line") >= MIN_CHARS)
+            .where("_line != ''")
             .withColumn("_id", F.xxhash64("_line")))
 
 
@@ -99,28 +100,33 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """The lines to drop: document, line number (from 0) and, as ``kept_in``, the
-    document whose near-equal line stays.
+    """The repeated lines: document, line number (from 0) and, as ``kept_in``, the
+    document whose equal or near-equal line stays. ``exact`` tells whether the two are
+    equal, and ``chars`` is the line's length without surrounding blanks: short lines
+    may be ordinary sentences, so the caller chooses which repeats to drop.
 
     Documents without text have no lines. Documents whose id is NULL are left as
     they are. Rows that repeat an id are taken as one document: a line that stays
     there stays in each of them.
     """
     lines = _lines(documents, doc_id, text).where("_doc IS NOT NULL")
-    near = similar_lines(lines)
-    places = reliable_checkpoint(lines.select("_id", F.struct("_doc", "_no").alias("_place")))
+    near = similar_lines(lines.where(F.char_length("_line") >= MIN_CHARS))
+    places = reliable_checkpoint(lines.select("_id", F.struct("_doc", "_no").alias("_place"),
+                                              F.char_length("_line").alias("chars")))
     firsts = (places.groupBy("_id")
               .agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
               .join(near, "_id", "left")
               .withColumn("_component", F.coalesce("_component", "_id")))
     firsts = reliable_checkpoint(firsts)
     stays = (firsts.groupBy("_component")
-             .agg(F.min("_first").alias("_stays"), F.max("_last").alias("_end"))
-             .where("_stays != _end"))
-    known = reliable_checkpoint(firsts.join(stays, "_component").select("_id", "_stays"))
+             .agg(F.min(F.struct("_first", "_id")).alias("_kept"), F.max("_last").alias("_end"))
+             .where("_kept._first != _end"))
+    known = reliable_checkpoint(firsts.join(stays, "_component").select(
+        "_id", F.col("_kept._first").alias("_stays"),
+        (F.col("_id") == F.col("_kept._id")).alias("exact")))
     return (places.join(known, "_id").where("_place != _stays")
             .select(F.col("_place._doc").alias(doc_id), F.col("_place._no").alias("line"),
-                    F.col("_stays._doc").alias("kept_in")).distinct())
+                    F.col("_stays._doc").alias("kept_in"), "exact", "chars").distinct())
 
 
 def drop_lines(documents: DataFrame, dropped: DataFrame, doc_id: str = "doc_id",

@@ -19,14 +19,14 @@ def slow_set(line):
 def slow_repeats(rows):
     places = [(doc, no, line.strip(" ").lower()) for doc, text in rows if doc is not None
               for no, line in enumerate((text or "").split("\n"))]
-    places = sorted({p for p in places if len(p[2]) >= fl.MIN_CHARS})
+    places = sorted({p for p in places if p[2]})
     root = {line: line for *_, line in places}
 
     def find(x):
         while root[x] != x:
             x = root[x]
         return x
-    sets = [(line, slow_set(line)) for line in root]
+    sets = [(line, slow_set(line)) for line in root if len(line) >= 30]
     for n, (a, x) in enumerate(sets):
         for b, y in sets[:n]:
             if x | y and 100 * len(x & y) >= fl.SIMILARITY * len(x | y):
@@ -70,6 +70,14 @@ def test_one_changed_word_of_eight_is_near_equal(spark):
     assert [tuple(r)[:3] for r in fl.repeated_lines(docs).collect()] == [(2, 0, 1)]
 
 
+def test_short_lines_repeat_only_when_equal(spark):
+    long = "a line that is long enough to be compared with all of the others"
+    docs = spark.createDataFrame([(1, f"All rights reserved.\n\n{long}"), (2, f"\n all rights reserved. \n{long}!"),
+                                  (3, f"All rights reserved!\n{long}")], "doc_id long, text string")
+    assert sorted(map(tuple, fl.repeated_lines(docs).collect())) == [
+        (2, 1, 1, True, 20), (2, 2, 1, False, len(long) + 1), (3, 1, 1, True, len(long))]
+
+
 def test_dropping_lines_leaves_the_rest(spark):
     line = "a line that is long enough to be compared"
     docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"{line}\ntwo\n\n{line}\nthree"), (3, None), (None, line)],
