@@ -10,8 +10,8 @@ linked with equal lines only. Empty lines are no repeats.
 
 1. Equal lines are collapsed by hash, in each task first, and written once as a
    table in the shared folder.
-2. Shingles are hashed once. XOR with a constant puts the hashes in a new random
-   order, so ``BANDS * ROWS`` minima under different constants are the signature.
+2. Shingles are hashed once. Hashing them again with a number puts them in a new
+   random order, so the minima under ``BANDS * ROWS`` numbers are the signature.
 3. Lines that agree in all rows of a band are candidates. At similarity 0.75 a
    link is missed by every band with probability 1.6e-4.
 4. Candidates are verified on their full sets and joined by union-find.
@@ -21,8 +21,6 @@ All steps are built-in DataFrame functions.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +37,6 @@ BROADCAST_BYTES = 32 << 20
 # Begins at a letter or digit after none, or at any character of an unspaced script.
 STARTS = (r"(?s)(?=((?:(?<![\p{L}\p{N}])[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
           r"\p{IsThai}]).{0,%d}))")
-_random = random.Random(11)
-_ORDERS = [[_random.getrandbits(63) for _ in range(ROWS)] for _ in range(BANDS)]
 
 
 def _shingles(line: str) -> Column:
@@ -65,8 +61,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     distinct = lines.select("_id", "_line").dropDuplicates(["_id"])
     distinct.write.parquet(folder)
     lines = lines.sparkSession.read.parquet(folder)
-    minima = [F.min(F.col("_h").bitwiseXOR(F.lit(x))).alias(f"_m{i}_{j}")
-              for i, band in enumerate(_ORDERS) for j, x in enumerate(band)]
+    minima = [F.min(F.xxhash64("_h", F.lit(i * ROWS + j))).alias(f"_m{i}_{j}")
+              for i in range(BANDS) for j in range(ROWS)]
     # ``distinct`` is dealt out by id already, so the minima need no shuffle of their own.
     signatures = (distinct.select("_id", F.explode(_shingles("_line")).alias("_s"))
                   .select("_id", F.xxhash64("_s").alias("_h"))

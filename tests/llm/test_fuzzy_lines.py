@@ -70,6 +70,16 @@ def test_one_changed_word_of_eight_is_near_equal(spark):
     assert [tuple(r)[:3] for r in fl.repeated_lines(docs).collect()] == [(2, 0, 1)]
 
 
+def test_lines_of_few_words_are_not_missed(spark):
+    draw = random.Random(3)
+    rows = []
+    for pair in range(300):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(9)]
+        rows += [(2 * pair, " ".join(words[:8])), (2 * pair + 1, " ".join(words[1:]))]
+    found = fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept_in) for r in found) == [(2 * pair + 1, 2 * pair) for pair in range(300)]
+
+
 def test_short_lines_repeat_only_when_equal(spark):
     long = "a line that is long enough to be compared with all of the others"
     docs = spark.createDataFrame([(1, f"All rights reserved.\n\n{long}"), (2, f"\n all rights reserved. \n{long}!"),
