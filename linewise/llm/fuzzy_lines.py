@@ -2,7 +2,9 @@
 
 Lines are compared without case and surrounding blanks. A line's set holds the
 runs of ``SHINGLE`` characters that begin where a word begins; in scripts written
-without blanks every character begins one. Lines whose sets have a Jaccard
+without blanks every character begins one. Where no word begins for longer than a
+run, as in long numbers or encoded data, the next run follows at its end, so the
+runs cover the whole line. Lines whose sets have a Jaccard
 similarity of at least ``SIMILARITY`` are linked, and of each linked component the
 first line stays: the one in the document with the smallest id, then the earliest
 in it. Lines under ``MIN_CHARS`` characters are too short for a similarity and are
@@ -34,13 +36,15 @@ MIN_CHARS = 30
 ROWS = 3
 BANDS = 16
 BROADCAST_BYTES = 32 << 20
-# Begins at a letter or digit after none, or at any character of an unspaced script.
-STARTS = (r"(?s)(?=((?:(?<![\p{L}\p{N}])[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
-          r"\p{IsThai}]).{0,%d}))")
+# A letter or digit after none, or any character of an unspaced script.
+START = (r"(?:(?<![\p{L}\p{N}])[\p{L}\p{N}]"
+         r"|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])")
+# Takes a run and goes on to the next start, or to the run's end if that comes first.
+RUNS = rf"(?s)(?=(.{{1,{SHINGLE}}})).(?:(?!{START}).){{0,{SHINGLE - 1}}}\s*"
 
 
 def _shingles(line: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(STARTS % (SHINGLE - 1)), F.lit(1))
+    return F.regexp_extract_all(line, F.lit(RUNS), F.lit(1))
 
 
 def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:

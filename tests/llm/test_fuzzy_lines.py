@@ -12,8 +12,14 @@ UNSPACED = "[一-鿿぀-ヿ฀-๿]"
 
 
 def slow_set(line):
-    starts = [m.start() for m in re.finditer(rf"(?<![^\W_])[^\W_]|{UNSPACED}", line)]
-    return {line[i:i + 8] for i in starts}
+    starts = {m.start() for m in re.finditer(rf"(?<![^\W_])[^\W_]|{UNSPACED}", line)}
+    runs, at = set(), 0
+    while at < len(line):
+        runs.add(line[at:at + 8])
+        at = next((i for i in range(at + 1, at + 8) if i in starts), at + 8)
+        while line[at:at + 1].isspace():
+            at += 1
+    return runs
 
 
 def slow_repeats(rows):
@@ -80,6 +86,14 @@ def test_lines_of_few_words_are_not_missed(spark):
     assert sorted((r.doc_id, r.kept_in) for r in found) == [(2 * pair + 1, 2 * pair) for pair in range(300)]
 
 
+def test_long_words_are_compared_to_their_end(spark):
+    draw = random.Random(4)
+    start, *ends = ["".join(draw.choices("acgt", k=k)) for k in (24, 60, 60)]
+    docs = spark.createDataFrame([(1, start + ends[0]), (2, start + ends[1]), (3, start + ends[0][:-1] + "n"),
+                                  (4, f"{7:040}"), (5, f"{8:040}")], "doc_id long, text string")
+    assert [tuple(r)[:3] for r in fl.repeated_lines(docs).collect()] == [(3, 0, 1)]
+
+
 def test_short_lines_repeat_only_when_equal(spark):
     long = "a line that is long enough to be compared with all of the others"
     docs = spark.createDataFrame([(1, f"All rights reserved.\n\n{long}"), (2, f"\n all rights reserved. \n{long}!"),
