@@ -75,7 +75,7 @@ def _problems(arguments: str) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, and per result without a call.
+    """One row per call, and per result that is not linked with one.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON
     text) and ``after``; ``results`` has ``conv_id``, ``turn``, ``call_id`` and
@@ -84,23 +84,37 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     Returned are ``conv_id``, ``step``, ``turn``, ``call_id``, ``status`` (``answered``,
     ``unanswered`` or ``orphan`` result), ``problems`` (sorted; empty if valid) and
-    ``json``. Of repeated identifiers in a conversation the first by turn counts.
-    Rows without a conversation or identifier cannot be linked and are left out.
+    ``json``. Of the calls that share an identifier in a conversation, and of such
+    results, the first by turn is linked; the others have the status ``repeated``.
+    Calls and results without a conversation or identifier have ``no identifier``.
+    Rows of these two statuses have no step.
     """
     keys = ["conv_id", "call_id"]
 
-    def first(rows: DataFrame, columns: list[str]) -> DataFrame:
-        return (rows.dropna(subset=keys).groupBy(*keys)
-                .agg(F.min(F.struct("turn", *columns)).alias("_r")).select(*keys, "_r.*"))
-
-    calls = reliable_checkpoint(first(calls, ["name", "arguments", "after"]))
-    answers = first(results, ["content"]).withColumnRenamed("turn", "_answered")
+    def split(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows to link, one per identifier, and all others with their status."""
+        rows = reliable_checkpoint(rows.select(*keys, "turn", *columns,
+                                               F.monotonically_increasing_id().alias("_row")))
+        first = reliable_checkpoint(
+            rows.dropna(subset=keys).groupBy(*keys)
+            .agg(F.min(F.struct("turn", *columns, "_row")).alias("_r")).select(*keys, "_r.*"))
+        named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+        others = (rows.join(first.select("_row"), "_row", "left_anti")
+                  .withColumn("_apart", F.when(named, "repeated").otherwise("no identifier")))
+        return first.drop("_row"), others.drop("_row")
+
+    calls, other_calls = split(calls, ["name", "arguments", "after"])
+    answers, other_answers = [rows.withColumnRenamed("turn", "_answered")
+                              for rows in split(results, ["content"])]
     tools = schemas.groupBy(F.col("tool").alias("name")).agg(
         F.sort_array(F.collect_set(F.struct(schemas["name"], "type", "required")))
         .alias("_parameters"))
     linked = (calls.withColumn("_call", F.lit(True))
               .join(call_steps(calls), keys, "left")
-              .join(answers, keys, "full").join(tools, "name", "left")
+              .join(answers, keys, "full")
+              .unionByName(other_calls.withColumn("_call", F.lit(True)), allowMissingColumns=True)
+              .unionByName(other_answers, allowMissingColumns=True)
+              .join(tools, "name", "left")
               .withColumn("_value", F.try_parse_json("arguments")))
     types, problems = _problems("_value")
     is_call = F.col("_call").isNotNull()
@@ -108,13 +122,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                 .when(F.col("_parameters").isNull(), F.array(F.lit("unknown tool")))
                 .when(F.col("_types").isNull(), F.array(F.lit("arguments are not a JSON object")))
                 .otherwise(F.sort_array(problems)))
-    circle = F.when(is_call & F.col("step").isNull(), F.array(F.lit("circular order")))
+    circle = F.when(is_call & F.col("step").isNull() & F.col("_apart").isNull(),
+                    F.array(F.lit("circular order")))
     # Fields in alphabetical order; objects inside the arguments are sorted by parsing.
     text = F.to_json(F.struct(F.col("_value").alias("arguments"), F.col("call_id").alias("id"),
                               "name", F.col("content").alias("result")))
     return linked.withColumn("_types", types).select(
         "conv_id", "step", F.coalesce("turn", "_answered").alias("turn"), "call_id",
-        F.when(~is_call, "orphan").when(F.col("_answered").isNull(), "unanswered")
+        F.when(F.col("_apart").isNotNull(), F.col("_apart"))
+        .when(~is_call, "orphan").when(F.col("_answered").isNull(), "unanswered")
         .otherwise("answered").alias("status"),
         F.concat(problems, F.coalesce(circle, F.array().cast("array<string>"))).alias("problems"),
         text.alias("json"))
