@@ -50,8 +50,9 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-# XOR with a constant puts random numbers in a new random order.
-_ORDER_KEYS = _random.integers(0, 1 << 32, (ORDERS * FILTERS, 1), dtype=np.uint32)
+# An odd factor and an offset, modulo 2^32, put random numbers in a new random order.
+_FACTORS, _OFFSETS = _random.integers(0, 1 << 32, (2, ORDERS * FILTERS, 1), dtype=np.uint32)
+_FACTORS |= np.uint32(1)
 _FILTER_KEYS = _random.integers(1, 1 << 63, (FILTERS, ORDERS), dtype=np.uint64) | np.uint64(1)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -100,7 +101,7 @@ def _first_in_each_order(shingles: np.ndarray) -> np.ndarray:
     upper = (shingles >> np.uint64(32)).astype(np.uint32)
     firsts = np.full(ORDERS * FILTERS, np.iinfo(np.uint32).max, np.uint32)
     for i in range(0, len(upper), 1024):  # blocks that stay in the processor's cache
-        np.minimum(firsts, (upper[i:i + 1024] ^ _ORDER_KEYS).min(axis=1), out=firsts)
+        np.minimum(firsts, (upper[i:i + 1024] * _FACTORS + _OFFSETS).min(axis=1), out=firsts)
     return firsts.astype(np.uint64)
 
 

@@ -63,6 +63,10 @@ def made_up_rows(draw):
         rows.append((doc_id := doc_id + 1, " ".join(step)))
     for _ in range(40):  # one passage in otherwise different documents
         rows.append((doc_id := doc_id + 1, " ".join(passage + [f"o{draw.random()}" for _ in range(40)])))
+    for _ in range(300):  # short texts, and the same with a few words more
+        words = [f"s{draw.random()}" for _ in range(draw.randint(5, 50))]
+        more = [f"m{draw.random()}" for _ in range(draw.randint(1, max(1, (len(words) - 4) // 3)))]
+        rows += [(doc_id := doc_id + 1, " ".join(words)), (doc_id := doc_id + 1, " ".join(words + more))]
     draw.shuffle(rows)
     return rows
 
