@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.llm.components import written
 from linewise.session import reliable_checkpoint
 
 # Parameter type in a tool's schema -> pattern of the types that a JSON value has.
@@ -38,24 +39,22 @@ def call_steps(calls: DataFrame) -> DataFrame:
     ``after`` that names no call counts as none.
     """
     known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(1).alias("step"))
-    state = reliable_checkpoint(
+    state, seen = written(
         calls.select("conv_id", "call_id", "after").join(known, ["conv_id", "after"], "left")
         .select("conv_id", "call_id", F.when(F.col("step") == 1, F.col("after")).alias("jump"),
-                F.coalesce("step", F.lit(0)).cast("long").alias("step")))
+                F.coalesce("step", F.lit(0)).cast("long").alias("step")), still_open=F.count("jump"))
     open_before = None
-    while True:
-        still_open = state.where("jump IS NOT NULL").count()
-        # Every round closes some calls unless only circles are left.
-        if not still_open or still_open == open_before:
-            return state.select("conv_id", "call_id",
-                                F.when(F.col("jump").isNull(), F.col("step")).alias("step"))
-        open_before = still_open
+    # Every round closes some calls unless only circles are left.
+    while seen["still_open"] and seen["still_open"] != open_before:
+        open_before = seen["still_open"]
         ahead = state.select("conv_id", F.col("call_id").alias("jump"),
                              F.col("jump").alias("_next"), F.col("step").alias("_more"))
-        state = reliable_checkpoint(
-            state.join(ahead, ["conv_id", "jump"], "left")
-            .select("conv_id", "call_id", F.col("_next").alias("jump"),
-                    (F.col("step") + F.coalesce("_more", F.lit(0))).alias("step")))
+        moved = (state.where("jump IS NOT NULL").join(ahead, ["conv_id", "jump"], "left")
+                 .select("conv_id", "call_id", F.col("_next").alias("jump"),
+                         (F.col("step") + F.coalesce("_more", F.lit(0))).alias("step")))
+        state, seen = written(state.where("jump IS NULL").select(*moved.columns).unionByName(moved),
+                              still_open=F.count("jump"))
+    return state.select("conv_id", "call_id", F.when(F.col("jump").isNull(), F.col("step")).alias("step"))
 
 
 def _problems(arguments: str) -> Column:
