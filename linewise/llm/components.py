@@ -92,10 +92,25 @@ def _mixed(shared: DataFrame, found: DataFrame) -> DataFrame:
     grouped, _ = written(
         shared.select("_key", "_id").join(found, "_id", "left")
         .withColumn("_component", F.coalesce("_component", "_id")))
-    keys = (grouped.groupBy("_key")
+    return written(grouped.join(_keys_across(grouped), "_key"))[0]
+
+
+def _keys_across(grouped: DataFrame) -> DataFrame:
+    return (grouped.groupBy("_key")
             .agg(F.min("_component").alias("_low"), F.max("_component").alias("_high"))
             .where("_low < _high").select("_key"))
-    return written(grouped.join(keys, "_key"))[0]
+
+
+def _with_best_connected(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``keys`` that share their key, and the pairs of each item with the
+    best-connected one under each of its keys: the one whose keys have the most members."""
+    sizes = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_members")).where("_members > 1")
+    shared, _ = written(keys.join(sizes, "_key"))
+    reach = shared.groupBy("_id").agg(F.sum("_members").alias("_reach"))
+    best = (shared.join(reach, "_id").groupBy("_key")
+            .agg(F.max_by("_id", F.struct("_reach", "_id")).alias("_best")))
+    return shared, (
+        shared.join(best, "_key").where("_id != _best").select(*_pairs("_id", "_best")).distinct())
 
 
 def _shared_tokens(rest: DataFrame, tokens: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -125,28 +140,30 @@ def components_of_similar(keys: DataFrame, items: DataFrame, similarity: int,
     Comparing all items that share a key would take the square of their number, so
     pairs are left out whose result cannot change a component:
 
-    1. Each item is compared with the smallest and the largest id under its keys.
+    1. Each item is compared with the best-connected one under each of its keys. In a
+       group of copies that is the text they were made from or one close to it, which
+       most of them have a link to even where they have none to each other.
     2. Under keys that still hold several components, items that cannot have a link
        to another one are left out: two sets have at most the tokens in common that
-       occur in another component at all, and that bounds their similarity.
+       occur in another component at all, and that bounds their similarity to sets of
+       at least the least size under the key.
     3. The others are compared with a few items of other components drawn at random
        under each key, then with more, and last with all. Each round leaves fewer
        components, so groups of near copies in which not every pair is a link are
        gathered long before the last one.
     """
-    ends = (keys.groupBy("_key").agg(F.min("_id").alias("_low"), F.max("_id").alias("_high"))
-            .where("_low < _high"))
-    shared, _ = written(keys.join(ends, "_key"))
-    tested, _ = written(
-        shared.select("_id", F.explode(F.array("_low", "_high")).alias("_end"))
-        .where("_id != _end").select(*_pairs("_id", "_end")).distinct())
+    shared, closest = _with_best_connected(keys)
+    tested, _ = written(closest)
     links, _ = written(verify(_plausible(tested, items, plausible)))
     found = connected_components(links)
     rest = _mixed(shared, found)
     bounds, _ = written(
         _shared_tokens(rest, tokens).where(100 * F.col("_s") >= similarity * F.col("_n")))
+    rest = rest.join(bounds, "_id")
+    least = rest.groupBy("_key").agg(F.min("_n").alias("_least"))
+    rest = rest.join(least, "_key").where(
+        (100 + similarity) * F.col("_s") >= similarity * (F.col("_n") + F.col("_least")))
     items, _ = written(items.join(bounds, "_id"))
-    rest = rest.join(items.select("_id"), "_id")
 
     common = F.least("_a_item._s", "_b_item._s")
     possible = (((100 + similarity) * common

@@ -1,100 +1,37 @@
-"""Near-duplicate documents by the Jaccard similarity of their word shingles.
-
-A document's set holds its distinct shingles of ``WORDS`` consecutive words. Two
-documents are linked when their sets' similarity is at least ``SIMILARITY``.
-
-* Equal sets are grouped first; one document stands for each group.
-* Candidates are filtered by several global token orders. Each order ranks all
-  shingles anew, and a document's prefix is its first shingle in that order. A
-  filter asks for the same prefix under ``ORDERS`` orders at once: the product of
-  the single filters, kept as one hash, so their intersection is a plain
-  equi-join. Texts that merely share a passage rarely pass it. ``FILTERS`` such
-  filters on separate orders are tried. Two documents of similarity s agree in one
-  with probability s^4, so a link at exactly 0.75 misses all 40 with probability
-  2.5e-7 and a closer one more rarely.
-* A pair is compared when its set sizes allow a link and the sketches (four bits
-  per order) differ no more than a link's could. The comparison counts the shingles
-  of both whole texts.
-
-Only documents in candidate pairs are read again as text.
+"""Near-duplicate documents by several global token orders.
+
+Two documents are linked when the sets of their shingles of ``WORDS`` consecutive words
+have a similarity of at least ``SIMILARITY``.
+
+Each order ranks all shingles anew, and a document's prefix is its first shingle in
+that order. A filter asks for the same prefix under ``ORDERS`` orders at once: the
+product of the single filters, kept as one hash, so their intersection is a plain
+equi-join. Texts that merely share a passage rarely pass it. ``FILTERS`` such filters
+on separate orders are tried. Two documents of similarity s agree in one with
+probability s^4, so a link at exactly 0.75 misses all 40 with probability 2.5e-7 and a
+closer one more rarely. :mod:`linewise.llm.similar_texts` compares the whole texts of
+the candidates and groups the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
-from hashlib import blake2b
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from linewise.llm.components import components_of_similar, connected_components, written
-from linewise.operators.joins import lookup_join
-from linewise.session import reliable_checkpoint
+from linewise.llm.similar_texts import Method, drop_similar_texts, group_texts, mixed
 
 WORDS = 5
 SIMILARITY = 75  # percent
 ORDERS = 4
 FILTERS = 40
-# A sketch has four bits per order. A link at 75 % differs in 37.5 of the 160 orders,
-# give or take 5.4.
+# A link at 75 % differs in 40 of the 160 orders, give or take 5.5.
 SKETCH_ORDERS = 66
-BROADCAST_BYTES = 32 << 20
-
-_random = np.random.default_rng(5)
-_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
-_CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[[9, 10, 11, 12, 13, 32]] = False
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+
+_random = np.random.default_rng(7)
 # An odd factor and an offset, modulo 2^32, put random numbers in a new random order.
 _FACTORS, _OFFSETS = _random.integers(0, 1 << 32, (2, ORDERS * FILTERS, 1), dtype=np.uint32)
 _FACTORS |= np.uint32(1)
 _FILTER_KEYS = _random.integers(1, 1 << 63, (FILTERS, ORDERS), dtype=np.uint64) | np.uint64(1)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-SET = "n long, same binary, keys array<long>, sketch array<long>"
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers_up_to(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(2 * n, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers
-
-
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the text's distinct shingles.
-
-    Words are hashed together by prefix sums of a polynomial modulo 2^64. A text
-    with fewer than ``WORDS`` words has its whole sequence as its only shingle.
-    """
-    data = np.frombuffer(b" " + (text or "").encode("utf-8", "surrogatepass") + b" ", np.uint8)
-    inside = _IS_WORD[data]
-    last = np.flatnonzero(inside[1:] != inside[:-1])
-    begin, end = last[::2] + 1, last[1::2]
-    if not len(begin):
-        return np.empty(0, np.uint64)
-    power, inverse = _powers_up_to(len(data))
-    sums = np.cumsum(_CODES[data] * power[:len(data)])
-    words = _mixed((sums[end] - sums[begin - 1]) * inverse[begin])
-    size = min(WORDS, len(words))
-    joined = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        joined = joined * np.uint64(_BASE) + words[i:len(words) - size + 1 + i]
-    found = np.sort(_mixed(joined + np.uint64(size)))
-    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def _first_in_each_order(shingles: np.ndarray) -> np.ndarray:
@@ -105,108 +42,22 @@ def _first_in_each_order(shingles: np.ndarray) -> np.ndarray:
     return firsts.astype(np.uint64)
 
 
-def _describe(text: str | None):
-    shingles = shingle_set(text)
-    if not len(shingles):
-        return 0, b"", [], []
-    firsts = _mixed(_first_in_each_order(shingles))
-    keys = _mixed((firsts.reshape(FILTERS, ORDERS) * _FILTER_KEYS).sum(axis=1)
-                  + np.arange(FILTERS, dtype=np.uint64))
-    bits = (firsts & np.uint64(15)).astype(np.uint8)
-    sketch = (bits[::2] | bits[1::2] << 4).view(np.int64)
-    return (len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
-            keys.view(np.int64), sketch)
-
-
-def _described(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_describe(t) for t in texts], columns=["n", "same", "keys", "sketch"])
-
-
-def _shingles(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: shingle_set(t).view(np.int64))
-
-
-def _linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    # Pairs come sorted by one side, whose set serves all pairs in a row.
-    known = lru_cache(maxsize=16)(shingle_set)
-    for left, right in batches:
-        found = []
-        for a, b in zip(left, right, strict=True):
-            x, y = known(a), known(b)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
-        yield pd.Series(found, dtype=bool)
-
-
-def _plausible(a: str, b: str) -> Column:
-    sizes = [F.col(f"{side}.n") for side in (a, b)]
-
-    def differing(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        for distance in (2, 1):  # gather each group of four bits in its lowest one
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, distance))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    orders = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", differing), F.lit(0),
-                         lambda total, n: total + n)
-    return ((100 * F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
-            & (orders <= SKETCH_ORDERS))
-
-
-def _components(documents: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """Every row's id and set size, and the component of every id that has links."""
-    sets = reliable_checkpoint(documents.select(
-        F.col(doc_id).alias("_id"), F.pandas_udf(_described, SET)(text).alias("_set"))
-        .select("_id", "_set.*"))
-    usable = sets.where("_id IS NOT NULL AND n > 0")
-    classes = usable.groupBy("same").agg(F.min("_id").alias("_first"))
-    members = reliable_checkpoint(usable.join(classes, "same"))
-    equal = (members.where("_id != _first")
-             .select(F.col("_id").alias("_a"), F.col("_first").alias("_b")))
-    items = members.where("_id = _first").dropDuplicates(["same"])
-
-    def texts_of(ids: DataFrame) -> DataFrame:
-        return lookup_join(documents.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")),
-                           ids, "_id", "inner", max_broadcast_bytes=BROADCAST_BYTES)
-
-    def tokens(ids: DataFrame) -> DataFrame:
-        return (texts_of(ids).select("_id", F.explode(F.pandas_udf(_shingles, "array<long>")("_text"))
-                                     .alias("_token")).distinct())
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs, _ = written(pairs)
-        wanted, _ = written(pairs.select(F.explode(F.array("_a", "_b")).alias("_id")).distinct())
-        texts = reliable_checkpoint(texts_of(wanted))
-        for side in ("_a", "_b"):
-            pairs = pairs.join(texts.select(F.col("_id").alias(side),
-                                            F.col("_text").alias(f"{side}_text")), side)
-        return pairs.where(F.pandas_udf(_linked, "boolean")("_a_text", "_b_text")).select("_a", "_b").distinct()
-
-    near = components_of_similar(items.select(F.explode("keys").alias("_key"), "_id"),
-                                 items.select("_id", "n", "sketch"), SIMILARITY, _plausible,
-                                 verify, tokens)
-    links = equal.unionByName(near.select(F.col("_id").alias("_a"),
-                                          F.col("_component").alias("_b")))
-    return sets.select("_id", "n"), connected_components(links)
+def _describe(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = mixed(_first_in_each_order(shingles))
+    keys = mixed((firsts.reshape(FILTERS, ORDERS) * _FILTER_KEYS).sum(axis=1)
+                 + np.arange(FILTERS, dtype=np.uint64))
+    return keys, firsts
 
 
-def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``, the
-    smallest id that it reaches through links, itself included.
+TOKEN_ORDERS = Method(WORDS, SIMILARITY, _describe, SKETCH_ORDERS)
+
 
-    Documents without words have no shingles and no links. Rows that repeat an id
-    count as one document with several texts, linked when any of them is. A row
-    whose id is NULL has its shingles counted and a NULL component.
-    """
-    sizes, components = _components(documents, doc_id, text)
-    return (sizes.join(components, "_id", "left")
-            .select(F.col("_id").alias(doc_id), F.col("n").alias("n_shingles"),
-                    F.coalesce("_component", "_id").alias("component_id")))
+def group_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every document's id, ``n_shingles`` and ``component_id``: see
+    :func:`linewise.llm.similar_texts.group_texts`."""
+    return group_texts(documents, TOKEN_ORDERS, doc_id, text)
 
 
 def drop_similar(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, columns unchanged, less all but the smallest id of each component."""
-    _, components = _components(documents, doc_id, text)
-    dropped = components.select(F.col("_id").alias(doc_id))
-    return lookup_join(documents, dropped, doc_id, "left_anti",
-                       max_broadcast_bytes=BROADCAST_BYTES).select(*documents.columns)
+    return drop_similar_texts(documents, TOKEN_ORDERS, doc_id, text)

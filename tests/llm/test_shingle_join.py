@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linewise.llm import shingle_join as sj
+from linewise.llm import similar_texts
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id string"
 
@@ -40,7 +41,7 @@ def slow_groups(rows):
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("aB é\t\x85\xa0\n"), max_size=80))
 def test_set_sizes(text):
-    assert len(sj.shingle_set(text)) == len(slow_set(text))
+    assert len(similar_texts.shingle_set(text, sj.WORDS)) == len(slow_set(text))
 
 
 def edited(draw, words, changes):
@@ -94,3 +95,29 @@ def test_drops_all_but_the_first_of_a_group(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert sj.group_similar(docs).collect() == [] and sj.drop_similar(docs).collect() == []
+
+
+def copies_of_one_text(draw, copies):
+    """One text and near copies of it, of which many have no link to each other."""
+    words = [f"w{i}" for i in range(150)]
+    return [(i, edited(draw, words, i and draw.randint(1, 14))) for i in range(copies + 1)]
+
+
+def test_compared_pairs_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    compared = []
+
+    def counting(keys, items, similarity, plausible, verify, tokens):
+        def counted(pairs):
+            pairs = pairs.persist()
+            compared[-1] += pairs.count()
+            return verify(pairs)
+        return gather(keys, items, similarity, plausible, counted, tokens)
+    gather = similar_texts.components_of_similar
+    monkeypatch.setattr(similar_texts, "components_of_similar", counting)
+    for copies in (150, 600):
+        rows = copies_of_one_text(random.Random(3), copies)
+        compared.append(0)
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = sj.group_similar(docs).collect()
+        assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == slow_groups(rows)
+    assert max(n / copies for n, copies in zip(compared, (150, 600), strict=True)) < 20, compared
