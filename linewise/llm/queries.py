@@ -15,6 +15,7 @@ from linewise.llm import (
     mixing,
     preference_quality,
     shingle_join,
+    similarity_sketch,
     surrogates,
     url_rules,
     warc,
@@ -117,6 +118,11 @@ def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return shingle_join.group_similar(_table(spark, sf_dir, "documents"))
 
 
+def mark_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its close copies' smallest id, and whether it is that one."""
+    return similarity_sketch.mark_near_copies(_table(spark, sf_dir, "documents"))
+
+
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages as WARC archives in the shared folder and read them back."""
     folder = fresh_dir(spark, "archive")
