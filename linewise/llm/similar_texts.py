@@ -34,7 +34,12 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
-SET = "n long, same binary, keys array<long>, sketch array<long>"
+# Each set has a bitmap of so many parities. Two sets differ in at least as many shingles
+# as their bitmaps in bits, which rules out most pairs of sets of up to a few times as
+# many shingles without losing a link.
+PARITIES = 512
+
+SET = "n long, same binary, keys array<long>, sketch array<long>, parity array<long>"
 
 
 @dataclass(frozen=True)
@@ -96,14 +101,16 @@ def _described(method: Method):
     def describe(text: str | None):
         shingles = shingle_set(text, method.words)
         if not len(shingles):
-            return 0, b"", [], []
+            return 0, b"", [], [], []
         keys, numbers = method.describe(shingles)
         bits = (numbers & np.uint64(15)).astype(np.uint8)  # four of each coordinate
+        odd = np.bincount((shingles % PARITIES).astype(np.int64), minlength=PARITIES) & 1
         return (len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
-                keys.view(np.int64), (bits[::2] | bits[1::2] << 4).view(np.int64))
+                keys.view(np.int64), (bits[::2] | bits[1::2] << 4).view(np.int64),
+                np.packbits(odd.astype(bool)).view(np.int64))
 
     def batch(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([describe(t) for t in texts], columns=["n", "same", "keys", "sketch"])
+        return pd.DataFrame([describe(t) for t in texts], columns=["n", "same", "keys", "sketch", "parity"])
     return F.pandas_udf(batch, SET)
 
 
@@ -138,7 +145,11 @@ def _plausible(method: Method) -> Callable[[str, str], Column]:
         sizes = [F.col(f"{side}.n") for side in (a, b)]
         coordinates = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", differing), F.lit(0),
                                   lambda total, n: total + n)
+        different = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i]))
+                        for i in range(PARITIES // 64))
         return ((100 * F.least(*sizes) >= method.similarity * F.greatest(*sizes))
+                & ((100 + method.similarity) * different
+                   <= (100 - method.similarity) * (sizes[0] + sizes[1]))
                 & (coordinates <= method.most_differing))
     return plausible
 
@@ -174,7 +185,7 @@ def _components(documents: DataFrame, method: Method, doc_id: str,
         return pairs.where(_linked(method)("_a_text", "_b_text")).select("_a", "_b").distinct()
 
     near = components_of_similar(items.select(F.explode("keys").alias("_key"), "_id"),
-                                 items.select("_id", "n", "sketch"), method.similarity,
+                                 items.select("_id", "n", "sketch", "parity"), method.similarity,
                                  _plausible(method), verify, tokens)
     links = equal.unionByName(near.select(F.col("_id").alias("_a"),
                                           F.col("_component").alias("_b")))
