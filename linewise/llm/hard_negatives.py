@@ -16,8 +16,9 @@ anchors once. In each meeting Fagin's threshold algorithm searches the rows:
   can have. Once it is strictly below the last wanted score of every window, or below
   the window itself, no other row matters, not even as a tie.
 
-In dense vectors of many dimensions most rows of a block are met before that, and the
-search costs about as much as scoring them all. The blocks' results, a few rows for each
+In dense vectors of many dimensions most rows of a block are met before that. Once half
+of them are, the others are scored without the lists, so no search costs much more than
+scoring the block. The blocks' results, a few rows for each
 anchor, are merged by ordinary window functions. Memory is bounded by the block sizes.
 """
 
@@ -54,27 +55,35 @@ def search(vectors: np.ndarray, order: np.ndarray, ids: np.ndarray, wanted: np.n
            anchor: np.ndarray, windows: list[tuple[int, int]], k: int) -> tuple[list, np.ndarray]:
     """The ``k`` best of the ``wanted`` rows in each window of scores, and all scores met.
 
-    ``order`` has the rows of ``vectors`` by each component, in ascending order.
+    ``order`` has, for each component, the rows of ``vectors`` in ascending order.
     """
     n = len(vectors)
-    scores, met, depth = np.zeros(n, np.int64), np.zeros(n, bool), 0
-    used = np.flatnonzero(anchor)
-    lists = np.where(anchor[used] > 0, order[::-1, used], order[:, used])
+    scores, met, depth = np.zeros(n, vectors.dtype), np.zeros(n, bool), 0
+    from_end, from_start = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
+    lowest_top = min(top for _, top in windows)
     while True:
-        reach = n if not len(used) else min(n, max(FIRST_DEPTH, 2 * depth))
-        new = np.zeros(n, bool)
-        new[lists[depth:reach].ravel()] = True
-        new = np.flatnonzero(~met if reach == n else new & ~met)
+        # Lists that lead to known rows mostly are no help: the rest is scored without them.
+        helpful = anchor.any() and 2 * np.count_nonzero(met) <= n
+        reach = min(n, max(FIRST_DEPTH, 2 * depth)) if helpful else n
+        new = np.full(n, reach == n)
+        if reach < n:
+            new[order[from_start, depth:reach]] = True
+            new[order[from_end, n - reach:n - depth]] = True
+        new = np.flatnonzero(new & ~met)
         scores[new] = vectors[new] @ anchor
         met[new], depth = True, reach
+        # The greatest score that a row not met yet can have.
+        threshold = None if met.all() else int(
+            vectors[order[from_start, depth - 1], from_start] @ anchor[from_start]
+            + vectors[order[from_end, n - depth], from_end] @ anchor[from_end])
+        if threshold is not None and threshold >= lowest_top:
+            continue  # no score in that window is above it
         inside = np.flatnonzero(met & wanted)
-        best = [_top(inside[(scores[inside] >= low) & (scores[inside] <= high)], scores, ids, k)
-                for low, high in windows]
-        if met.all():
-            return best, scores
-        threshold = int(vectors[lists[depth - 1], used] @ anchor[used])
-        if all(threshold < (max(low, int(scores[rows[-1]])) if len(rows) == k else low)
-               for rows, (low, _) in zip(best, windows, strict=True)):
+        own = scores[inside]
+        best = [_top(inside[(own >= low) & (own <= top)], scores, ids, k) for low, top in windows]
+        if threshold is None or all(
+                threshold < (max(low, int(scores[rows[-1]])) if len(rows) == k else low)
+                for rows, (low, _) in zip(best, windows, strict=True)):
             return best, scores
 
 
@@ -87,9 +96,11 @@ def _searcher(k: int, same_label: bool):
             greatest = vectors.shape[1] * float(abs(vectors).max(initial=0)) * float(abs(each).max(initial=0))
             if greatest >= 1 << 63:
                 raise ValueError("inner products of these vectors leave the range of 64 bits")
-            if greatest < 1 << 53:  # whole numbers up to here are exact, and faster to multiply
-                vectors, each = vectors.astype(float), each.astype(float)
-            order = np.argsort(vectors, axis=0, kind="stable")
+            for kind, exact in ((np.float32, 1 << 24), (np.float64, 1 << 53)):
+                if greatest < exact:  # whole numbers stay exact, and are faster to multiply
+                    vectors, each = vectors.astype(kind), each.astype(kind)
+                    break
+            order = np.argsort(vectors.T, axis=1, kind="stable")
             ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
             for anchor_id, label, windows, anchor in zip(
                     anchors["id"], anchors["label"], anchors["windows"], each, strict=True):

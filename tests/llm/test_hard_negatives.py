@@ -65,7 +65,7 @@ def test_odd_rows(spark):
 def test_stops_before_all_rows_are_scored():
     vectors = np.array([[i, 0] for i in range(5000)])
     ids = np.arange(5000)
-    best, scores = hn.search(vectors, np.argsort(vectors, axis=0), ids, ids % 2 == 0,
+    best, scores = hn.search(vectors, np.argsort(vectors.T, axis=1), ids, ids % 2 == 0,
                              np.array([3, 0]), [(0, 14_900)], 2)
     assert best[0].tolist() == [4966, 4964] and 0 < np.count_nonzero(scores) < 200
 
