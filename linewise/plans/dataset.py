@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.plans import counts, employees, files, jobs, movies, ratings, words
+from linewise.plans import counts, employees, files, history, jobs, movies, ratings, words
 from linewise.session import fresh_dir
 from linewise.sources.lines import LINE_TABLES, load_table, table_path
 from linewise.sources.sinks import read_clustered, read_tsv, write_tsv
@@ -144,6 +144,7 @@ run_departments_without_employees = _over(employees.departments_without_employee
 run_department_headcount = _over(employees.department_headcount, "employee_lines", "department_lines")
 run_hires_per_year_by_department = _over(employees.hires_per_year_by_department, "employee_lines")
 run_employee_tenure_by_department = _over(employees.employee_tenure_by_department, "employee_lines", "department_lines")
+run_hiring_report = _over(employees.hiring_report, "employee_lines", "department_lines")
 run_employee_sequence_by_department = _over(employees.employee_sequence_by_department, "employee_lines")
 run_first_in_department_carried = _over(employees.first_in_department_carried, "employee_lines")
 run_employees_by_department_order = _over(employees.employees_by_department_order, "employee_lines")
@@ -306,6 +307,9 @@ run_user_activity_summary = _over(ratings.user_activity_summary, "rating_lines")
 run_ratings_per_month = _over(ratings.ratings_per_month, "rating_lines")
 run_user_rating_sessions = _over(ratings.user_rating_sessions, "rating_lines")
 run_movie_rating_trend = _over(ratings.movie_rating_trend, "rating_lines")
+run_rating_history = _over(history.rating_history, "rating_lines")
+run_user_retention = _over(history.user_retention, "rating_lines")
+run_weighted_rating_sample = _over(history.weighted_rating_sample, "rating_lines")
 run_rating_distribution_per_movie = _over(ratings.rating_distribution_per_movie, "rating_lines")
 run_approx_distinct_users_per_movie = _over(ratings.approx_distinct_users_per_movie, "rating_lines")
 run_approx_median_rating_per_movie = _over(ratings.approx_median_rating_per_movie, "rating_lines")

@@ -71,6 +71,13 @@ def departments_without_employees(employee_lines: DataFrame,
     return rec.current_departments(department_lines).join(used, "dept_no", "left_anti")
 
 
+def departments_with_employees(employee_lines: DataFrame,
+                               department_lines: DataFrame) -> DataFrame:
+    """Departments that some employee line names."""
+    used = rec.employee_records(employee_lines).select("dept_no").distinct()
+    return rec.current_departments(department_lines).join(used, "dept_no", "left_semi")
+
+
 def department_headcount(employee_lines: DataFrame, department_lines: DataFrame) -> DataFrame:
     """Current employees per department name; unknown departments as Not Found.
 
@@ -101,6 +108,22 @@ def hires_per_year_by_department(employee_lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hires")))
 
 
+def hiring_report(employee_lines: DataFrame, department_lines: DataFrame) -> DataFrame:
+    """Hires of the current employees by department, year and gender, with all subtotals.
+
+    A NULL dept_no, hire_year or gender means all together; an empty field is ''. The
+    employees are counted once per combination, and the eight kinds of totals are sums
+    over those counts.
+    """
+    hires = (_with_hire_date(employee_lines)
+             .groupBy("dept_no", F.substring("hire_date", 1, 4).cast("int").alias("hire_year"), "gender")
+             .agg(F.count(F.lit(1)).alias("n")))
+    totals = hires.cube("dept_no", "hire_year", "gender").agg(F.sum("n").alias("hires"))
+    name = F.when(F.col("dept_no").isNotNull(), F.coalesce("dept_name", F.lit(NOT_FOUND)))
+    return (lookup_join(totals, rec.current_departments(department_lines), "dept_no")
+            .select("dept_no", name.alias("dept_name"), "hire_year", "gender", "hires"))
+
+
 def employee_tenure_by_department(employee_lines: DataFrame, department_lines: DataFrame,
                                   as_of: str = "2025-01-01") -> DataFrame:
     """Completed years since hire of the current employees, per dept_no.

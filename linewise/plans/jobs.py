@@ -196,7 +196,7 @@ def secondary_sort_join_job(spark: SparkSession, employees_path: str,
         departments = read_lines(spark, departments_path)
         write_clustered(emp_plans.secondary_sort_join(emp, departments), "dept_no",
                         ["emp_no", "file_name", "byte_offset"], _EMP_OUT, files, output_path,
-                        keys=rec.current_departments(departments))
+                        keys=emp_plans.departments_with_employees(emp, departments))
         _write_rejects(rec.employee_rejects(emp), rejected_path)
     return _run(spark, [output_path, rejected_path], body)
 
@@ -208,10 +208,11 @@ def department_clustered_export(spark: SparkSession, employees_path: str,
     and sorted by emp_no; writes emp_no, first_name, gender, dept_name, dept_no."""
     def body():
         departments = read_lines(spark, departments_path)
-        joined = emp_plans.secondary_sort_join(read_lines(spark, employees_path), departments)
+        emp = read_lines(spark, employees_path)
+        joined = emp_plans.secondary_sort_join(emp, departments)
         write_clustered(joined, "dept_no", ["emp_no", "file_name", "byte_offset"],
                         [*_EMP_OUT, "dept_no"], files, output_path,
-                        keys=rec.current_departments(departments))
+                        keys=emp_plans.departments_with_employees(emp, departments))
     return _run(spark, [output_path], body)
 
 

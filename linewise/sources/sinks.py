@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from linewise.functions.fields import join_tab
 from linewise.operators.joins import lookup_join
@@ -38,6 +39,23 @@ def write_tsv(df: DataFrame, cols: Sequence[str | Column], path: str) -> None:
 SLOT = "slot"
 
 
+# Up to so many keys are dealt to files without sorting them on the cluster.
+FEW_KEYS = 1000
+
+
+def _dealt(keys: DataFrame, key: str, n: int) -> DataFrame:
+    """Each distinct key with its slot: 0, 1, ..., n-1, 0, ... in the order of the keys."""
+    keys = keys.select(key).distinct()
+    few = keys.limit(FEW_KEYS + 1).collect()
+    if len(few) <= FEW_KEYS:
+        order = sorted((row[0] for row in few), key=lambda k: (k is not None, k))
+        return keys.sparkSession.createDataFrame(
+            [(k, i % n) for i, k in enumerate(order)],
+            StructType([keys.schema[key], StructField(SLOT, IntegerType())]))
+    numbered = sequence_within_groups(keys, [], [key])
+    return numbered.select(key, F.pmod(F.col("seq") - 1, F.lit(n)).cast("int").alias(SLOT))
+
+
 def write_clustered(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
                     n: int, path: str, keys: DataFrame | None = None) -> None:
     """Write so that all rows of a key sit in one of ``n`` files, each sorted
@@ -45,14 +63,12 @@ def write_clustered(df: DataFrame, key: str, order: Sequence[str], cols: Sequenc
 
     The keys, in order, are dealt slots 0, 1, ..., n-1, 0, ... and the file for
     slot ``p`` is written under ``slot=p/``: rows are hash-clustered on the slot,
-    so one task writes each slot as one file, and every slot gets keys when there
-    are at least ``n``. The keys are numbered by a range sort, whatever their
-    number. ``keys`` is a table that holds every key, if one is at hand; without
-    it, ``df`` is computed a second time to find them.
+    so one task writes each slot as one file. ``keys`` is a cheaper table with the keys
+    of ``df``, if one is at hand; without it, ``df`` is computed a second time to find
+    them. There are ``n`` files when at least ``n`` keys have rows, unless ``keys`` also
+    holds some that have none.
     """
-    numbered = sequence_within_groups((df if keys is None else keys).select(key).distinct(),
-                                      [], [key])
-    slots = numbered.select(key, F.pmod(F.col("seq") - 1, F.lit(n)).cast("int").alias(SLOT))
+    slots = _dealt(df if keys is None else keys, key, n)
     placed = (lookup_join(df, slots, key, "inner").repartition(n, SLOT)
               .sortWithinPartitions(SLOT, key, *order))
     (placed.select(SLOT, join_tab(*_cols(cols)).alias("value"))

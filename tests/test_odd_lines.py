@@ -188,3 +188,15 @@ def test_tenure_counts_completed_years(spark):
                                     + ["9,1990-01-01,A,B,F,2000-06-01,"]})
     found = employee_tenure_by_department(staff, line_table(spark, {"d": ["d1,One"]}))
     assert {tuple(r) for r in found.collect()} == {("d1", "One", 3, 19 / 3, 0, 10), ("", "Not Found", 1, 24.0, 24, 24)}
+
+
+def test_every_file_gets_a_department_that_has_employees(spark, tmp_path):
+    departments = [(f"d{i}", f"Name {i}") for i in range(9)]
+    employees = [(i, f"{i},1970-01-01,A,B,F,2000-01-01,d{i % 9}") for i in range(90) if i % 9 != 3]
+    for name, rows in (("departments", [(i, ",".join(d)) for i, d in enumerate(departments)]),
+                       ("employees", employees)):
+        (spark.createDataFrame([("f", *r) for r in rows], "file_name string, byte_offset long, line string")
+         .write.parquet(f"{tmp_path}/{name}.parquet"))
+    result = jobs.department_clustered_export(spark, f"{tmp_path}/employees.parquet",
+                                              f"{tmp_path}/departments.parquet", f"{tmp_path}/out")
+    assert result.status == 0 and len(list(tmp_path.glob("out/slot=*/part-*"))) == 8
