@@ -117,19 +117,25 @@ def _name(word: str, numbers, last: str | None) -> str:
     return (made + (_VOWELS[script][0] if last == "f" else "")).capitalize()
 
 
+# After so many attempts each, names and addresses get longer: a short form has few
+# surrogates, and a table may hold more entities of that form.
+DRAWS_PER_LENGTH = 4
+
+
 def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     """The canonical replacement of a canonical value; ``draw`` numbers the attempts."""
     numbers = _numbers(key, kind, value, draw)
+    longer = "xx" * (draw // DRAWS_PER_LENGTH)
     if kind == "ip":
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
     if kind.startswith("name"):
         first, *rest = re.split(r"([ -])", value)
-        return _name(first, numbers, kind[-1]) + "".join(
+        return _name(first + longer, numbers, kind[-1]) + "".join(
             part if part in " -" else _name(part, numbers, None) for part in rest)
     if kind == "email":
         local, _, domain = value.partition("@")
         name, dot, ending = domain.rpartition(".")
-        return f"{_same_form(local, numbers)}@{_same_form(name, numbers)}{dot}{ending}"
+        return f"{_same_form(local + longer, numbers)}@{_same_form(name, numbers)}{dot}{ending}"
     made = _same_form(value, numbers)
     if kind == "card" and _check_digit(value[:-1]) == value[-1]:
         made = made[:-1] + _check_digit(made[:-1])

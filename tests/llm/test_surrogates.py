@@ -58,6 +58,16 @@ def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     assert again and len(set(made)) == 20 and not set(made) & set(values[:20])
 
 
+@pytest.mark.parametrize(("kind", "values"), [
+    ("email", [f"{a}@{b}.co" for a in "abcdef" for b in "abcdef"]),  # as many as there are of this form
+    ("name-m", [f"{a}{b}" for a in "BCDFGHJKLM" for b in "aeiou"])])
+def test_short_forms_do_not_run_out(spark, kind, values):
+    entities = spark.createDataFrame([(kind, v) for v in values], "kind string, value string")
+    again = {r.value: r.draw for r in su.redrawn(entities, KEY).collect()}
+    made = {su.surrogate(KEY, kind, v, again.get(v, 0)) for v in values}
+    assert len(made) == len(values) and not made & set(values)
+
+
 def test_a_table_of_documents(spark):
     rows = list(enumerate(TEXTS + CLEAN)) + [(50, None), (None, TEXTS[0]), (0, TEXTS[0]), (51, "x " * 300_000)]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, entities string")
