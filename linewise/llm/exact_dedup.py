@@ -104,7 +104,8 @@ def drop_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """The documents without exact copies, with their columns unchanged.
 
     Only digests that occur more than once are looked up. Repeated rows agree in
-    id and text, so they are told apart by a final aggregate over those alone.
+    id and text, so they are told apart by a final aggregate over those alone, which keeps
+    the smallest row.
     """
     digests = _digests(documents, doc_id, text)
     heavy, rest = _groups(digests)
@@ -115,11 +116,12 @@ def drop_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                       .where(F.col("_id").eqNullSafe(F.col("_keep_id")))
                       .groupBy("_digest").agg((F.count(F.lit(1)) > 1).alias("_repeated")))
     copied = reliable_checkpoint(copied.join(rows_at_winner, "_digest"))
-    found = lookup_join(documents.withColumn("_digest", text_digest(text)), copied, "_digest",
-                        max_broadcast_bytes=BROADCAST_BYTES)
-    stays = F.col("_repeated").isNull() | F.col(doc_id).eqNullSafe(F.col("_keep_id"))
-    once = found.where(stays & ~F.coalesce("_repeated", F.lit(False))).select(*documents.columns)
-    columns = F.struct(*[F.col(c) for c in documents.columns])
+    # The documents' own columns travel in one struct, whatever their names are.
+    rows = documents.select(F.struct("*").alias("_document"), text_digest(text).alias("_digest"))
+    found = lookup_join(rows, copied, "_digest", max_broadcast_bytes=BROADCAST_BYTES)
+    stays = F.col("_repeated").isNull() | F.col("_document")[doc_id].eqNullSafe(F.col("_keep_id"))
+    once = found.where(stays & ~F.coalesce("_repeated", F.lit(False))).select("_document.*")
     repeated = (found.where(stays & F.col("_repeated")).groupBy("_digest")
-                .agg(F.first(columns).alias("_row")).select("_row.*"))
+                .agg(F.min_by("_document", F.to_json("_document")).alias("_document"))
+                .select("_document.*"))
     return once.unionByName(repeated)

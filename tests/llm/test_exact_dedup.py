@@ -71,3 +71,11 @@ def test_summaries_name_every_frequent_digest(spark, monkeypatch):
 def test_empty_table(spark):
     assert exact_dedup.mark_copies(frame(spark, [])).collect() == []
     assert exact_dedup.drop_copies(frame(spark, [])).collect() == []
+
+
+def test_other_columns_of_any_name_stay(spark):
+    rows = [(1, "a b", 7, "x"), (1, "a  b", 7, "w"), (2, "a b", 8, "v"), (3, None, 9, "u")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _digest int, _keep_id string")
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "a  b", 7, "w"), (3, None, 9, "u")]
