@@ -9,7 +9,7 @@ between, so a lost executor never costs more than the stage it was working on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm import decontamination, exact_dedup, mixing, preference_quality, shingle_join
@@ -17,6 +17,12 @@ from linewise.llm.queries import source_weights, word_count
 from linewise.session import fresh_dir
 
 
+def _carried(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` for an operator to work on, and all columns in the struct ``document``,
+    where no name can clash with the operator's."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from all labels, does not reject."""
     model = preference_quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -35,14 +41,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("leaked.n_hit = 0").select(*docs.columns)
+    found = decontamination.find_passages(_carried(docs, "text"),
+                                          spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where("leaked.n_hit = 0").select("document.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixture of the sources, by weight, as shuffled shards."""
-    plan = mixing.plan_mix(docs.withColumn("size", word_count()), source_weights(docs))
-    return mixing.mixture(plan).select(*docs.columns, "shard")
+    """The mixture of the sources, by weight, as shuffled shards.
+
+    ``shard`` gets underscores in front where the documents have that column already.
+    """
+    shard = "shard"
+    while shard in docs.columns:
+        shard = "_" + shard
+    sized = _carried(docs, "doc_id", "source", word_count().alias("size"))
+    plan = mixing.plan_mix(sized, source_weights(docs))
+    return mixing.mixture(plan).select("document.*", F.col("shard").alias(shard))
 
 
 STAGES = [
