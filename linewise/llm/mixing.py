@@ -15,6 +15,8 @@ together by sorting its rows by a hash.
 
 Nothing depends on the number of tasks or on arrival order, so reruns agree.
 Tables used for planning have one row per source, per block or per histogram bin.
+Documents meet them where they are while these tables are small enough to broadcast,
+so a source that holds most of the documents is never gathered in one task.
 A group of the tree's first level has one row per source; later levels have fewer.
 
 A NULL source is a source of its own. Documents of size 0 (NULL or empty texts)
@@ -54,6 +56,11 @@ def _key(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
 
 
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their source; ``sources`` has one row for each."""
+    return lookup_join(rows, sources, "source", "inner", max_broadcast_bytes=BROADCAST_BYTES)
+
+
 def share_targets(sources: DataFrame, most: int = MAX_PASSES) -> DataFrame:
     """``sources`` (``source``, ``source_size``, ``weight``) with a ``target`` each.
 
@@ -92,8 +99,8 @@ def _last_pass(placed: DataFrame, sources: DataFrame) -> DataFrame:
     state = reliable_checkpoint(state.where("_rest > 0"))
     for level in range(ORDER_BITS // BIN_BITS):
         fine = F.shiftright("_place", ORDER_BITS - BIN_BITS * (level + 1))
-        bins = (placed.withColumns({"_fine": fine, "_bin": F.shiftright(fine, BIN_BITS)})
-                .join(state, ["source", "_bin"])
+        bins = (_with_source(placed.withColumn("_fine", fine), state)
+                .where(F.shiftright("_fine", BIN_BITS) == F.col("_bin"))
                 .groupBy("source", "_rest", "_fine").agg(F.sum("size").alias("_words")))
         upto = F.sum("_words").over(Window.partitionBy("source").orderBy("_fine"))
         state = reliable_checkpoint(
@@ -104,7 +111,7 @@ def _last_pass(placed: DataFrame, sources: DataFrame) -> DataFrame:
     ends = state.withColumnRenamed("_bin", "_cut")
     # Of the documents left out, the one that brings the sum closest to the target.
     off = F.abs(F.col("_rest") - F.col("size"))
-    extra = (placed.join(ends, "source").where((F.col("_place") >= F.col("_cut")) & (off < F.col("_rest")))
+    extra = (_with_source(placed, ends).where((F.col("_place") >= F.col("_cut")) & (off < F.col("_rest")))
              .groupBy("source").agg(F.min(F.struct(off, "_place")).alias("_e"))
              .select("source", F.col("_e._place").alias("_extra")))
     return ends.join(extra, "source", "left").drop("_rest")
@@ -187,7 +194,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, size: str = "size",
                         shards)
     # One row per block and source, with the shard of each pass that takes it.
     draws = (dealt.withColumn("_draw", F.explode(F.expr("sequence(_first, _first + _blocks - 1)")))
-             .join(sources.select("source", "_per_pass"), "source")
+             .transform(_with_source, sources.select("source", "_per_pass"))
              .groupBy(F.concat_ws("/", F.col("_draw") % F.col("_per_pass"), "source").alias("_block"))
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  F.floor(F.col("_draw") / F.col("_per_pass")), "shard"))).alias("_shard_of")))

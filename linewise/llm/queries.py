@@ -109,8 +109,8 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     sizes = reliable_checkpoint(_table(spark, sf_dir, "documents").select(
         "doc_id", "source", word_count().alias("size")))
     plan = mixing.plan_mix(sizes, source_weights(sizes))
-    return plan.select("doc_id", "source", "size", "source_size", "target",
-                       (F.col("size") * F.size("shards")).alias("taken"), "shards")
+    return plan.select("doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"), "source", "shards")
 
 
 def group_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def test_sources_meet_their_targets(spark):
     assert made.count() == sum(len(r.shards) for r in plan)
 
 
+def test_documents_are_not_gathered_by_source(spark):
+    docs = frame(spark, [(i, "hot", 5) for i in range(50)])
+    sources = docs.select("source").distinct()
+    plan = mixing._with_source(docs, sources)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_the_tree_deals_every_block_once(spark):
     quotas = {"a": 700, "b": 5, "c": 1300, None: 1}
     rows = [(s, i, n) for i, (s, n) in enumerate(quotas.items())]
