@@ -46,8 +46,8 @@ BATCH_BYTES = 8 << 20
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 WRITTEN = "name string, records long, bytes long"
-RECORD = ("page_id long, url string, payload_bytes long, payload_digest string, "
-          "record_type string, refers_to long")
+RECORD = ("page_id long, payload_bytes long, payload_digest string, "
+          "record_type string, refers_to long, url string")
 
 
 def _record_id(page_id, digest: str, repeat: int) -> str:
@@ -77,11 +77,17 @@ def _record(page_id, url, payload: bytes, digest: str, repeat: int, refers_to, d
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of ``folder``. Spark names object stores by the connector
+    (``s3a://``, ``s3n://``), Arrow by the store alone (``s3://``)."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 class _Files:
     """Rolling output files of one shard, moved into place when complete."""
 
     def __init__(self, folder: str, shard: int, most: int):
-        self.store, self.root = fs.FileSystem.from_uri(folder)
+        self.store, self.root = _storage(folder)
         self.shard, self.most, self.number, self.out = shard, most, 0, None
         self.written: list[tuple[str, int, int]] = []
 
@@ -195,7 +201,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0,
     both = (pages.withColumn("decides", F.lit(False))
             .unionByName(copies, allowMissingColumns=True)
             .withColumn("shard", shard_of(F.coalesce("page_id", F.lit((1 << 63) - 1))))
-            .repartition(len(starts) + 1, "shard")
+            .repartitionById(len(starts) + 1, "shard")
             .sortWithinPartitions("shard", F.col("page_id").asc_nulls_last(), "digest",
                                   F.col("decides").desc(), "url"))
     manifest = f"{folder}/manifest"
@@ -226,8 +232,8 @@ def _records(stream) -> Iterator[tuple]:
                 len(payload) != size or b32encode(sha1(payload).digest()).decode() != digest):
             raise ValueError(f"damaged payload in {head['warc-record-id']}")
         number = lambda name: int(head[name]) if head.get(name) else None
-        yield (number("page-id"), head["warc-target-uri"], size, digest, head["warc-type"],
-               number("refers-to-page-id"), payload.decode("utf-8", "surrogatepass"))
+        yield (number("page-id"), size, digest, head["warc-type"], number("refers-to-page-id"),
+               head["warc-target-uri"], payload.decode("utf-8", "surrogatepass"))
 
 
 def read_archive(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
@@ -239,13 +245,13 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = False) -> Da
     columns = [c.split()[0] for c in RECORD.split(", ")] + ["html"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _storage(folder)
         for name in (name for batch in batches for name in batch["name"]):
             with gzip.open(store.open_input_file(f"{root}/{name}")) as stream:
                 rows, size = [], 0
                 for record in _records(stream):
                     rows.append(record if payloads else record[:-1])
-                    size += record[2] if payloads else 100
+                    size += record[1] if payloads else 100
                     if size > BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=columns[:len(rows[0])])
                         rows, size = [], 0

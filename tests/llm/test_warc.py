@@ -69,6 +69,22 @@ def test_files_do_not_depend_on_partitions(spark):
     assert files_in(paths[0]) == files_in(paths[1])
 
 
+def test_every_shard_has_its_own_task(spark):
+    path = folder()
+    pages = [(i, "u", f"{i:04d}" * 25) for i in range(80)]
+    warc.write_archive(frame(spark, pages), path, shard_bytes=1000)
+    parts = [n for n in os.listdir(f"{path}/manifest") if n.startswith("part-")]
+    assert len({n[:7] for n in files_in(path)}) == len(parts) == 8
+
+
+def test_object_stores_by_the_name_of_sparks_connector(monkeypatch):
+    asked = []
+    monkeypatch.setattr(warc.fs, "FileSystem", type("Asked", (), {"from_uri": asked.append}))
+    for folder_name in ("s3a://crawl/new", "s3://crawl/new", "file:///crawl/s3a://x"):
+        warc._storage(folder_name)
+    assert asked == ["s3://crawl/new", "s3://crawl/new", "file:///crawl/s3a://x"]
+
+
 def test_small_payloads_are_always_stored(spark):
     path = folder()
     warc.write_archive(frame(spark, [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]),
