@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words joined by single spaces. Every run of
-``WINDOW`` consecutive words of a benchmark item is a pattern; an item with
-fewer words is one pattern. All patterns form a single automaton, built once in
-each task, so each document is scanned once whatever their number.
+Texts are normalised to lower-case words, and the benchmark's words are numbered.
+Every run of ``WINDOW`` consecutive word numbers of a benchmark item is a pattern; an
+item with fewer words is one pattern. All patterns form a single automaton, built once
+in each Python worker and kept for its later tasks, so each document is scanned once
+whatever their number.
 Matches are mapped back to word numbers and to character offsets in the
 original text.
 
@@ -18,6 +19,8 @@ nothing. Items with a NULL id still mark words as hit but are not counted.
 from __future__ import annotations
 
 import re
+import uuid
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -32,7 +35,8 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256))
-MAX_BENCHMARK_BYTES = 64 << 20
+# The automaton takes about 60 bytes of memory per byte of text, so 480 MB per worker here.
+MAX_BENCHMARK_BYTES = 8 << 20
 FOUND = ("n_words long, n_hit long, items array<string>, "
          "passages array<struct<begin: int, end: int>>")
 
@@ -42,32 +46,46 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
-def _joined(words: list[bytes]) -> str:
-    # One character per byte keeps the automaton's alphabet small.
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
-
-
-def patterns(items, window: int = WINDOW) -> dict[str, tuple[int, set[str]]]:
-    """Pattern -> (number of words, ids of the items it comes from)."""
-    found: dict[str, tuple[int, set[str]]] = {}
-    for item_id, text in items:
-        words = words_of(text)
-        size = min(window, len(words))
-        for i in range(len(words) - size + 1 if words else 0):
-            ids = found.setdefault(_joined(words[i:i + size]), (size, set()))[1]
-            if item_id is not None:
-                ids.add(str(item_id))
-    return found
-
-
-def automaton(found: dict[str, tuple[int, set[str]]]) -> ahocorasick.Automaton:
-    """The automaton over ``patterns``."""
-    built = ahocorasick.Automaton()
-    for pattern, value in found.items():
-        built.add_word(pattern, value)
-    if found:
-        built.make_automaton()
-    return built
+class Patterns:
+    """The automaton over all windows of the benchmark, with the items of each."""
+
+    def __init__(self, items, window: int = WINDOW):
+        self.numbers: dict[bytes, int] = {}
+        self.names, self.sizes = [], array("i")
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        pattern_of, item_of = array("i"), array("i")
+        for item_id, text in items:
+            # Number 0 stands for every word that the benchmark does not have.
+            own = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
+            size = min(window, len(own))
+            for i in range(len(own) - size + 1 if own else 0):
+                key = tuple(own[i:i + size])
+                number = self.automaton.get(key, len(self.sizes))
+                if number == len(self.sizes):
+                    self.automaton.add_word(key, number)
+                    self.sizes.append(size)
+                if item_id is not None:
+                    pattern_of.append(number)
+                    item_of.append(len(self.names))
+            self.names.append(str(item_id))
+        if self.sizes:
+            self.automaton.make_automaton()
+        # The items of pattern p are those from _first[p] to _first[p + 1].
+        order = np.argsort(np.asarray(pattern_of), kind="stable")
+        self._items = np.asarray(item_of)[order]
+        self._first = np.searchsorted(np.asarray(pattern_of)[order], np.arange(len(self.sizes) + 1))
+
+    def matches(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """(last word, pattern) of every occurrence in ``words``."""
+        if not self.sizes or not words:
+            return []
+        number = self.numbers.get
+        return list(self.automaton.iter(tuple([number(w, 0) for w in words])))
+
+    def items(self, patterns: set[int]) -> list[str]:
+        """Sorted ids of the items that have any of ``patterns``."""
+        return sorted({self.names[i] for p in patterns
+                       for i in self._items[self._first[p]:self._first[p + 1]]})
 
 
 def _passages(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
@@ -83,31 +101,38 @@ def _passages(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def scan(text: str | None, built: ahocorasick.Automaton):
+def scan(text: str | None, patterns: Patterns):
     """(words, hit words, item ids, character ranges) of one text."""
     words = words_of(text)
-    if not words or not len(built):
-        return len(words), 0, [], []
-    line = _joined(words)
-    matches = list(built.iter(line))
+    matches = patterns.matches(words)
     if not matches:
         return len(words), 0, [], []
-    spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-    after = np.searchsorted(spaces, [end for end, _ in matches])
-    change, ids = np.zeros(len(words) + 1, np.int64), set()
-    np.add.at(change, after - [size for _, (size, _) in matches], 1)
-    np.add.at(change, after, -1)
-    for own in {id(v): v for _, (_, v) in matches}.values():
-        ids |= own
+    last, found = np.array(matches).T
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, last + 1 - np.asarray(patterns.sizes)[found], 1)
+    np.add.at(change, last + 1, -1)
     hit = (np.cumsum(change[:-1]) > 0).astype(np.int8)
-    return len(words), int(hit.sum()), sorted(ids), _passages(text, hit)
+    return len(words), int(hit.sum()), patterns.items(set(found.tolist())), _passages(text, hit)
+
+
+# The patterns that this Python worker built last, by the name of their benchmark.
+_built: dict[str, Patterns] = {}
+
+
+def _patterns_of(name: str, shipped) -> Patterns:
+    if name not in _built:
+        _built.clear()
+        _built[name] = Patterns(*shipped.value)
+    return _built[name]
 
 
 def _scanner(shipped):
+    name = uuid.uuid4().hex
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        built = automaton(patterns(*shipped.value))
+        patterns = _patterns_of(name, shipped)
         for texts in batches:
-            yield pd.DataFrame([scan(text, built) for text in texts],
+            yield pd.DataFrame([scan(text, patterns) for text in texts],
                                columns=["n_words", "n_hit", "items", "passages"])
     return F.pandas_udf(run, FOUND)
 

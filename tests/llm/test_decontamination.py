@@ -34,13 +34,13 @@ TEXTS = st.text(st.sampled_from("aB é9-\n."), max_size=60)
 @given(TEXTS, st.lists(TEXTS, max_size=4), st.integers(1, 4))
 def test_scan_agrees_with_trying_every_position(text, items, window):
     items = list(enumerate(items))
-    found = dc.scan(text, dc.automaton(dc.patterns(items, window)))
+    found = dc.scan(text, dc.Patterns(items, window))
     assert found[:3] == slow_scan(text, items, window)
 
 
 def test_passages_are_offsets_in_the_original_text():
     text = "Ünrelated -- One, two;\nTHREE four... five"
-    *_, passages = dc.scan(text, dc.automaton(dc.patterns([(1, "one two three four")], 3)))
+    *_, passages = dc.scan(text, dc.Patterns([(1, "one two three four")], 3))
     assert [text[a:b] for a, b in passages] == ["One, two;\nTHREE four"]
 
 
