@@ -1,8 +1,14 @@
 """Replacing personal data with keyed surrogates of the same kind and form.
 
-Found are e-mail addresses, telephone numbers, IPv4 addresses, payment-card
-numbers, social-security numbers, long secrets and names after a title. A
-surrogate is drawn from a keyed hash of the entity's canonical value, so one person,
+Found are e-mail addresses, telephone numbers, IP addresses, bank accounts (IBAN),
+payment-card numbers, social-security numbers, long secrets and names with a title.
+Once a title has shown a name, its parts are found in the whole text, with or without
+a title. Each part is an entity of its own, so that after ``Mr John Smith`` both
+``Smith`` and ``Mr Smith`` get the matching part of the surrogate. Chinese names are
+entities as a whole. Names keep their script: Latin, Cyrillic, Greek or Chinese; those
+of other scripts get Latin letters. Names that no title introduces are not found.
+
+A surrogate is drawn from a keyed hash of the entity's canonical value, so one person,
 number or address gets the same surrogate wherever it occurs, however it is
 written there. It keeps the form of the mention: digits for digits, letters of
 the same script and case, the same punctuation. Addresses stay valid, card numbers
@@ -20,6 +26,7 @@ from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect_right
 from hashlib import blake2b
 
 import pandas as pd
@@ -31,33 +38,46 @@ from linewise.session import reliable_checkpoint
 
 BROADCAST_BYTES = 32 << 20
 
-# Titles before a name, by the gender that they show.
+# Titles before a name, by the gender that they show (n: none).
 TITLES = {
-    "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"],
-    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа"],
+    "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин", "κύριος", "Κύριος"],
+    "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа",
+          "κυρία", "Κυρία"],
+    "n": ["Dr", "Prof"],
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+# Titles after a Chinese name, frequent family names, and characters of given names.
+CHINESE_TITLES = {"先生": "m", "女士": "f", "小姐": "f", "太太": "f"}
+FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许邓韩冯曹彭曾肖田董潘袁蔡蒋余于杜叶程魏苏吕丁任卢姚沈钟姜崔谭陆范汪廖石金贾韦夏付方邹熊白孟秦邱侯江尹薛闫段雷龙黎史陶贺毛郝顾龚邵万覃武钱戴严莫孔向常"
+GIVEN_NAMES = "伟芳娜敏静丽强磊军洋勇艳杰娟涛明超霞平刚华文辉玲玉红春燕建国志海云峰宇晨浩欣怡佳琪雪梅兰凤英"
+# A capital letter, or one of a script without capitals.
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-яёά-ώ]"
+_PART = rf"{_CAPITAL}(?:['’]{_CAPITAL})?\w+"
 PATTERNS = {
-    "email": r"(?<!\w)\w[\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<!\w)(?<!\w[.+-])\w[\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": (r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}"
            r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\w|\.[0-9])"),
+    "ipv6": (r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}|(?:[0-9A-Fa-f]{1,4}:){2,6}"
+             r"(?::[0-9A-Fa-f]{1,4}){0,4}:)[0-9A-Fa-f]{1,4}(?![\w:])"),
+    "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "phone": (r"(?<!\w)\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?!\w)"
               r"|(?<!\w)(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?!\w)"),
     "ssn": r"(?<!\w)[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w)",
     "card": r"(?<!\w)[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?!\w)",
-    "secret": r"(?<!\w)(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w-]{32,}(?!\w)",
+    "secret": r"(?<!\w)(?<!\w-)(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w-]{32,}(?!\w)",
     "name": (r"\b(?:" + "|".join(map(re.escape, _GENDER)) + r")\b\.? "
-             r"(?P<who>[^\W\d_a-zа-яё]\w+(?:[ -][^\W\d_a-zа-яё]\w+)?)"),
+             rf"(?P<who>{_PART}(?:[ -]{_PART})?)"),
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Every entity has one of these characters in its first word, and begins at a START.
 TRIGGER = re.compile("[0-9@" + "".join({title[0] for title in _GENDER}) + "]")
 START = re.compile(r"(?<!\w)[\w+(]")
 _TITLES = tuple(_GENDER)
-# The first digit or @ of an entity is at most so many characters from its beginning.
-REACH = 256
-_VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
-_CONSONANTS = {"latin": "bdfgklmnprstv", "cyrillic": "бвгдзклмнпрст"}
+NAME_PART = re.compile(rf"(?<!\w){_PART}")
+CHINESE_NAME = re.compile(f"[{FAMILY_NAMES}][\u4e00-\u9fff]{{0,2}}?(?={'|'.join(CHINESE_TITLES)})")
+_CHINESE_START = re.compile(f"[{FAMILY_NAMES}]")
+_VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу", "greek": "αειου"}
+_CONSONANTS = {"latin": "bdfgklmnprstv", "cyrillic": "бвгдзклмнпрст", "greek": "βγδκλμνπρτφ"}
 
 
 def _matches(text: str):
@@ -67,7 +87,7 @@ def _matches(text: str):
         at = trigger.start()
         if at < done or text[at].isalpha() and not text.startswith(_TITLES, at):
             continue
-        before = text[max(done, at - REACH):at]
+        before = text[done:at]
         word = before.rsplit(None, 1)[-1] if before and not before[-1].isspace() else ""
         for start in START.finditer(text, at - len(word), at + 1):
             if match := ENTITY.match(text, start.start()):
@@ -78,20 +98,60 @@ def _matches(text: str):
             done = at + 1
 
 
-def find_entities(text: str | None):
-    """(begin, end, kind, canonical value) of every mention in ``text``."""
-    for match in _matches(text or ""):
+def _further_mentions(text: str, names: dict[str, str], found: list[tuple]):
+    """Mentions of known ``names`` (kind by canonical value) outside of those ``found``."""
+    begins = [begin for begin, *_ in found]
+
+    def free(begin: int) -> bool:
+        i = bisect_right(begins, begin)
+        return i == 0 or found[i - 1][1] <= begin
+
+    for part in NAME_PART.finditer(text):
+        value = part[0].title()
+        if value in names and free(part.start()):
+            yield *part.span(), names[value], value
+    done = 0
+    for start in _CHINESE_START.finditer(text) if any(n[0] in FAMILY_NAMES for n in names) else ():
+        at = start.start()
+        for size in (3, 2):
+            value = text[at:at + size]
+            if at >= done and len(value) == size and value in names and free(at):
+                yield at, at + size, names[value], value
+                done = at + size
+
+
+def find_entities(text: str | None) -> list[tuple]:
+    """(begin, end, kind, canonical value) of every mention in ``text``, in order."""
+    found, names = [], {}
+    text = text or ""
+    for match in _matches(text):
         kind = match.lastgroup if match.lastgroup != "who" else "name"
-        begin, end = match.span("who" if kind == "name" else kind)
-        value = text[begin:end]
+        if kind == "name":
+            gender = _GENDER[re.match(r"[\w-]+", match[0])[0]]
+            for part in NAME_PART.finditer(text, *match.span("who")):
+                found.append((*part.span(), f"name-{gender}", part[0].title()))
+            continue
+        value = match[0]
         if kind in ("phone", "card", "ssn"):
             value = re.sub(r"\D", "", value)
-        elif kind == "email":
+        elif kind in ("email", "ipv6"):
             value = value.lower()
-        elif kind == "name":
-            title = re.match(r"[\w-]+", match[0])[0]
-            kind, value = f"name-{_GENDER[title]}", value.title()
-        yield begin, end, kind, value
+        elif kind == "iban":
+            value = value.replace(" ", "")
+        found.append((*match.span(), kind, value))
+    if any(title in text for title in CHINESE_TITLES):
+        for match in CHINESE_NAME.finditer(text):
+            found.append((*match.span(), f"name-{CHINESE_TITLES[text[match.end():match.end() + 2]]}",
+                          match[0]))
+        found.sort()
+    for *_, kind, value in found:
+        if kind.startswith("name") and names.get(value, "name-n") == "name-n":
+            names[value] = kind
+    if names:
+        # A title without gender leaves it to other mentions of the name.
+        found = [(b, e, names[v] if k == "name-n" else k, v) for b, e, k, v in found]
+        found = sorted(found + list(_further_mentions(text, names, found)))
+    return found
 
 
 def _numbers(key: bytes, kind: str, value: str, draw: int):
@@ -109,12 +169,16 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def _name(word: str, numbers, last: str | None) -> str:
-    script = "cyrillic" if re.match("[А-яЁё]", word) else "latin"
+def _name(word: str, numbers, gender: str) -> str:
+    if word[0] in FAMILY_NAMES:
+        return "".join(group[next(numbers) % len(group)]
+                       for group in [FAMILY_NAMES] + [GIVEN_NAMES] * (len(word) - 1))
+    script = ("cyrillic" if re.match("[А-яЁё]", word) else
+              "greek" if re.match("[Ά-ώ]", word) else "latin")
     letters = [(_VOWELS if i % 2 else _CONSONANTS)[script] for i in range(len(word) | 1)]
     made = "".join(group[next(numbers) % len(group)] for group in letters)
     # Masculine forms end in a consonant, feminine ones in a.
-    return (made + (_VOWELS[script][0] if last == "f" else "")).capitalize()
+    return (made + (_VOWELS[script][0] if gender == "f" else "")).capitalize()
 
 
 # After so many attempts each, names and addresses get longer: a short form has few
@@ -129,14 +193,18 @@ def surrogate(key: bytes, kind: str, value: str, draw: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
     if kind.startswith("name"):
-        first, *rest = re.split(r"([ -])", value)
-        return _name(first + longer, numbers, kind[-1]) + "".join(
-            part if part in " -" else _name(part, numbers, None) for part in rest)
+        *before, last = re.split("(['’])", value)
+        return "".join(part if part in "'’" else _name(part, numbers, "") for part in before) \
+            + _name(last + longer, numbers, kind[-1])
     if kind == "email":
         local, _, domain = value.partition("@")
         name, dot, ending = domain.rpartition(".")
         return f"{_same_form(local + longer, numbers)}@{_same_form(name, numbers)}{dot}{ending}"
     made = _same_form(value, numbers)
+    if kind == "iban":
+        # The country stays; the check digits make the number 1 modulo 97.
+        rest = "".join(str(int(c, 36)) for c in made[4:] + value[:2] + "00")
+        return f"{value[:2]}{98 - int(rest) % 97:02d}{made[4:]}"
     if kind == "card" and _check_digit(value[:-1]) == value[-1]:
         made = made[:-1] + _check_digit(made[:-1])
     return made
@@ -158,9 +226,9 @@ def _same_form(value: str, numbers) -> str:
 
 def _written_like(made: str, mention: str, kind: str) -> str:
     """The canonical surrogate in the form of one mention."""
-    if kind in ("phone", "card", "ssn"):
-        digits = iter(made)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind in ("phone", "card", "ssn", "iban"):
+        signs = iter(made)
+        return "".join(next(signs) if c.isalnum() else c for c in mention)
     return made.upper() if mention.isupper() else made
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ipaddress
+import random
 import re
+import time
 
 import pytest
 
@@ -35,6 +37,45 @@ def test_clean_texts_stay(text):
     assert su.replace_entities(text, KEY) == (text, 0)
 
 
+def test_parts_of_a_name_follow_it():
+    # Invented people.
+    text = "Then Smith came. Mr John Smith met Smith. Mr Smith left; Dr SMITH and Smithson stayed."
+    made = su.replace_entities(text, KEY)[0]
+    early, first, last, bare, titled, loud = re.fullmatch(
+        r"Then (\w+) came\. Mr (\w+) (\w+) met (\w+)\. Mr (\w+) left; Dr (\w+) and Smithson stayed\.", made).groups()
+    assert {early, bare, titled, loud.capitalize()} == {last} and first != last != "Smith" and loud.isupper()
+    irish = su.replace_entities("Mr O'Brien and Dr Jane Doe", KEY)[0]
+    assert re.fullmatch(r"Mr [A-Z]'[A-Z][a-z]+ and Dr [A-Z]\w+ [A-Z]\w+", irish) and "Doe" not in irish
+
+
+def test_names_keep_their_script():
+    # Invented people.
+    greek = su.replace_entities("Ο κύριος Παπαδόπουλος και η κυρία Νίκου. Παπαδόπουλος!", KEY)[0]
+    man, lady, again = re.fullmatch(r"Ο κύριος ([Α-ω]+) και η κυρία ([Α-ω]+α)\. ([Α-ω]+)!", greek).groups()
+    assert man == again != "Παπαδόπουλος" and lady != "Νίκου"
+    chinese = su.replace_entities("昨天王小明先生来了。王小明走了，李女士没走。", KEY)[0]
+    man, again, lady = re.fullmatch("昨天(.{3})先生来了。(.{3})走了，(.)女士没走。", chinese).groups()
+    assert man == again != "王小明" and lady != "李" and man[0] in su.FAMILY_NAMES
+
+
+def test_accounts_and_long_addresses():
+    # Published sample numbers.
+    made = su.replace_entities("IBAN DE89 3704 0044 0532 0130 00 at 2001:db8::8a2e:370:7334, 12:30:45", KEY)[0]
+    iban, address = re.fullmatch(r"IBAN (DE\d\d(?: \d{4}){4} \d\d) at (\S+), 12:30:45", made).groups()
+    digits = iban.replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in digits[4:] + digits[:4])) % 97 == 1
+    assert ipaddress.ip_address(address) != ipaddress.ip_address("2001:db8::8a2e:370:7334")
+    long = "x" * 300 + "@example.org"
+    assert su.replace_entities(f"to {long} now", KEY)[1] == 1
+
+
+def test_long_unbroken_text_takes_linear_time():
+    for piece in ("a.", "a-", "1.", "a1-", "Mr"):
+        begun = time.process_time()
+        su.replace_entities(piece * 100_000, KEY)
+        assert time.process_time() - begun < 5, piece
+
+
 def test_form_is_kept():
     mail, phone, card, names = (su.replace_entities(t, KEY)[0] for t in TEXTS)
     first, second = re.findall(r"\S+@[\w.]+\w", mail)
@@ -77,3 +118,17 @@ def test_a_table_of_documents(spark):
     assert sorted((str(r.doc_id), str(r.text), r.entities) for r in found.collect()) \
         == sorted((i, str(t), n) for i, t, n in expected)
     assert su.replace_personal_data(docs.limit(0), KEY).collect() == []
+
+
+def test_surrogates_are_distinct_and_consistent_across_documents(spark):
+    # Invented people, each in several documents.
+    draw = random.Random(4)
+    people = sorted({"".join(draw.choice(g) for g in ("BDKLMR", "aeiou", "lmnrst")) for _ in range(150)})
+    texts = [f"Mr {a} met Mr {b}. {a} left." for a, b in (draw.sample(people, 2) for _ in range(400))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    made = {r.doc_id: re.findall(r"[A-Z]\w\w+", r.text) for r in su.replace_personal_data(docs, KEY).collect()}
+    pairs = {pair for i, text in enumerate(texts)
+             for pair in zip(re.findall(r"[A-Z]\w\w+", text), made[i], strict=True)}
+    named = {name for name, _ in pairs}
+    assert len(pairs) == len(named) == len({new for _, new in pairs})
+    assert not named & {new for _, new in pairs}
