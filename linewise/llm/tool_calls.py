@@ -57,10 +57,33 @@ def call_steps(calls: DataFrame) -> DataFrame:
     return state.select("conv_id", "call_id", F.when(F.col("jump").isNull(), F.col("step")).alias("step"))
 
 
+# A text, a number or anything else in JSON. Texts may hold any number of escapes, so
+# their pattern never goes back.
+TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+
+
+def _one_form(json: Column) -> Column:
+    """``json`` with whole numbers as plain digits: ``1e2`` and ``100.0`` become ``100``.
+
+    Numbers of more than 38 digits stay as they are."""
+    def number(token: Column) -> Column:
+        value = token.try_cast("double")
+        whole = F.when((value == F.rint(value)) & (F.abs(value) < 1e37),
+                       value.try_cast("decimal(38,0)").cast("string"))
+        return F.when(token.rlike(r"^-?[0-9]+\.0+$"), F.regexp_extract(token, "^[^.]+", 0)) \
+            .when(token.rlike("^-?[0-9].*[eE]"), F.coalesce(whole, token)).otherwise(token)
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(TOKEN), F.lit(0)), number), "")
+
+
 def _problems(arguments: str) -> Column:
     """What is wrong with ``arguments``, given the tool's ``_parameters``."""
     types = F.expr(f"transform_values(try_cast({arguments} AS MAP<STRING, VARIANT>), "
-                   "(k, v) -> schema_of_variant(v))")
+                   "(k, v) -> CASE "
+                   # Whole numbers count as integers however they are written.
+                   "WHEN schema_of_variant(v) LIKE 'DECIMAL%' AND v::STRING NOT RLIKE '[.].*[1-9]' "
+                   "THEN 'BIGINT' "
+                   "WHEN schema_of_variant(v) = 'DOUBLE' AND v::DOUBLE = rint(v::DOUBLE) "
+                   "THEN 'BIGINT' ELSE schema_of_variant(v) END)")
     names = F.map_keys("_types")
     pattern = F.create_map(*[F.lit(x) for pair in TYPES.items() for x in pair])
     wrong = F.filter("_parameters", lambda p: F.array_contains(names, p["name"])
@@ -83,7 +106,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
 
     Returned are ``conv_id``, ``step``, ``turn``, ``call_id``, ``status`` (``answered``,
     ``unanswered`` or ``orphan`` result), ``problems`` (sorted; empty if valid) and
-    ``json``. Of the calls that share an identifier in a conversation, and of such
+    ``json``. Arguments that are no JSON are kept there as text. Of the calls that share an identifier in a conversation, and of such
     results, the first by turn is linked; the others have the status ``repeated``.
     Calls and results without a conversation or identifier have ``no identifier``.
     Rows of these two statuses have no step.
@@ -124,7 +147,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     circle = F.when(is_call & F.col("step").isNull() & F.col("_apart").isNull(),
                     F.array(F.lit("circular order")))
     # Fields in alphabetical order; objects inside the arguments are sorted by parsing.
-    text = F.to_json(F.struct(F.col("_value").alias("arguments"), F.col("call_id").alias("id"),
+    arguments = F.coalesce("_value", F.col("arguments").cast("variant"))
+    text = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"),
                               "name", F.col("content").alias("result")))
     return linked.withColumn("_types", types).select(
         "conv_id", "step", F.coalesce("turn", "_answered").alias("turn"), "call_id",
@@ -132,4 +156,4 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         .when(~is_call, "orphan").when(F.col("_answered").isNull(), "unanswered")
         .otherwise("answered").alias("status"),
         F.concat(problems, F.coalesce(circle, F.array().cast("array<string>"))).alias("problems"),
-        text.alias("json"))
+        _one_form(text).alias("json"))
