@@ -7,8 +7,8 @@ run, as in long numbers or encoded data, the next run follows at its end, so the
 runs cover the whole line. Lines whose sets have a Jaccard
 similarity of at least ``SIMILARITY`` are linked, and of each linked component the
 first line stays: the one in the document with the smallest id, then the earliest
-in it. Lines under ``MIN_CHARS`` characters are too short for a similarity and are
-linked with equal lines only. Empty lines are no repeats.
+in it. Lines under ``min_chars`` characters (``MIN_CHARS`` unless given) are too short for a
+similarity and are linked with equal lines only. Empty lines are no repeats.
 
 1. Equal lines are collapsed by hash, in each task first, and written once as a
    table in the shared folder.
@@ -33,6 +33,8 @@ from linewise.session import fresh_dir, reliable_checkpoint
 SHINGLE = 8
 SIMILARITY = 75  # percent
 MIN_CHARS = 30
+# What may surround a line: lines of files from other systems end in a CR.
+BLANKS = " \t\r\f\v"
 ROWS = 3
 BANDS = 16
 BROADCAST_BYTES = 32 << 20
@@ -51,7 +53,7 @@ def _lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Every line that is not empty: document, line number, compared form, its hash."""
     return (documents.select(F.col(doc_id).alias("_doc"),
                              F.posexplode(F.split(text, "\n")).alias("_no", "_line"))
-            .withColumn("_line", F.lower(F.trim("_line")))
+            .withColumn("_line", F.lower(F.btrim("_line", F.lit(BLANKS))))
             .where("_line != ''")
             .withColumn("_id", F.xxhash64("_line")))
 
@@ -99,7 +101,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """The repeated lines: document, line number (from 0) and, as ``kept_in``, the
     document whose equal or near-equal line stays. ``exact`` tells whether the two are
     equal, and ``chars`` is the line's length without surrounding blanks: short lines
@@ -110,7 +112,7 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id",
     there stays in each of them.
     """
     lines = _lines(documents, doc_id, text).where("_doc IS NOT NULL")
-    near = similar_lines(lines.where(F.char_length("_line") >= MIN_CHARS))
+    near = similar_lines(lines.where(F.char_length("_line") >= min_chars))
     places = reliable_checkpoint(lines.select("_id", F.struct("_doc", "_no").alias("_place"),
                                               F.char_length("_line").alias("chars")))
     firsts = (places.groupBy("_id")

@@ -115,3 +115,12 @@ def test_empty_table_and_no_python(spark):
     found = fl.repeated_lines(docs)
     assert found.collect() == []
     assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_line_ends_do_not_part_equal_lines_and_short_lines_can_be_compared(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\r\nSee the terms of use\n"),
+                                  (2, "\tall rights reserved.\n! See the terms of use")], "doc_id long, text string")
+    found = fl.repeated_lines(docs).collect()
+    assert [(r.doc_id, r.line, r.kept_in, r.exact) for r in found] == [(2, 0, 1, True)]
+    found = fl.repeated_lines(docs, min_chars=10).collect()
+    assert sorted((r.doc_id, r.line, r.exact) for r in found) == [(2, 0, True), (2, 1, False)]
