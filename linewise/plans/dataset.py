@@ -145,6 +145,7 @@ run_department_headcount = _over(employees.department_headcount, "employee_lines
 run_hires_per_year_by_department = _over(employees.hires_per_year_by_department, "employee_lines")
 run_employee_tenure_by_department = _over(employees.employee_tenure_by_department, "employee_lines", "department_lines")
 run_hiring_report = _over(employees.hiring_report, "employee_lines", "department_lines")
+run_join_comparison = _over(employees.join_comparison, "employee_lines", "department_lines")
 run_employee_sequence_by_department = _over(employees.employee_sequence_by_department, "employee_lines")
 run_first_in_department_carried = _over(employees.first_in_department_carried, "employee_lines")
 run_employees_by_department_order = _over(employees.employees_by_department_order, "employee_lines")

@@ -244,3 +244,22 @@ def secondary_sort_join(employee_lines: DataFrame, department_lines: DataFrame,
                          how="inner", strategy=strategy)
     return joined.select("emp_no", "first_name", "gender", "dept_name", "dept_no",
                          "file_name", "byte_offset")
+
+
+def join_comparison(employee_lines: DataFrame, department_lines: DataFrame) -> DataFrame:
+    """Output rows that the three joins do not give equally often.
+
+    One row per distinct ``emp_no``, ``first_name``, ``gender`` and ``dept_name``, with
+    how often each join gives it. Unknown departments, repeated employee numbers and
+    conflicting records are what the joins treat differently, so a result without rows
+    means that any of them will do for these tables.
+    """
+    joins = {"map_side": map_side_join, "reduce_side": reduce_side_join,
+             "secondary_sort": secondary_sort_join}
+    columns = ["emp_no", "first_name", "gender", "dept_name"]
+    rows = union_tagged({name: join(employee_lines, department_lines).select(*columns)
+                         for name, join in joins.items()}, tag="join")
+    counts = rows.groupBy(*columns).agg(*[F.count_if(F.col("join") == name).alias(name)
+                                          for name in joins])
+    return counts.where((F.col("map_side") != F.col("reduce_side"))
+                        | (F.col("map_side") != F.col("secondary_sort")))

@@ -121,3 +121,17 @@ def test_tagged_union_keeps_duplicates(spark):
     emp, dept = _tables(spark)
     got = Counter(r.source for r in employees.tagged_employee_department_union(emp, dept).collect())
     assert got == Counter({"employee": 4, "department": 4})
+
+
+def test_rows_that_the_joins_give_differently(spark):
+    def compared(lines):
+        tables = (line_table(spark, {"f.csv": rows}) for rows in (lines, ["d1,Sales"]))
+        return sorted(map(tuple, employees.join_comparison(*tables).collect()))
+
+    # Invented records.
+    clean = ["1,x,Ann,y,F,z,d1", "2,x,Bob,y,M,z,d1"]
+    assert compared(clean) == []
+    odd = [*clean, "3,x,Cid,y,M,z,d9", "2,x,Bob,y,M,z,d1", "1,x,Anna,y,F,z,d1"]
+    assert compared(odd) == [
+        ("1", "Ann", "F", "Sales", 1, 0, 1), ("2", "Bob", "M", "Sales", 2, 1, 2),
+        ("3", "Cid", "M", "", 0, 1, 0), ("3", "Cid", "M", "Not Found", 1, 0, 0)]
