@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 from linewise.llm import fuzzy_lines as fl
+from linewise.session import shared_dir
 
 SCHEMA = "doc_id long, text string, line string, kept_in string"
 UNSPACED = "[一-鿿぀-ヿ฀-๿]"
@@ -124,3 +126,14 @@ def test_line_ends_do_not_part_equal_lines_and_short_lines_can_be_compared(spark
     assert [(r.doc_id, r.line, r.kept_in, r.exact) for r in found] == [(2, 0, 1, True)]
     found = fl.repeated_lines(docs, min_chars=10).collect()
     assert sorted((r.doc_id, r.line, r.exact) for r in found) == [(2, 0, True), (2, 1, False)]
+
+
+def test_lines_without_near_copies_are_not_written(spark):
+    draw = random.Random(8)
+    rows = [(doc, " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(200)))
+            for doc in range(500)]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+    written = sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before if file.is_file())
+    assert 0 < written < sum(len(text) for _, text in rows) / 4
