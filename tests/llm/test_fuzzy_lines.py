@@ -137,3 +137,21 @@ def test_lines_without_near_copies_are_not_written(spark):
     assert fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
     written = sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before if file.is_file())
     assert 0 < written < sum(len(text) for _, text in rows) / 4
+
+
+def test_lines_of_the_same_common_words_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(60)]
+    lines = [draw.sample(words, 12) for _ in range(400)]
+    rows = [(doc, " ".join(line)) for doc, line in enumerate([*lines, lines[7][:11]])]
+    compared, components = [], fl.components_of_similar
+
+    def counted(keys, items, similarity, plausible, verify, tokens):
+        def counting(pairs):
+            compared.append(pairs.count())
+            return verify(pairs)
+        return components(keys, items, similarity, plausible, counting, tokens)
+    monkeypatch.setattr(fl, "components_of_similar", counted)
+    found = fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r)[:3] for r in found] == [(400, 0, 7)]
+    assert sum(compared) == 1
