@@ -155,3 +155,22 @@ def test_lines_of_the_same_common_words_are_not_all_compared(spark, monkeypatch)
     found = fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [tuple(r)[:3] for r in found] == [(400, 0, 7)]
     assert sum(compared) == 1
+
+
+def test_lines_without_a_possible_partner_go_no_further(spark, monkeypatch):
+    draw = random.Random(10)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    rows = []
+    for pair in range(100):
+        common = [word() for _ in range(20)]
+        rows += [(2 * pair + side, " ".join([*common, *(word() for _ in range(10))])) for side in (0, 1)]
+    rows.append((200, f"{rows[7][1]} {word()}"))
+    passed, components = [], fl.components_of_similar
+
+    def counted(keys, *rest):
+        passed.append(keys.select("_id").distinct().count())
+        return components(keys, *rest)
+    monkeypatch.setattr(fl, "components_of_similar", counted)
+    found = fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r)[:3] for r in found] == [(200, 0, 7)]
+    assert passed[0] <= 3
