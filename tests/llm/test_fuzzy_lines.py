@@ -174,3 +174,18 @@ def test_lines_without_a_possible_partner_go_no_further(spark, monkeypatch):
     found = fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [tuple(r)[:3] for r in found] == [(200, 0, 7)]
     assert passed[0] <= 3
+
+
+def test_lines_that_share_many_keys_are_paired_once(spark, monkeypatch):
+    draw = random.Random(11)
+    lines = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(30)) for _ in range(20)]
+    rows = [(2 * pair + side, line + " again" * side) for pair, line in enumerate(lines) for side in (0, 1)]
+    passed, components = [], fl.components_of_similar
+
+    def counted(keys, *rest):
+        passed.append(keys.count())
+        return components(keys, *rest)
+    monkeypatch.setattr(fl, "components_of_similar", counted)
+    found = fl.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept_in) for r in found) == [(2 * pair + 1, 2 * pair) for pair in range(20)]
+    assert passed == [40]
