Write benchmark words as two characters in the passage search

Symptom: op10_find_benchmark_passages spent 181 Python CPU seconds per GB of documents, and the time per word grew with the number of different words in the benchmark.
Evidence: in a profile of 20,000 documents the automaton took about three quarters of the staged time; its first node tried thousands of branches one by one for most words.
Fix: each word is now two characters from small alphabets, so the first node has about the square root of as many branches; windows are stored as two halves, which keeps the automaton's size.
Effect: at 0.6 GB of input CPU 329 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2246 -> 717 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 168 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,10 +1,9 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
-Texts are normalised to lower-case words, and the benchmark's words are numbered.
-Every run of ``WINDOW`` consecutive word numbers of a benchmark item is a pattern; an
-item with fewer words is one pattern. All patterns form a single automaton, built once
-in each Python worker and kept for its later tasks, so each document is scanned once
-whatever their number.
+Texts are normalised to lower-case words. Every run of ``WINDOW`` consecutive words of
+a benchmark item is a pattern; an item with fewer words is one pattern. All patterns
+form a single automaton, built once in each Python worker and kept for its later tasks,
+so each document is scanned once whatever their number.
 Matches are mapped back to word numbers and to character offsets in the
 original text.
 
@@ -18,10 +17,12 @@ nothing. Items with a NULL id still mark words as hit but are not counted.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from itertools import product, repeat
 
 import ahocorasick
 import numpy as np
@@ -37,6 +38,10 @@ _WORD_BYTES = bytes(
     for b in range(256))
 # The automaton takes about 60 bytes of memory per byte of text, so 480 MB per worker here.
 MAX_BENCHMARK_BYTES = 8 << 20
+# The code of every word that the benchmark does not have.
+UNKNOWN = "\0\0"
+NO_PIECE = -1
+NOTHING = np.empty(0, np.int64)
 FOUND = ("n_words long, n_hit long, items array<string>, "
          "passages array<struct<begin: int, end: int>>")
 
@@ -46,46 +51,89 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+def word_codes(items) -> dict[bytes, str]:
+    """Two characters for every word of the benchmark.
+
+    First and second characters differ, so that no match begins inside a word.
+    """
+    words = dict.fromkeys(w for _, text in items for w in words_of(text))
+    base = math.isqrt(len(words)) + 1
+    codes = product(map(chr, range(1, base + 1)), map(chr, range(base + 1, 2 * base + 1)))
+    return {w: "".join(code) for w, code in zip(words, codes, strict=False)}
+
+
 class Patterns:
-    """The automaton over all windows of the benchmark, with the items of each."""
+    """The automaton over the benchmark's patterns, with the items of each.
+
+    A pattern of ``window`` words is stored as two pieces, its first and its last half;
+    the pattern of a shorter item is one piece. Each word is written as two characters:
+    a node of the automaton tries its branches one by one, and with one symbol for each
+    word the first node would have a branch for nearly every word of the benchmark.
+    """
 
     def __init__(self, items, window: int = WINDOW):
-        self.numbers: dict[bytes, int] = {}
-        self.names, self.sizes = [], array("i")
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        pattern_of, item_of = array("i"), array("i")
-        for item_id, text in items:
-            # Number 0 stands for every word that the benchmark does not have.
-            own = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
-            size = min(window, len(own))
-            for i in range(len(own) - size + 1 if own else 0):
-                key = tuple(own[i:i + size])
-                number = self.automaton.get(key, len(self.sizes))
-                if number == len(self.sizes):
-                    self.automaton.add_word(key, number)
-                    self.sizes.append(size)
-                if item_id is not None:
-                    pattern_of.append(number)
-                    item_of.append(len(self.names))
-            self.names.append(str(item_id))
-        if self.sizes:
+        self.window, self.half = window, (window + 1) // 2
+        self.names = [None if item_id is None else str(item_id) for item_id, _ in items]
+        self.codes = word_codes(items)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        sizes, first, last, item_of = array("i"), array("i"), array("i"), array("i")
+        for item, (_, text) in enumerate(items):
+            code = self._code(words_of(text))
+            n_words = len(code) // 2
+            size = self.half if n_words >= window else n_words
+            pieces = [self._piece(code[2 * i:2 * (i + size)], sizes)
+                      for i in range(n_words - size + 1 if n_words else 0)]
+            if n_words >= window:
+                first.extend(pieces[:n_words - window + 1])
+                last.extend(pieces[window - size:])
+            else:
+                first.extend([NO_PIECE] * len(pieces))
+                last.extend(pieces)
+            item_of.extend([item] * (len(last) - len(item_of)))
+        if sizes:
             self.automaton.make_automaton()
-        # The items of pattern p are those from _first[p] to _first[p + 1].
-        order = np.argsort(np.asarray(pattern_of), kind="stable")
-        self._items = np.asarray(item_of)[order]
-        self._first = np.searchsorted(np.asarray(pattern_of)[order], np.arange(len(self.sizes) + 1))
-
-    def matches(self, words: list[bytes]) -> list[tuple[int, int]]:
-        """(last word, pattern) of every occurrence in ``words``."""
-        if not self.sizes or not words:
-            return []
-        number = self.numbers.get
-        return list(self.automaton.iter(tuple([number(w, 0) for w in words])))
-
-    def items(self, patterns: set[int]) -> list[str]:
-        """Sorted ids of the items that have any of ``patterns``."""
-        return sorted({self.names[i] for p in patterns
-                       for i in self._items[self._first[p]:self._first[p + 1]]})
+        self.sizes = np.asarray(sizes)
+        patterns = self._pattern(np.asarray(first, np.int64), np.asarray(last))
+        order = np.argsort(patterns, kind="stable")
+        self._patterns, self._items = patterns[order], np.asarray(item_of)[order]
+
+    def _code(self, words: list[bytes]) -> str:
+        return "".join(map(self.codes.get, words, repeat(UNKNOWN)))
+
+    def _piece(self, code: str, sizes: array) -> int:
+        """The number of a piece, which is new if the automaton does not have it."""
+        number = self.automaton.get(code, len(sizes))
+        if number == len(sizes):
+            self.automaton.add_word(code, number)
+            sizes.append(len(code) // 2)
+        return number
+
+    def _pattern(self, first: np.ndarray | int, last: np.ndarray) -> np.ndarray:
+        """One number for each pair of pieces; ``first`` is ``NO_PIECE`` in a short item."""
+        return (first - NO_PIECE) * len(self.sizes) + last
+
+    def matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, set[str]]:
+        """Last word and size of every occurrence of a pattern in ``words``, and the ids
+        of the items found."""
+        found = list(self.automaton.iter(self._code(words))) if len(self.sizes) and words else []
+        if not found:
+            return NOTHING, NOTHING, set()
+        end, piece = np.array(found).T
+        last, size = end // 2, self.sizes[piece]
+        # A window ends with its last half, if its first half ended ``gap`` words before.
+        is_half, gap = size == self.half, self.window - self.half
+        before = np.full(len(words) + gap, NO_PIECE)
+        before[last[is_half] + gap] = piece[is_half]
+        joined = is_half & (before[last] != NO_PIECE)
+        pattern = np.concatenate((self._pattern(NO_PIECE, piece),
+                                  self._pattern(before[last[joined]], piece[joined])))
+        last = np.concatenate((last, last[joined]))
+        size = np.concatenate((size, np.full(joined.sum(), self.window)))
+        begin, end = (np.searchsorted(self._patterns, pattern, side) for side in ("left", "right"))
+        known = begin < end
+        ranges = set(zip(begin[known].tolist(), end[known].tolist(), strict=True))
+        items = {self.names[i] for a, b in ranges for i in self._items[a:b]}
+        return last[known], size[known], items - {None}
 
 
 def _passages(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
@@ -104,15 +152,14 @@ def _passages(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
 def scan(text: str | None, patterns: Patterns):
     """(words, hit words, item ids, character ranges) of one text."""
     words = words_of(text)
-    matches = patterns.matches(words)
-    if not matches:
+    last, size, items = patterns.matches(words)
+    if not len(last):
         return len(words), 0, [], []
-    last, found = np.array(matches).T
     change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, last + 1 - np.asarray(patterns.sizes)[found], 1)
+    np.add.at(change, last + 1 - size, 1)
     np.add.at(change, last + 1, -1)
     hit = (np.cumsum(change[:-1]) > 0).astype(np.int8)
-    return len(words), int(hit.sum()), patterns.items(set(found.tolist())), _passages(text, hit)
+    return len(words), int(hit.sum()), sorted(items), _passages(text, hit)
 
 
 # The patterns that this Python worker built last, by the name of their benchmark.

@@ -38,6 +38,22 @@ def test_scan_agrees_with_trying_every_position(text, items, window):
     assert found[:3] == slow_scan(text, items, window)
 
 
+def test_short_items_and_halves_of_windows_are_told_apart():
+    long, half = "a b c d e f g h i j", "a b c d e"
+    items = [("whole", long), ("half", half), (None, "x y"), ("short", "a a a a"), ("whole", "z " * 10)]
+    texts = [long, half, "f g h i j", f"{half} {half}", "a b c d e - f g h i", "x y", "a " * 7, "z " * 9,
+             "z " * 12, "", None]
+    patterns = dc.Patterns(items)
+    for text in texts:
+        assert dc.scan(text, patterns)[:3] == slow_scan(text, items, dc.WINDOW)
+
+
+def test_first_node_has_few_branches_for_a_large_vocabulary():
+    words = [f"w{i}" for i in range(2500)]
+    patterns = dc.Patterns([(1, " ".join(words))])
+    assert len({key[0] for key in patterns.automaton.keys()}) <= 51
+
+
 def test_passages_are_offsets_in_the_original_text():
     text = "Ünrelated -- One, two;\nTHREE four... five"
     *_, passages = dc.scan(text, dc.Patterns([(1, "one two three four")], 3))
